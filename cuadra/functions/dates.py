@@ -75,3 +75,25 @@ def months_between(end: Column, start: Column) -> Column:
 def completed_years(birth: Column, on: Column) -> Column:
     """Whole years from ``birth`` to ``on`` (born 29 Feb 2004, on 28 Feb 2023: 19)."""
     return F.floor(months_between(on, birth) / 12).cast("bigint")
+
+
+def ntz_literal(value: dt.date | dt.datetime | str | None) -> Column:
+    """A run clock as a ``timestamp_ntz`` literal, built from text so no time zone applies."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.date | dt.datetime | str | None) -> Column:
+    return F.lit(as_date(value).isoformat()).cast("date")
+
+
+def epoch_day(d: Column) -> Column:
+    """A date as a day number (days since 1970-01-01), for ordered scans over dates."""
+    return F.unix_date(d).cast("bigint")
+
+
+def from_epoch_day(n: Column) -> Column:
+    return F.date_from_unix_date(n.cast("int"))
+
+
+def days_in_year(year: Column) -> Column:
+    return F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 DEFAULT_GROUP_SEP = "."
 
 # Exact decimal type for money arithmetic: rates never pass through doubles.
-MONEY = "decimal(38,6)"
+MONEY = "decimal(38,12)"
 
 
 def exact(c: Column | str) -> Column:
