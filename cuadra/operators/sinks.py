@@ -8,6 +8,7 @@ committed version. Older versions are left for the operator's retention policy.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from typing import Sequence
@@ -59,16 +60,35 @@ def stored_schema(spark: SparkSession, table: str) -> StructType | None:
     return spark.read.parquet(version).schema if version else None
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace a stored table with ``df`` (drop-and-create semantics) and read it back."""
+def replace_table(df: DataFrame, table: str, meta: dict | None = None) -> DataFrame:
+    """Replace a stored table with ``df`` (drop-and-create semantics) and read it back.
+
+    ``meta`` is kept in the commit marker, e.g. the last stream batch applied.
+    """
     spark = df.sparkSession
     version = f"{table.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     fs, marker = _fs(spark, version + "/" + COMMIT_MARKER)
-    fs.create(marker, False).close()
+    out = fs.create(marker, False)
+    out.write(bytearray(json.dumps(meta or {}).encode("utf-8")))
+    out.close()
     return spark.read.parquet(version)
 
 
+def version_meta(spark: SparkSession, table: str) -> dict:
+    """The metadata committed with the newest version of a table ({} if none)."""
+    version = current_version(spark, table)
+    if version is None:
+        return {}
+    fs, marker = _fs(spark, version + "/" + COMMIT_MARKER)
+    stream = fs.open(marker)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text) if text else {}
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns in its order and cast to its types (insert by column list)."""
     cols = []

@@ -50,7 +50,7 @@ def insurers_with_system(spark: SparkSession, folder: str, how: str = "inner") -
     return ins.join(hs, "system_code", how)
 
 
-def doctor_revenue(spark: SparkSession, folder: str, as_of: dt.date | str | None = None, excluded: Sequence[int] = EXCLUDED_POSITIONS) -> DataFrame:
+def doctor_revenue_rows(spark: SparkSession, folder: str, as_of: dt.date | str | None = None, excluded: Sequence[int] = EXCLUDED_POSITIONS) -> DataFrame:
     """Last calendar year's voucher revenue per doctor, with the unit name.
 
     Every voucher row of year(as_of) - 1 counts; doctors with no position or an excluded
