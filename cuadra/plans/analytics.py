@@ -35,8 +35,8 @@ def voucher_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.0
 
     Each voucher draws a uniform number from a hash of (seed, voucher id), so the same seed
     gives the same sample on any cluster; it is chosen when the number is below
-    ``fraction``. A stratum where nothing was chosen contributes its lowest draw. The
-    strata table is small (units of the code book x months) and is broadcast.
+    ``fraction``. A stratum where nothing was chosen contributes its lowest draw; the
+    per-stratum minimum is an aggregate, joined back without collecting any stratum.
     """
     cur = current_vouchers(spark, folder).select("voucher_id", "doctor_id", "patient_id", "voucher_date", "cost")
     d = read_table(spark, folder, "doctor").select("doctor_id", "unit_id")
@@ -44,7 +44,7 @@ def voucher_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.0
     draw = (F.xxhash64(F.lit(seed), F.col("voucher_id")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
     v = v.withColumn("_u", draw)
     lowest = v.groupBy("unit_id", "month").agg(F.min("_u").alias("_min"))
-    v = v.join(F.broadcast(lowest), [v["unit_id"].eqNullSafe(lowest["unit_id"]), v["month"] == lowest["month"]]).drop(lowest["unit_id"]).drop(lowest["month"])
+    v = v.join(lowest, [v["unit_id"].eqNullSafe(lowest["unit_id"]), v["month"] == lowest["month"]]).drop(lowest["unit_id"]).drop(lowest["month"])
     chosen = v.where((F.col("_u") < fraction) | (F.col("_u") == F.col("_min")))
     return chosen.select("voucher_id", "unit_id", "month", "doctor_id", "patient_id", "cost")
 
