@@ -11,13 +11,19 @@ from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import read_table
 
 
-def distinct_patients_per_doctor_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients per doctor and year (HyperLogLog++, relative
-    standard deviation ``rsd``); cheap on the full table because sketches merge map-side."""
+def distinct_patients_per_doctor_approx(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct patients per doctor and year.
+
+    A DataSketches HLL sketch per group (``2**lg_config_k`` buckets, relative standard
+    error about 1.04 / sqrt(buckets), 0.8% at the default) merges map-side, so the cost is
+    one pass with no per-patient shuffle. Small groups are counted exactly by the sketch's
+    coupon modes, where a one-off error would already exceed a relative bound.
+    """
     v = read_table(spark, folder, "voucher").select("doctor_id", "voucher_date", "patient_id")
-    return v.groupBy("doctor_id", F.year("voucher_date").cast("int").alias("year")).agg(
-        F.approx_count_distinct("patient_id", rsd).cast("bigint").alias("patients_approx")
+    g = v.groupBy("doctor_id", F.year("voucher_date").cast("int").alias("year")).agg(
+        F.hll_sketch_agg("patient_id", lg_config_k).alias("_sketch")
     )
+    return g.select("doctor_id", "year", F.hll_sketch_estimate("_sketch").cast("bigint").alias("patients_approx"))
 
 
 def cost_quantiles_by_specialty_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
