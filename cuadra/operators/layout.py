@@ -42,3 +42,11 @@ def file_audit(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(key).cast("bigint").alias("min_key"), F.max(key).cast("bigint").alias("max_key")
     )
+
+
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` as a catalog table hashed into ``buckets`` on ``key`` and sorted within
+    buckets. Two tables bucketed alike on the join key join without a shuffle; use it for
+    keys with no hot value (a hot key fills one bucket), else prefer ``cluster_by``."""
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)

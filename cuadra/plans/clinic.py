@@ -101,7 +101,7 @@ def patient_budget_rows(spark: SparkSession, folder: str, as_of: dt.date | str |
     """Patients whose voucher count in year(as_of) - 1 is at or below the rounded mean count.
 
     The mean is over the patient groups of that year's vouchers (a NULL patient is one
-    group); it is one row, so comparing with it is a broadcast, not a shuffle.
+    group). It is an uncorrelated scalar subquery, evaluated once and compared as a value.
     """
     day = as_date(as_of)
     year = day.year - 1
@@ -109,10 +109,10 @@ def patient_budget_rows(spark: SparkSession, folder: str, as_of: dt.date | str |
     p = read_table(spark, folder, "patient").select("patient_id", "check_digit", "birth_date", "insurer_id")
     v = read_table(spark, folder, "voucher").where(in_year(F.col("voucher_date"), year)).select("patient_id", "cost")
     per_patient = v.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("cost").alias("_amt"))
-    threshold = per_patient.agg(rounded_mean(F.sum("_n"), F.count(F.lit(1))).alias("_t"))
+    threshold = per_patient.agg(rounded_mean(F.sum("_n"), F.count(F.lit(1))).alias("_t")).scalar()
     people = p.join(F.broadcast(insurers_with_system(spark, folder)), "insurer_id")
     j = people.join(per_patient, "patient_id", "left")
-    j = j.join(F.broadcast(threshold), F.lit(True)).where(F.coalesce(F.col("_n"), F.lit(0)) <= F.col("_t"))
+    j = j.where(F.coalesce(F.col("_n"), F.lit(0)) <= threshold)
     j = j.withColumn("age", completed_years(F.col("birth_date"), clock))
     j = j.orderBy(F.coalesce(F.col("_amt"), F.lit(0)).asc(), F.col("age").desc_nulls_first(), F.col("patient_id"))
     return j.select(
@@ -297,9 +297,9 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Consultation load by ISO weekday and hour of day, with each cell's share."""
     cur = current_vouchers(spark, folder)
     g = cur.groupBy(F.dayofweek("voucher_date").alias("_dow"), visit_hour(F.col("visit_time")).alias("hour")).agg(F.count(F.lit(1)).alias("vouchers"))
-    total = g.agg(F.sum("vouchers").alias("_all"))
+    total = g.agg(F.sum("vouchers")).scalar()
     weekday = ((F.col("_dow") + 5) % 7 + 1).cast("int")
-    return g.join(F.broadcast(total), F.lit(True)).select(weekday.alias("weekday"), F.col("hour").cast("int"), "vouchers", (F.col("vouchers") / F.col("_all")).cast("double").alias("share"))
+    return g.select(weekday.alias("weekday"), F.col("hour").cast("int"), "vouchers", (F.col("vouchers") / total).cast("double").alias("share"))
 
 
 AGING_BUCKETS = ((0, 30, "0-30"), (31, 90, "31-90"), (91, 365, "91-365"))

@@ -124,3 +124,25 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "
     if current_version(spark, table) is not None:
         merged = read_stored(spark, table).unionByName(batch.select(*read_stored(spark, table).columns))
     return replace_table(latest_rows(merged, key, order), table)
+
+
+def lease_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the lease load: rejected distinct lease rows with their reason."""
+    checked = lease_checks(spark, folder)
+    return checked.where(F.col("reason").isNotNull()).select("lease_id", "property_id", "tenant_id", "start_date", "end_date", "reason")
+
+
+def card_txn_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the card transaction load: rejected transactions and their first rule."""
+    checked = card_txn_checks(spark, folder)
+    return checked.where(F.col("reason").isNotNull()).select("txn_id", "card_no", "instalments", "amount", "txn_date", "branch_id", "reason")
+
+
+def voucher_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected current voucher rows per reason and month of visit, with the month's share,
+    to follow the quality of the voucher load over time."""
+    checked = voucher_checks(spark, folder).withColumn("month", F.trunc("voucher_date", "month"))
+    per_month = checked.groupBy("month").agg(F.count(F.lit(1)).alias("month_vouchers"))
+    rejected = checked.where(F.col("reason").isNotNull()).groupBy("reason", "month").agg(F.count(F.lit(1)).alias("rejected"))
+    j = rejected.join(per_month, "month")
+    return j.select("reason", "month", "rejected", "month_vouchers", (F.col("rejected") / F.col("month_vouchers")).cast("double").alias("share"))

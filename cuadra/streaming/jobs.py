@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from cuadra.functions.numbers import band_rate, uprated
 from cuadra.operators.rows import latest_rows
@@ -153,51 +147,42 @@ def branch_daily_stream(
     return read_result(spark, target, empty)
 
 
-_PAYMENT_STATE = StructType([StructField("paid", LongType()), StructField("fully_paid_at", TimestampNTZType())])
-_PAYMENT_OUT = StructType(
-    [StructField("voucher_id", LongType()), StructField("paid", LongType()), StructField("cost", LongType()), StructField("fully_paid_at", TimestampNTZType())]
-)
-
-
-def _track_payments(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per voucher: add this batch's payments in (paid_at, payment_id) order and note when
-    the running sum first reached the cost."""
-    paid, fully = (int(state.get[0]), state.get[1]) if state.exists else (0, None)
-    cost = None
-    for pdf in groups:
-        pdf = pdf.sort_values(["paid_at", "payment_id"])
-        for amount, at, c in zip(pdf["amount"], pdf["paid_at"], pdf["cost"]):
-            if not pd.isna(c):
-                cost = int(c)
-            if not pd.isna(amount):
-                paid += int(amount)
-            if fully is None and cost is not None and paid >= cost:
-                fully = at
-    if fully is not None and pd.isna(fully):
-        fully = None
-    state.update((paid, fully))
-    yield pd.DataFrame({"voucher_id": [key[0]], "paid": [paid], "cost": [cost], "fully_paid_at": [fully]})
-
-
 def payment_status_stream(
     spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each voucher's paid amount from the payment feed, flagged once fully paid.
 
-    Payments are de-duplicated by id, joined to the current voucher cost (a static lookup),
-    and folded per voucher by a stateful operator whose state is only (paid, fully paid
-    at), kept in the checkpoint across restarts."""
+    Payments are de-duplicated by id in the stream's state. The per-voucher state, (paid
+    so far, fully paid at), is the target table itself: each micro-batch joins its
+    payments to that state and to the voucher cost, takes running sums in (paid_at,
+    payment_id) order within the batch, and merges the updated vouchers back. The batch id
+    stored with every version makes a replayed batch a no-op, so the state survives
+    restarts exactly. The cost lookup (current voucher rows) is written once per run.
+    """
     target, checkpoint = paths(spark, "payment_status", target, checkpoint)
+    costs = replace_table(current_vouchers(spark, folder).select("voucher_id", "cost"), target + "-costs")
     pay = read_feed(spark, feed_of(folder, "payment", feed), "payment", files_per_batch)
     pay = pay.where(F.col("voucher_id").isNotNull()).dropDuplicates(["payment_id"])
-    cost = current_vouchers(spark, folder).select("voucher_id", "cost")
-    joined = pay.join(cost, "voucher_id", "left").select("voucher_id", "payment_id", "paid_at", "amount", "cost")
-    status = joined.groupBy("voucher_id").applyInPandasWithState(_track_payments, _PAYMENT_OUT, _PAYMENT_STATE, "update", GroupStateTimeout.NoTimeout)
+    empty = spark.createDataFrame([], "voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, target, batch, ["voucher_id"], batch_id)
+        if batch_id <= applied_batch(spark, target) or batch.isEmpty():
+            return
+        prior = read_stored(spark, target) if current_version(spark, target) is not None else empty
+        prior = prior.select("voucher_id", F.col("paid").alias("_prior"), F.col("fully_paid_at").alias("_prior_full"))
+        b = batch.select("voucher_id", "payment_id", "paid_at", "amount").join(costs, "voucher_id", "left").join(prior, "voucher_id", "left")
+        w = Window.partitionBy("voucher_id").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        b = b.withColumn("_run", F.coalesce(F.col("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0))).over(w))
+        reached = F.col("cost").isNotNull() & (F.col("_run") >= F.col("cost"))
+        upd = b.groupBy("voucher_id").agg(
+            (F.coalesce(F.first("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0)))).alias("paid"),
+            F.first("cost").alias("cost"),
+            F.first("_prior_full").alias("_prior_full"),
+            F.min(F.when(reached, F.col("paid_at"))).alias("_new_full"),
+        )
+        upd = upd.select("voucher_id", F.col("paid").cast("bigint"), "cost", F.coalesce("_prior_full", "_new_full").alias("fully_paid_at"))
+        merge_by_key(spark, target, upd, ["voucher_id"], batch_id)
 
-    q = status.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = pay.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    empty = spark.createDataFrame([], _PAYMENT_OUT)
     return read_result(spark, target, empty)

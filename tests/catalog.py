@@ -15,6 +15,7 @@ QUERIES = {
     "property_lease_orphans": rentals.property_lease_orphans,
     "lease_vacancy_gaps": rentals.lease_vacancy_gaps,
     "lease_ingest": ingest.lease_ingest,
+    "lease_rejects": ingest.lease_rejects,
     "doctor_revenue": products.doctor_revenue,
     "unpaid_by_specialty": clinic.unpaid_by_specialty,
     "patient_budget": products.patient_budget,
@@ -42,6 +43,7 @@ QUERIES = {
     "doctor_specialty_clean": clinic.doctor_specialty_clean,
     "voucher_ingest": ingest.voucher_ingest,
     "voucher_rejects": ingest.voucher_rejects,
+    "voucher_quarantine_summary": ingest.voucher_quarantine_summary,
     "voucher_number_sequence": analytics.voucher_number_sequence,
     "national_id_check_audit": quality.national_id_check_audit,
     "debtor_credit": products.debtor_credit,
@@ -57,6 +59,7 @@ QUERIES = {
     "instalment_overdue_aging": cards.instalment_overdue_aging,
     "card_txn_dedup": cards.card_txn_dedup,
     "card_txn_ingest": ingest.card_txn_ingest,
+    "card_txn_rejects": ingest.card_txn_rejects,
     "voucher_revenue_stream": streams.voucher_revenue_stream,
     "voucher_stream_dedup": streams.voucher_stream_dedup,
     "voucher_current_stream": streams.voucher_current_stream,

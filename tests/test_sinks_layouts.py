@@ -62,3 +62,18 @@ def test_expression_layout_prunes_prefix_filters(spark, sf001, tmp_path):
     assert "StringStartsWith(name_upper,AV)" in hits._jdf.queryExecution().executedPlan().toString()
     files = hits.select(F.input_file_name()).distinct().count()
     assert files < stored.select(F.input_file_name()).distinct().count()
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf001, tmp_path):
+    from cuadra.operators.layout import bucketed_table
+
+    v = bucketed_table(spark.read.parquet(f"{sf001}/voucher.parquet"), "voucher_by_id", "voucher_id", 8, str(tmp_path / "v"))
+    p = bucketed_table(spark.read.parquet(f"{sf001}/payment.parquet"), "payment_by_voucher", "voucher_id", 8, str(tmp_path / "p"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = v.join(p, "voucher_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
