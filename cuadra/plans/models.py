@@ -73,7 +73,7 @@ def voucher_payment_risk(
     stages.append(OneHotEncoder(inputCols=[c + "_ix" for c in cats], outputCols=[c + "_oh" for c in cats], handleInvalid="keep"))
     numeric = ["cost", "cost_missing", "hour", "weekday", "month", "age", "patient_unknown"]
     stages.append(VectorAssembler(inputCols=numeric + [c + "_oh" for c in cats], outputCol="features"))
-    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed))
+    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score).withColumn("risk", vector_to_array("probability")[1])
     path = model_path or work_path(spark, "models", "voucher_payment_risk")

@@ -14,14 +14,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session names none
-    (a local run) does it create a private folder and register it, so every later
-    ``checkpoint()`` and stored table of the run lands in the same place.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session that names none
+    gets a private folder, registered so every later ``checkpoint()`` and stored table of
+    the run lands in the same place; on a cluster a machine-local folder would not be
+    shared by the executors, so the setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cuadra-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
