@@ -74,19 +74,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
 # Segmented scans
 # ---------------------------------------------------------------------------
 
-_OPS = {
-    "sum": (np.add, 0),
-    "max": (np.maximum, None),
-    "min": (np.minimum, None),
-}
-
-
-def _combine(op: str, a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return int(_OPS[op][0](a, b))
+_OPS = {"sum": (np.add,), "max": (np.maximum,), "min": (np.minimum,)}
 
 
 def _seg_cumulative(values: np.ndarray, valid: np.ndarray, seg: np.ndarray, op: str) -> tuple[np.ndarray, np.ndarray]:

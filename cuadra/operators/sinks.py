@@ -109,43 +109,30 @@ def truncate_reload(df: DataFrame, table: str, schema: StructType | None = None)
     return replace_table(conform(df, target), table)
 
 
-def _digits(c) -> F.Column:
+def digits(c) -> F.Column:
+    """Number of decimal digits of a whole number (sign excluded)."""
     return F.length(F.abs(c.cast("decimal(38,0)")).cast("string"))
 
 
-def constraint_violations(df: DataFrame, key: str, not_null: Sequence[str], precision: dict[str, int], max_length: dict[str, int], rule_names: dict[str, str] | None = None) -> DataFrame:
+def constraint_violations(df: DataFrame, key: str, key_rule: str, rules: Sequence[tuple[str, F.Column]]) -> DataFrame:
     """One row per rule with the number of rows breaking it (0 when none).
 
-    Rules: the key occurs once; ``not_null`` columns hold values; ``precision`` columns
-    hold at most that many digits; ``max_length`` text columns hold at most that many
-    characters. ``rule_names`` maps a column (or ``key``) to the reported rule name.
+    ``key_rule`` names the uniqueness rule of ``key`` (rows whose key occurs more than
+    once); ``rules`` are (name, condition that marks a breaking row). All row rules are
+    counted in one pass; the uniqueness rule is one aggregation on the key.
     """
-    names = rule_names or {}
     dup = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-        .select(F.lit(names.get(key, f"{key}_unique")).alias("rule"), "violations")
+        .select(F.lit(key_rule).alias("rule"), "violations")
     )
-    checks = []
-    for c in not_null:
-        checks.append((names.get(c + ":not_null", f"{c}_not_null"), F.col(c).isNull()))
-    for c, p in precision.items():
-        cols = [c] if isinstance(c, str) else list(c)
-        cond = None
-        for one in cols:
-            part = _digits(F.col(one)) > p
-            cond = part if cond is None else (cond | part)
-        label = names.get(c if isinstance(c, str) else cols[0] + ":digits", f"{cols[0]}_digits")
-        checks.append((label, cond))
-    for c, n in max_length.items():
-        checks.append((names.get(c + ":length", f"{c}_length"), F.length(c) > n))
-    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)])
-    stack = ", ".join(f"'{name}', _c{i}" for i, (name, _) in enumerate(checks))
-    rows = counts.selectExpr(f"stack({len(checks)}, {stack}) as (rule, violations)")
-    return dup.unionByName(rows.select("rule", F.col("violations").cast("bigint")))
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}") for i, (_, cond) in enumerate(rules)])
+    stack = ", ".join(f"'{name}', _c{i}" for i, (name, _) in enumerate(rules))
+    per_rule = counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
+    return dup.unionByName(per_rule.select("rule", F.col("violations").cast("bigint")))
 
 
 def ensure_valid(violations: DataFrame) -> None:

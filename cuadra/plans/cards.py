@@ -14,7 +14,7 @@ from cuadra.functions.ids import rut
 from cuadra.functions.numbers import band_rate, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, spaced_name
 from cuadra.operators.ordered import number_rows, segmented_scan
-from cuadra.operators.sinks import constraint_violations, typed_load
+from cuadra.operators.sinks import constraint_violations, digits, typed_load
 from cuadra.session import work_path
 from cuadra.sources import codes, read_table
 
@@ -104,21 +104,18 @@ def card_adjustment_constraints(spark: SparkSession, folder: str, prefix: str =
 
 
 def _card_rules(rows: DataFrame) -> DataFrame:
-    names = {
-        "analysis_id": "analysis_id_unique",
-        "card_no:not_null": "card_no_not_null",
-        "card_no": "card_no_digits",
-        "instalments": "instalments_digits",
-        "amount": "amount_digits",
-        "address:length": "address_length",
-    }
+    """The rules of the typed card analysis table, counted over the rows to load."""
     return constraint_violations(
         rows,
         key="analysis_id",
-        not_null=["card_no"],
-        precision={"card_no": 15, "instalments": 3, ("amount", "adjusted_amount"): 12},
-        max_length={"address": 200},
-        rule_names={**names, "amount:digits": "amount_digits"},
+        key_rule="analysis_id_unique",
+        rules=[
+            ("card_no_not_null", F.col("card_no").isNull()),
+            ("card_no_digits", digits(F.col("card_no")) > 15),
+            ("instalments_digits", digits(F.col("instalments")) > 3),
+            ("amount_digits", (digits(F.col("amount")) > 12) | (digits(F.col("adjusted_amount")) > 12)),
+            ("address_length", F.length("address") > 200),
+        ],
     )
 
 

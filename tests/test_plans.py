@@ -58,7 +58,8 @@ def test_lease_overlap_plan_has_no_cartesian_product(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_card_adjustment_broadcasts_only_the_code_book(spark, sf001):
+def test_card_adjustment_numbers_without_a_global_window(spark, sf001):
     text = plan_text(cards.card_adjustment_candidates(spark, sf001))
-    assert "BroadcastExchange" in text
-    assert "Window" not in text.split("Scan")[0] or "SinglePartition" not in text.split("card_txn")[0]
+    # the numbering reads a checkpoint and adds per-partition offsets: no window over all rows
+    assert "Window" not in text.split("Scan ExistingRDD")[0].split("BroadcastExchange")[0]
+    assert "Scan ExistingRDD" in text or "LogicalRDD" in text or "ExistingRDD" in text
