@@ -57,10 +57,30 @@ def ntz(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def _second_of_day(c: Column) -> Column:
+    t = ntz(c)
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (dates or wall-clock timestamps), as a decimal.
+
+    Computed from calendar fields, so no time zone is involved: Spark's own timestamp
+    difference reads wall-clock values through the session zone, which loses an hour on a
+    day whose local midnight does not exist.
+    """
+    days = F.datediff(F.to_date(ntz(end)), F.to_date(ntz(start))).cast("decimal(38,6)")
+    return days * 86400 + (_second_of_day(end) - _second_of_day(start)).cast("decimal(38,6)")
+
+
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return seconds_between(start, end).cast("bigint")
+
+
 def fractional_days(start: Column, end: Column) -> Column:
     """Days from ``start`` to ``end`` with their fraction, as an exact decimal."""
-    seconds = F.timestamp_diff("SECOND", ntz(start), ntz(end))
-    return seconds.cast("decimal(38,6)") / F.lit(86400)
+    return seconds_between(start, end) / F.lit(86400)
 
 
 def whole_days(start: Column, end: Column) -> Column:
@@ -68,8 +88,15 @@ def whole_days(start: Column, end: Column) -> Column:
 
 
 def months_between(end: Column, start: Column) -> Column:
-    """Fractional months: whole on equal day numbers or two month ends, else in 31sts."""
-    return F.months_between(ntz(end), ntz(start), False)
+    """Fractional months from ``start`` to ``end``: whole on equal day numbers or when both
+    are month ends (time of day ignored), otherwise the day and time difference counts in
+    months of 31 days. Computed from calendar fields, independent of the session zone."""
+    e, s = ntz(end), ntz(start)
+    whole = (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
+    both_ends = (F.dayofmonth(e) == F.dayofmonth(F.last_day(e))) & (F.dayofmonth(s) == F.dayofmonth(F.last_day(s)))
+    same_day = (F.dayofmonth(e) == F.dayofmonth(s)) | both_ends
+    part = ((F.dayofmonth(e) - F.dayofmonth(s)) * 86400 + _second_of_day(e) - _second_of_day(s)).cast("double") / (31 * 86400)
+    return F.when(e.isNull() | s.isNull(), F.lit(None).cast("double")).otherwise(whole.cast("double") + F.when(same_day, F.lit(0.0)).otherwise(part))
 
 
 def completed_years(birth: Column, on: Column) -> Column:

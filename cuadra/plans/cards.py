@@ -256,3 +256,29 @@ def txn_amount_quantiles_approx(spark: SparkSession, folder: str, accuracy: int
         F.count(F.lit(1)).alias("n"), F.percentile_approx("amount", [0.5, 0.99], accuracy).alias("_q")
     )
     return g.select("branch_id", F.col("year").cast("int"), "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p99"))
+
+
+def instalment_punctuality(spark: SparkSession, folder: str, as_of: dt.date | str = "2026-06-30") -> DataFrame:
+    """How each debtor pays instalments due before ``as_of``: on time, late or still
+    unpaid, with the mean days late of the late ones. Instalments are aggregated per card
+    before the card join, so the join carries one row per card and class."""
+    day = date_literal(as_of)
+    inst = _instalments(spark, folder).where(F.col("due_date") < day)
+    late = F.col("paid_on").isNotNull() & (F.col("paid_on") <= day) & (F.col("paid_on") > F.col("due_date"))
+    open_ = F.col("paid_on").isNull() | (F.col("paid_on") > day)
+    per_card = inst.groupBy("card_no").agg(
+        F.count(F.lit(1)).alias("_due"),
+        F.count_if(~late & ~open_).alias("_on_time"),
+        F.count_if(late).alias("_late"),
+        F.count_if(open_).alias("_open"),
+        F.sum(F.when(late, F.datediff("paid_on", "due_date"))).alias("_late_days"),
+    )
+    card = read_table(spark, folder, "card").select("card_no", "debtor_id")
+    g = per_card.join(card, "card_no").groupBy("debtor_id").agg(
+        F.sum("_due").alias("due"), F.sum("_on_time").alias("on_time"), F.sum("_late").alias("late"), F.sum("_open").alias("unpaid"), F.sum("_late_days").alias("_late_days")
+    )
+    mean_late = F.when(F.col("late") > 0, F.col("_late_days") / F.col("late"))
+    return g.select(
+        "debtor_id", *[F.col(c).cast("bigint") for c in ("due", "on_time", "late", "unpaid")],
+        mean_late.cast("double").alias("mean_days_late"), (F.col("on_time") / F.col("due")).cast("double").alias("on_time_share"),
+    )

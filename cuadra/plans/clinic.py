@@ -23,6 +23,7 @@ from cuadra.functions.dates import (
     in_year,
     mm_yyyy,
     month_start,
+    whole_seconds_between,
 )
 from cuadra.functions.ids import rut
 from cuadra.functions.numbers import band_rate, grouped, money, money_prefixed, rounded_mean, uprated
@@ -377,7 +378,7 @@ def insurer_late_consultations(spark: SparkSession, folder: str, after: str = "1
 def voucher_late_arrivals(spark: SparkSession, folder: str, late_days: int = 30) -> DataFrame:
     """How late voucher rows reach the system, per month of visit (every row counts)."""
     v = read_table(spark, folder, "voucher").select("voucher_date", "recorded_at")
-    delay = F.timestamp_diff("SECOND", F.col("voucher_date").cast("timestamp_ntz"), F.col("recorded_at").cast("timestamp_ntz"))
+    delay = whole_seconds_between(F.col("voucher_date"), F.col("recorded_at"))
     g = v.groupBy(month_start(F.col("voucher_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > late_days * 86400).alias("late_rows"), F.max(delay).alias("_max")
     )
@@ -436,3 +437,16 @@ def doctor_specialty_clean(spark: SparkSession, folder: str) -> DataFrame:
     doctors = read_table(spark, folder, "doctor").select("doctor_id")
     spec = codes(spark, folder, "specialty").select(F.col("code_id").alias("specialty_id"), F.col("name").alias("specialty"))
     return pairs.join(doctors, "doctor_id", "left_semi").join(F.broadcast(spec), "specialty_id").select("doctor_id", "specialty_id", "specialty")
+
+
+def voucher_payment_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from the visit to the first payment of each current voucher, per month of
+    visit: vouchers, paid vouchers, mean and largest delay in days."""
+    cur = current_vouchers(spark, folder).select("voucher_id", "voucher_date")
+    pay = read_table(spark, folder, "payment").where(F.col("voucher_id").isNotNull()).groupBy("voucher_id").agg(F.min("paid_at").alias("_first"))
+    j = cur.join(pay, "voucher_id", "left")
+    delay = whole_seconds_between(F.col("voucher_date"), F.col("_first")) / 86400
+    g = j.groupBy(month_start(F.col("voucher_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("vouchers"), F.count("_first").alias("paid"), F.avg(delay).alias("mean_delay_days"), F.max(delay).alias("max_delay_days")
+    )
+    return g.select("month", "vouchers", "paid", F.col("mean_delay_days").cast("double"), F.col("max_delay_days").cast("double"))

@@ -40,6 +40,7 @@ QUERIES = {
     "payment_dedup": clinic.payment_dedup,
     "payment_orphans": clinic.payment_orphans,
     "payment_reconciliation": clinic.payment_reconciliation,
+    "voucher_payment_delay": clinic.voucher_payment_delay,
     "doctor_specialty_clean": clinic.doctor_specialty_clean,
     "voucher_ingest": ingest.voucher_ingest,
     "voucher_rejects": ingest.voucher_rejects,
@@ -57,6 +58,7 @@ QUERIES = {
     "instalment_schedule": cards.instalment_schedule,
     "card_running_balance": cards.card_running_balance,
     "instalment_overdue_aging": cards.instalment_overdue_aging,
+    "instalment_punctuality": cards.instalment_punctuality,
     "card_txn_dedup": cards.card_txn_dedup,
     "card_txn_ingest": ingest.card_txn_ingest,
     "card_txn_rejects": ingest.card_txn_rejects,

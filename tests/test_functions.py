@@ -97,3 +97,17 @@ def test_match_key_normalises_case_space_and_composition(spark):
     rows = [("  Jose\u0301   Pe\u0301rez ",), ("JOSÉ PÉREZ",)]
     got = _one(spark, match_key(F.col("s")), "s string", rows)
     assert got[0] == got[1] == "JOSÉ PÉREZ"
+
+
+def test_day_arithmetic_ignores_the_session_zone(spark):
+    # the tests run in America/Santiago, where 2020-09-06 00:00 did not exist (clocks jumped to 01:00)
+    from cuadra.functions.dates import fractional_days, months_between, whole_seconds_between
+
+    df = spark.sql("SELECT DATE'2020-09-06' AS d, TIMESTAMP_NTZ'2020-09-07 00:00:00' AS t, TIMESTAMP_NTZ'2020-10-06 12:00:00' AS m")
+    row = df.select(
+        fractional_days(F.col("d"), F.col("t")).alias("days"),
+        whole_seconds_between(F.col("d"), F.col("t")).alias("secs"),
+        months_between(F.col("m"), F.col("d")).alias("months"),
+        (F.col("d").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY") == F.col("t")).alias("plus_day"),
+    ).first()
+    assert row["days"] == 1 and row["secs"] == 86400 and row["months"] == 1.0 and row["plus_day"]
