@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def file_count(df: DataFrame, rows_per_file: int, minimum: int | None = None) -> int:
+def file_count(df: DataFrame, rows_per_file: int) -> int:
     """Files needed for ``rows_per_file`` rows each (one count action)."""
-    rows = df.count()
-    floor = minimum if minimum is not None else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(max(math.ceil(rows / rows_per_file), floor), max(rows, 1)))
+    return max(1, math.ceil(df.count() / rows_per_file))
 
 
 def cluster_by(df: DataFrame, key: str, path: str, files: int, tie_break: tuple[str, ...] = ()) -> DataFrame:

@@ -19,6 +19,12 @@ def _file_glob(path: str) -> str:
     return os.path.join(folder, "{" + name + "}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``path`` (a folder, or one file) with ``table``'s declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -11,7 +11,7 @@ from cuadra.operators.sinks import current_version, read_stored, replace_table
 from cuadra.plans.cards import TXN_BANDS
 from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import codes
-from cuadra.streaming.feeds import applied_batch, feed_of, merge_by_key, paths, read_feed, read_result, run_until_drained
+from cuadra.streaming.feeds import applied_batch, feed_of, merge_by_key, path_exists, paths, read_feed, read_result, run_until_drained
 
 VOUCHER_COLUMNS = ["voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at"]
 
@@ -73,12 +73,9 @@ def voucher_stream_dedup(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         first = latest_rows(batch, "voucher_id", "recorded_at", earliest=True)
-        try:
+        if path_exists(spark, target):
             earlier = spark.read.parquet(target).where(F.col("batch") < batch_id).select("voucher_id")
             first = first.join(earlier, "voucher_id", "left_anti")
-        except Exception as exc:  # no output folder yet: nothing delivered before
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         first.select(*VOUCHER_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     q = rows.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
