@@ -150,26 +150,21 @@ def lease_overlap(spark: SparkSession, folder: str) -> DataFrame:
     of a property with every other.
     """
     lease = read_table(spark, folder, "lease")
-    per = _periods(lease).select("lease_id", "property_id", "_s", "_e", "end_date", "start_date")
-    starts = per.select("property_id", "lease_id", F.col("_s").alias("day"), F.lit(1).alias("kind"), F.lit(1).cast("bigint").alias("one"))
-    ends = per.select("property_id", "lease_id", F.col("_e").alias("day"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("one"))
+    per = _periods(lease)
+    starts = per.select("property_id", "lease_id", F.col("_s").alias("day"), F.lit(1).alias("kind"), F.lit(1).cast("bigint").alias("one"), "start_date", "end_date")
+    ends = per.select("property_id", "lease_id", F.col("_e").alias("day"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("one"), "start_date", "end_date")
     scanned = segmented_scan(starts.unionByName(ends), ["property_id"], ["day", "kind", "lease_id"], [("one", "sum", "starts")])
-    pos = scanned.groupBy("property_id", "lease_id").agg(
-        F.max(F.when(F.col("kind") == 1, F.col("starts_before"))).alias("pos"),
-        F.max(F.when(F.col("kind") == 0, F.col("starts_before"))).alias("starts_before_end"),
-    )
-    a = pos.join(per, ["property_id", "lease_id"])
-    a = a.where(F.col("starts_before_end") - 1 >= F.col("pos") + 1)
+    # a start event's count is the lease's position; an end event's is the starts before its end
+    pos = scanned.where(F.col("kind") == 1).select("property_id", "lease_id", F.col("starts_before").alias("pos"), "start_date", "end_date")
+    reach = scanned.where(F.col("kind") == 0).select("property_id", "lease_id", F.col("starts_before").alias("reach"))
+    a = pos.join(reach, ["property_id", "lease_id"]).where(F.col("reach") - 1 >= F.col("pos") + 1)
     a = a.select(
         "property_id",
         F.col("lease_id").alias("a_id"),
-        F.col("_s").alias("a_s"),
         F.col("end_date").alias("a_end"),
-        F.explode(F.sequence(F.col("pos") + 1, F.col("starts_before_end") - 1)).alias("b_pos"),
-    )
-    b = pos.join(per, ["property_id", "lease_id"]).select(
-        "property_id", F.col("pos").alias("b_pos"), F.col("lease_id").alias("b_id"), F.col("start_date").alias("b_start"), F.col("end_date").alias("b_end")
+        F.explode(F.sequence(F.col("pos") + 1, F.col("reach") - 1)).alias("b_pos"),
     )
+    b = pos.select("property_id", F.col("pos").alias("b_pos"), F.col("lease_id").alias("b_id"), F.col("start_date").alias("b_start"), F.col("end_date").alias("b_end"))
     pairs = a.join(b, ["property_id", "b_pos"])
     ov_end = F.when(F.col("a_end").isNull(), F.col("b_end")).when(F.col("b_end").isNull(), F.col("a_end")).otherwise(F.least("a_end", "b_end"))
     return pairs.select(
