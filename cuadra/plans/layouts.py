@@ -38,3 +38,13 @@ def layout_audit(spark: SparkSession, folder: str, table: DataFrame | None = Non
     voucher copy written from ``folder``)."""
     stored = table if table is not None else voucher_layout_by_doctor(spark, folder)
     return file_audit(stored, key)
+
+
+def patient_layout_by_name(spark: SparkSession, folder: str, target: str | None = None, rows_per_file: int = 1_000_000, files: int | None = None) -> DataFrame:
+    """The patient table with ``surname_upper`` (upper-cased first surname) stored and the
+    table clustered on it, so surname prefix searches skip files; read back."""
+    patients = read_table(spark, folder, "patient")
+    keyed = with_expression_key(patients, "surname_upper", F.upper("surname1"))
+    n = files or file_count(keyed, rows_per_file)
+    path = target or fresh_path(spark, "layouts", "patient_by_surname")
+    return cluster_by(keyed, "surname_upper", path, n, tie_break=("patient_id",))

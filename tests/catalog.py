@@ -82,4 +82,5 @@ UNCHECKED_BY_SQL = {
     "voucher_layout_by_doctor": layouts.voucher_layout_by_doctor,
     "layout_by_expression": layouts.layout_by_expression,
     "layout_audit": layouts.layout_audit,
+    "patient_layout_by_name": layouts.patient_layout_by_name,
 }

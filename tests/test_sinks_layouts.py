@@ -77,3 +77,13 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf001, tmp_path):
         assert joined.count() > 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_patient_layout_keeps_rows_and_prunes(spark, sf001, tmp_path):
+    stored = layouts.patient_layout_by_name(spark, sf001, target=str(tmp_path / "p"), files=6)
+    source = spark.read.parquet(f"{sf001}/patient.parquet")
+    assert sorted(map(tuple, stored.drop("surname_upper").collect())) == sorted(map(tuple, source.collect()))
+    hits = stored.where(F.col("surname_upper").startswith("M"))
+    assert "StringStartsWith(surname_upper,M)" in hits._jdf.queryExecution().executedPlan().toString()
+    assert hits.select(F.input_file_name()).distinct().count() < 6
+    assert hits.count() == source.where(F.upper("surname1").startswith("M")).count()
