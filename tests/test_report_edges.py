@@ -188,3 +188,29 @@ def test_refresh_is_repeatable(spark, sf001, tmp_path):
     again = sorted(tuple(r) for r in products.clinic_nightly_refresh(spark, sf001, as_of="2026-06-30", tables=str(tmp_path)).collect())
     assert first == again
     assert {r[0] for r in first} == {"doctor_revenue", "patient_budget", "doctor_raise", "consultation_repricing"}
+
+
+def _money_value(text):
+    return None if text is None else int(text.replace("$", "").replace(".", "").strip() or 0)
+
+
+def test_more_report_orders(spark, sf001):
+    rev = [_money_value(r["total_revenue"]) for r in clinic.doctor_revenue_rows(spark, sf001, as_of="2026-06-30").collect()]
+    known = [v for v in rev if v is not None]
+    assert known == sorted(known) and rev[: len(known)] == known
+    unpaid = [(r["voucher_count"], -_money_value(r["lost_amount"])) for r in clinic.unpaid_by_specialty(spark, sf001, as_of="2026-06-30").collect()]
+    assert unpaid == sorted(unpaid)
+    budget = clinic.patient_budget_rows(spark, sf001, as_of="2026-06-30").collect()
+    amounts = [r["total_amount"] for r in budget]
+    assert amounts == sorted(amounts)
+    for a, b in zip(budget, budget[1:]):
+        if a["total_amount"] == b["total_amount"] and a["age"] is not None and b["age"] is not None:
+            assert a["age"] >= b["age"]
+        if a["total_amount"] == b["total_amount"] and b["age"] is None:
+            assert a["age"] is None  # NULL ages come first when sorting descending
+    codes = [r["type_code"] for r in rentals.property_type_summary(spark, sf001).collect()]
+    known_codes = [c for c in codes if c is not None]
+    assert known_codes == sorted(known_codes) and codes[: len(known_codes)] == known_codes
+    spans = rentals.lease_tenure_calendar(spark, sf001, as_of="2026-06-30 12:00:00").collect()
+    days = [int(r["days"].replace(".", "")) for r in spans if "#" not in r["days"]]
+    assert days == sorted(days, reverse=True)
