@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.rows import first_failure, latest_rows
-from cuadra.operators.sinks import current_version, read_stored, replace_table
+from cuadra.operators.merge import upsert_latest
+from cuadra.operators.sinks import replace_table
 from cuadra.session import work_path
 from cuadra.sources import codes, read_table
 
@@ -116,14 +117,12 @@ def card_txn_ingest(spark: SparkSession, folder: str, clean_table: str | None =
     return replace_table(checked.where(F.col("reason").isNull()).select(*cols), clean_table or work_path(spark, "tables", "card_txn_clean"))
 
 
-def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "voucher_id", order: str = "recorded_at") -> DataFrame:
-    """Merge ``batch`` into a stored table by ``key``, the row with the latest ``order``
-    winning (ties are identical rows). Matched keys are updated, new keys inserted; rerunning
-    the same batch gives the same table. Returns the merged table."""
-    merged = batch
-    if current_version(spark, table) is not None:
-        merged = read_stored(spark, table).unionByName(batch.select(*read_stored(spark, table).columns))
-    return replace_table(latest_rows(merged, key, order), table)
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "voucher_id", order: str = "recorded_at", buckets: int = 32) -> DataFrame:
+    """Merge ``batch`` into a stored current-row table by ``key``, the row with the latest
+    ``order`` winning (ties are identical rows). Matched keys are updated, new keys
+    inserted, and only the hash buckets the batch touches are rewritten; rerunning the same
+    batch gives the same table. Returns the merged table."""
+    return upsert_latest(batch, table, key, order, buckets)
 
 
 def lease_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import band_rate, uprated
+from cuadra.operators.merge import read_current, upsert_latest
 from cuadra.operators.rows import latest_rows
 from cuadra.operators.sinks import current_version, read_stored, replace_table
 from cuadra.plans.cards import TXN_BANDS
@@ -84,24 +85,23 @@ def voucher_stream_dedup(
 
 
 def voucher_current_stream(
-    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None,
+    files_per_batch: int | None = None, buckets: int = 32,
 ) -> DataFrame:
     """Keep a table of each voucher's current version from the feed: every micro-batch
-    is merged by voucher id, and a row never replaces one with a later ``recorded_at``."""
+    is upserted by voucher id, rewriting only the hash buckets it touches, and a row never
+    replaces one with a later ``recorded_at``. Replaying a batch after a stop is harmless."""
     target, checkpoint = paths(spark, "voucher_current", target, checkpoint)
     rows = read_feed(spark, feed_of(folder, "voucher", feed), "voucher", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, target):
-            return
-        merged = batch.select(*VOUCHER_COLUMNS)
-        if current_version(spark, target) is not None:
-            merged = read_stored(spark, target).unionByName(merged)
-        replace_table(latest_rows(merged, "voucher_id", "recorded_at"), target, meta={"batch": batch_id})
+        upsert_latest(batch.select(*VOUCHER_COLUMNS), target, "voucher_id", "recorded_at", buckets)
 
     q = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    return read_stored(spark, target)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], rows.schema).select(*VOUCHER_COLUMNS)
+    return read_current(spark, target).select(*VOUCHER_COLUMNS)
 
 
 def card_txn_alert_stream(

@@ -87,3 +87,23 @@ def test_patient_layout_keeps_rows_and_prunes(spark, sf001, tmp_path):
     assert "StringStartsWith(surname_upper,M)" in hits._jdf.queryExecution().executedPlan().toString()
     assert hits.select(F.input_file_name()).distinct().count() < 6
     assert hits.count() == source.where(F.upper("surname1").startswith("M")).count()
+
+
+def test_upsert_rewrites_only_touched_buckets_and_is_idempotent(spark, tmp_path):
+    import os
+
+    from cuadra.operators.merge import read_current, upsert_latest
+
+    table = str(tmp_path / "current")
+    first = spark.createDataFrame([(i, 1, f"v{i}") for i in range(200)], "k long, t long, v string")
+    upsert_latest(first, table, "k", "t", buckets=16)
+    before = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("_bucket=")}
+    batch = spark.createDataFrame([(5, 2, "new"), (5, 0, "old"), (500, 1, "added")], "k long, t long, v string")
+    upsert_latest(batch, table, "k", "t", buckets=16)
+    again = upsert_latest(batch, table, "k", "t", buckets=16)
+    rows = {r["k"]: r["v"] for r in again.collect()}
+    assert len(rows) == 201 and rows[5] == "new" and rows[500] == "added" and rows[6] == "v6"
+    after = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("_bucket=")}
+    touched = {d for d in before if after.get(d) != before[d]}
+    assert 1 <= len(touched) <= 2
+    assert "_bucket" not in read_current(spark, table).columns
