@@ -2,8 +2,8 @@
 
 Voucher rows may be corrected by a later row with the same ``voucher_id`` and a later
 ``recorded_at``; reports that speak of the *current* voucher use ``current_vouchers``.
-The reference-style reports (doctor revenue, unpaid by specialty, patient budget, doctor
-raise, consultation repricing) count every voucher row, repeats included, as specified.
+The printed reports (doctor revenue, unpaid by specialty, patient budget, doctor raise,
+consultation repricing) count every voucher row, repeats included, as their users expect.
 """
 
 from __future__ import annotations
