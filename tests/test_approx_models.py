@@ -101,3 +101,16 @@ def test_person_names_one_row_per_person(spark, sf001):
     people = spark.read.parquet(f"{sf001}/patient.parquet").count() + spark.read.parquet(f"{sf001}/doctor.parquet").count()
     assert out.count() == people
     assert out.where(F.col("full_name").contains("  ") | (F.col("full_name") != F.trim("full_name"))).count() == 0
+
+
+def test_person_names_match_a_plain_python_normalisation(spark, sf001):
+    import unicodedata
+
+    def expected(*parts):
+        text = " ".join(p for p in parts if p is not None)
+        return " ".join(unicodedata.normalize("NFC", text).split()).upper()
+
+    got = {(r["source"], r["person_id"]): r["full_name"] for r in quality.person_name_clean(spark, sf001).collect()}
+    for source, id_col in (("patient", "patient_id"), ("doctor", "doctor_id")):
+        for r in spark.read.parquet(f"{sf001}/{source}.parquet").collect():
+            assert got[(source, r[id_col])] == expected(r["first_name"], r["surname1"], r["surname2"]), (source, r[id_col])
