@@ -19,6 +19,7 @@ from __future__ import annotations
 from typing import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -78,25 +79,25 @@ _OPS = {"sum": (np.add,), "max": (np.maximum,), "min": (np.minimum,)}
 
 
 def _seg_cumulative(values: np.ndarray, valid: np.ndarray, seg: np.ndarray, op: str) -> tuple[np.ndarray, np.ndarray]:
-    """Inclusive cumulative ``op`` within consecutive segments; returns (values, has_value)."""
+    """Inclusive cumulative ``op`` within consecutive segments; returns (values, has_value).
+
+    Vectorised over the whole batch (group-wise cumulative operations run in C), so a
+    partition with millions of small groups costs no Python work per group.
+    """
     n = len(values)
-    out = np.zeros(n, dtype=np.int64)
-    has = np.zeros(n, dtype=bool)
     if n == 0:
-        return out, has
-    starts = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]])
-    ends = np.r_[starts[1:], n]
-    ufunc = _OPS[op][0]
-    for s, e in zip(starts, ends):
-        v = values[s:e]
-        ok = valid[s:e]
-        if op == "sum":
-            out[s:e] = np.cumsum(np.where(ok, v, 0))
-            has[s:e] = True
-        else:
-            fill = np.iinfo(np.int64).min if op == "max" else np.iinfo(np.int64).max
-            out[s:e] = ufunc.accumulate(np.where(ok, v, fill))
-            has[s:e] = np.logical_or.accumulate(ok)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+    if op == "sum":
+        run = np.cumsum(np.where(valid, values, 0))
+        starts = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]])
+        before_segment = np.r_[0, run][starts]
+        lengths = np.diff(np.r_[starts, n])
+        return run - np.repeat(before_segment, lengths), np.ones(n, dtype=bool)
+    fill = np.iinfo(np.int64).min if op == "max" else np.iinfo(np.int64).max
+    frame = pd.DataFrame({"seg": seg, "v": np.where(valid, values, fill), "ok": valid})
+    grouped = frame.groupby("seg", sort=False)
+    out = (grouped["v"].cummax() if op == "max" else grouped["v"].cummin()).to_numpy(dtype=np.int64)
+    has = grouped["ok"].cummax().to_numpy(dtype=bool)
     return out, has
 
 
