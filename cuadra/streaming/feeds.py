@@ -60,10 +60,17 @@ def applied_batch(spark: SparkSession, table: str) -> int:
     return int(version_meta(spark, table).get("batch", -1))
 
 
+def run_without_output(batch: DataFrame) -> None:
+    """Execute a micro-batch whose output was already written, so that the stream's
+    stateful operators still commit their state for it (a no-op sink)."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
     """Replace the rows of ``keys`` present in ``updates`` and add new keys; records the
-    batch id so a replayed batch is skipped."""
+    batch id so a replayed batch is not written twice."""
     if batch_id <= applied_batch(spark, table):
+        run_without_output(updates)
         return
     merged = updates
     if current_version(spark, table) is not None:

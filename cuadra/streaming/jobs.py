@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import band_rate, uprated
-from cuadra.operators.merge import read_current, upsert_latest
+from cuadra.operators.merge import BUCKET, bucket_of, read_current, upsert_latest
 from cuadra.operators.rows import latest_rows
 from cuadra.operators.sinks import current_version, read_stored, replace_table
 from cuadra.plans.cards import TXN_BANDS
 from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import codes
-from cuadra.streaming.feeds import applied_batch, feed_of, merge_by_key, path_exists, paths, read_feed, read_result, run_until_drained
+from cuadra.streaming.feeds import (
+    applied_batch,
+    feed_of,
+    merge_by_key,
+    path_exists,
+    paths,
+    read_feed,
+    read_result,
+    run_until_drained,
+    run_without_output,
+)
 
 VOUCHER_COLUMNS = ["voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at"]
 
@@ -42,7 +52,9 @@ def voucher_revenue_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(spark, target):
+            run_without_output(batch)
             return
+        batch = batch.persist()
         batch.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late_table}/batch={batch_id}")
         totals = batch.where(~F.col("_late")).groupBy("doctor_id", "voucher_date").agg(
             F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("cost"), F.lit(0)).alias("revenue")
@@ -53,6 +65,7 @@ def voucher_revenue_stream(
             )
         totals = totals.select("doctor_id", "voucher_date", F.col("rows").cast("bigint"), F.col("revenue").cast("bigint"))
         replace_table(totals, target, meta={"batch": batch_id})
+        batch.unpersist()
 
     q = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
@@ -145,41 +158,57 @@ def branch_daily_stream(
 
 
 def payment_status_stream(
-    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None,
+    files_per_batch: int | None = None, buckets: int = 32,
 ) -> DataFrame:
     """Each voucher's paid amount from the payment feed, flagged once fully paid.
 
     Payments are de-duplicated by id in the stream's state. The per-voucher state, (paid
-    so far, fully paid at), is the target table itself: each micro-batch joins its
-    payments to that state and to the voucher cost, takes running sums in (paid_at,
-    payment_id) order within the batch, and merges the updated vouchers back. The batch id
-    stored with every version makes a replayed batch a no-op, so the state survives
-    restarts exactly. The cost lookup (current voucher rows) is written once per run.
+    so far, fully paid at), is the target table itself, hash-bucketed by voucher id: each
+    micro-batch reads only the buckets its vouchers fall in, takes running sums in
+    (paid_at, payment_id) order within the batch, and rewrites those buckets. Every row
+    records the last batch applied to it, so a batch replayed after a stop skips the
+    vouchers it already updated and nothing is counted twice. The cost lookup (current
+    voucher rows) is written once per run.
     """
     target, checkpoint = paths(spark, "payment_status", target, checkpoint)
     costs = replace_table(current_vouchers(spark, folder).select("voucher_id", "cost"), target + "-costs")
     pay = read_feed(spark, feed_of(folder, "payment", feed), "payment", files_per_batch)
     pay = pay.where(F.col("voucher_id").isNotNull()).dropDuplicates(["payment_id"])
-    empty = spark.createDataFrame([], "voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz")
+    columns = ["voucher_id", "paid", "cost", "fully_paid_at"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, target) or batch.isEmpty():
+        rows = batch.select("voucher_id", "payment_id", "paid_at", "amount").withColumn(BUCKET, bucket_of("voucher_id", buckets))
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
             return
-        prior = read_stored(spark, target) if current_version(spark, target) is not None else empty
-        prior = prior.select("voucher_id", F.col("paid").alias("_prior"), F.col("fully_paid_at").alias("_prior_full"))
-        b = batch.select("voucher_id", "payment_id", "paid_at", "amount").join(costs, "voucher_id", "left").join(prior, "voucher_id", "left")
+        if path_exists(spark, target):
+            stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+        else:
+            stored = spark.createDataFrame([], f"voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz, _batch bigint, {BUCKET} int")
+        applied = stored.where(F.col("_batch") >= batch_id).select("voucher_id")
+        rows = rows.join(applied, "voucher_id", "left_anti")
+        prior = stored.select("voucher_id", F.col("paid").alias("_prior"), F.col("fully_paid_at").alias("_prior_full"))
+        b = rows.join(costs, "voucher_id", "left").join(prior, "voucher_id", "left")
         w = Window.partitionBy("voucher_id").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         b = b.withColumn("_run", F.coalesce(F.col("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0))).over(w))
         reached = F.col("cost").isNotNull() & (F.col("_run") >= F.col("cost"))
-        upd = b.groupBy("voucher_id").agg(
+        upd = b.groupBy("voucher_id", BUCKET).agg(
             (F.coalesce(F.first("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0)))).alias("paid"),
             F.first("cost").alias("cost"),
             F.first("_prior_full").alias("_prior_full"),
             F.min(F.when(reached, F.col("paid_at"))).alias("_new_full"),
         )
-        upd = upd.select("voucher_id", F.col("paid").cast("bigint"), "cost", F.coalesce("_prior_full", "_new_full").alias("fully_paid_at"))
-        merge_by_key(spark, target, upd, ["voucher_id"], batch_id)
+        upd = upd.select(
+            "voucher_id", F.col("paid").cast("bigint"), "cost", F.coalesce("_prior_full", "_new_full").alias("fully_paid_at"),
+            F.lit(batch_id).cast("bigint").alias("_batch"), BUCKET,
+        )
+        kept = stored.join(upd.select("voucher_id"), "voucher_id", "left_anti")
+        merged = kept.unionByName(upd).repartition(F.col(BUCKET))
+        merged.write.partitionBy(BUCKET).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
 
     q = pay.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    return read_result(spark, target, empty)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz")
+    return read_current(spark, target).select(*columns)

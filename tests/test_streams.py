@@ -73,3 +73,25 @@ def test_late_voucher_rows_go_to_the_side_table(spark, sf001):
         "SELECT count(*) FROM (SELECT DISTINCT * FROM voucher WHERE recorded_at > CAST(voucher_date AS TIMESTAMP) + INTERVAL 31 DAY)"
     ).fetchone()[0]
     assert late == want > 0
+
+
+@pytest.mark.parametrize("name,table,order", [s for s in STREAMS if s[0] in ("payment_status_stream", "voucher_revenue_stream", "voucher_current_stream", "branch_daily_stream")])
+def test_replayed_batch_is_not_applied_twice(spark, sf001, name, table, order):
+    files = _split(sf001, table, order, parts=2)
+    feed = tempfile.mkdtemp(prefix="cuadra-feed-")
+    work = tempfile.mkdtemp(prefix="cuadra-stream-")
+    target, checkpoint = os.path.join(work, "target"), os.path.join(work, "checkpoint")
+    for i, f in enumerate(files):
+        dest = shutil.copy(f, feed)
+        os.utime(dest, (time.time() - 100 + i, time.time() - 100 + i))
+    run = getattr(jobs, name)
+    run(spark, sf001, feed=feed, target=target, checkpoint=checkpoint, files_per_batch=1)
+    # a stop after the sink wrote batch 1 but before the checkpoint recorded it: the
+    # restart runs batch 1 again (the commit entry and its checksum removed are ones this test just made)
+    for entry in ("1", ".1.crc"):
+        path = os.path.join(checkpoint, "commits", entry)
+        if os.path.exists(path):
+            os.remove(path)
+    final = run(spark, sf001, feed=feed, target=target, checkpoint=checkpoint, files_per_batch=1).collect()
+    want = sql_engine(sf001).execute(reference_sql()[name]).fetchall()
+    assert_same_rows(final, want)
