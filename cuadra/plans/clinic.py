@@ -26,7 +26,7 @@ from cuadra.functions.dates import (
     whole_seconds_between,
 )
 from cuadra.functions.ids import rut
-from cuadra.functions.numbers import band_rate, grouped, money, money_prefixed, rounded_mean, uprated
+from cuadra.functions.numbers import band_rate, money, money_prefixed, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, spaced_name
 from cuadra.operators.rows import latest_rows, without_match
 from cuadra.sources import codes, read_table

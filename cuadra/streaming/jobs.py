@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from cuadra.functions.numbers import band_rate, uprated
 from cuadra.operators.merge import BUCKET, bucket_of, read_current, upsert_latest
 from cuadra.operators.rows import latest_rows
-from cuadra.operators.sinks import current_version, read_stored, replace_table
+from cuadra.operators.sinks import replace_table
 from cuadra.plans.cards import TXN_BANDS
 from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import codes
 from cuadra.streaming.feeds import (
-    applied_batch,
     feed_of,
-    merge_by_key,
+    merge_by_month,
     path_exists,
     paths,
     read_feed,
-    read_result,
+    read_monthly,
     run_until_drained,
-    run_without_output,
 )
 
 VOUCHER_COLUMNS = ["voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at"]
@@ -34,11 +32,12 @@ def voucher_revenue_stream(
     """Revenue per doctor and day from the voucher feed, leaving out rows that arrive too late.
 
     A row is on time when ``recorded_at <= voucher_date + 1 day + allowed lateness``; late
-    rows go to a side table. Exact repeats (same voucher and ``recorded_at``) count once:
-    the de-duplication state is kept in the checkpoint and expires behind a watermark on
-    ``recorded_at``. Each micro-batch adds its totals to the target; the batch id stored
-    with the target makes a replayed batch a no-op, so a restart neither loses nor double
-    counts rows.
+    rows go to a side table, one folder per batch. Exact repeats (same voucher and
+    ``recorded_at``) count once: the de-duplication state is kept in the checkpoint and
+    expires behind a watermark on ``recorded_at``. Each micro-batch adds its totals to the
+    target, which is partitioned by month so only the months of the batch are rewritten;
+    per-row batch marks make a replayed batch skip what it already added, so a restart
+    neither loses nor double counts rows.
     """
     target, checkpoint = paths(spark, "voucher_revenue", target, checkpoint)
     late_table = late_table or target + "-late"
@@ -51,26 +50,18 @@ def voucher_revenue_stream(
     rows = rows.withColumn("_late", F.col("recorded_at") > deadline)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied_batch(spark, target):
-            run_without_output(batch)
-            return
         batch = batch.persist()
         batch.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late_table}/batch={batch_id}")
         totals = batch.where(~F.col("_late")).groupBy("doctor_id", "voucher_date").agg(
-            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("cost"), F.lit(0)).alias("revenue")
+            F.count(F.lit(1)).cast("bigint").alias("rows"), F.coalesce(F.sum("cost"), F.lit(0)).cast("bigint").alias("revenue")
         )
-        if current_version(spark, target) is not None:
-            totals = read_stored(spark, target).unionByName(totals).groupBy("doctor_id", "voucher_date").agg(
-                F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue")
-            )
-        totals = totals.select("doctor_id", "voucher_date", F.col("rows").cast("bigint"), F.col("revenue").cast("bigint"))
-        replace_table(totals, target, meta={"batch": batch_id})
+        merge_by_month(spark, target, totals, ["doctor_id", "voucher_date"], "voucher_date", batch_id, additive=("rows", "revenue"))
         batch.unpersist()
 
     q = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
     empty = spark.createDataFrame([], "doctor_id bigint, voucher_date date, rows bigint, revenue bigint")
-    return read_result(spark, target, empty)
+    return read_monthly(spark, target, ["doctor_id", "voucher_date", "rows", "revenue"], empty)
 
 
 def voucher_stream_dedup(
@@ -142,19 +133,20 @@ def branch_daily_stream(
 
     Rows may arrive in any order and none is dropped for lateness, so the aggregation
     state is kept for every (branch, day); each micro-batch's updated groups replace their
-    rows in the target."""
+    rows in the target, which is partitioned by month so only the touched months are
+    rewritten."""
     target, checkpoint = paths(spark, "branch_daily", target, checkpoint)
     txn = read_feed(spark, feed_of(folder, "card_txn", feed), "card_txn", files_per_batch).dropDuplicates(["txn_id"])
     daily = txn.groupBy("branch_id", "txn_date").agg(F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
     daily = daily.select("branch_id", "txn_date", F.col("txns").cast("bigint"), F.col("amount").cast("bigint"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, target, batch, ["branch_id", "txn_date"], batch_id)
+        merge_by_month(spark, target, batch, ["branch_id", "txn_date"], "txn_date", batch_id)
 
     q = daily.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
     empty = spark.createDataFrame([], "branch_id bigint, txn_date date, txns bigint, amount bigint")
-    return read_result(spark, target, empty)
+    return read_monthly(spark, target, ["branch_id", "txn_date", "txns", "amount"], empty)
 
 
 def payment_status_stream(
