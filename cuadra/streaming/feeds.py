@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadra.operators.sinks import current_version, read_stored, replace_table, version_meta
 from cuadra.session import fresh_path
 from cuadra.sources.schemas import SCHEMAS
 from cuadra.sources.tables import table_path
@@ -56,39 +55,6 @@ def paths(spark: SparkSession, name: str, target: str | None, checkpoint: str |
     return target or fresh_path(spark, "streams", name), checkpoint or fresh_path(spark, "streams", name + "-checkpoint")
 
 
-def applied_batch(spark: SparkSession, table: str) -> int:
-    """The last stream batch merged into ``table`` (-1 if none), for idempotent replays."""
-    return int(version_meta(spark, table).get("batch", -1))
-
-
-def run_without_output(batch: DataFrame) -> None:
-    """Execute a micro-batch whose output was already written, so that the stream's
-    stateful operators still commit their state for it (a no-op sink)."""
-    batch.write.format("noop").mode("overwrite").save()
-
-
-def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add new keys; records the
-    batch id so a replayed batch is not written twice."""
-    if batch_id <= applied_batch(spark, table):
-        run_without_output(updates)
-        return
-    merged = updates
-    if current_version(spark, table) is not None:
-        old = read_stored(spark, table)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*old.columns))
-    replace_table(merged, table, meta={"batch": batch_id})
-
-
-def read_result(spark: SparkSession, table: str, schema_of: DataFrame | None = None) -> DataFrame:
-    if current_version(spark, table) is None and schema_of is not None:
-        return spark.createDataFrame([], schema_of.schema)
-    return read_stored(spark, table)
-
-
-MONTH = "_month"
-
-
 def merge_by_month(
     spark: SparkSession, table: str, updates: DataFrame, keys: list[str], day: str, batch_id: int, additive: tuple[str, ...] = ()
 ) -> None:

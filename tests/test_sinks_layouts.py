@@ -107,3 +107,13 @@ def test_upsert_rewrites_only_touched_buckets_and_is_idempotent(spark, tmp_path)
     touched = {d for d in before if after.get(d) != before[d]}
     assert 1 <= len(touched) <= 2
     assert "_bucket" not in read_current(spark, table).columns
+
+
+def test_commit_metadata_travels_with_the_version(spark, tmp_path):
+    from cuadra.operators.sinks import version_meta
+
+    table = str(tmp_path / "t")
+    assert version_meta(spark, table) == {}
+    replace_table(spark.range(1), table, meta={"batch": 7})
+    replace_table(spark.range(2), table, meta={"batch": 8})
+    assert version_meta(spark, table) == {"batch": 8}
