@@ -55,6 +55,10 @@ def paths(spark: SparkSession, name: str, target: str | None, checkpoint: str |
     return target or fresh_path(spark, "streams", name), checkpoint or fresh_path(spark, "streams", name + "-checkpoint")
 
 
+# Partition column of the month-partitioned stream targets.
+MONTH = "_month"
+
+
 def merge_by_month(
     spark: SparkSession, table: str, updates: DataFrame, keys: list[str], day: str, batch_id: int, additive: tuple[str, ...] = ()
 ) -> None:
