@@ -16,18 +16,24 @@ instead:
 
 from __future__ import annotations
 
+import sys
+
 from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cuadra.session import ensure_checkpoint_dir
 
+# The functions of this module run inside tasks; ship them with the task by value so
+# executors need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PID = "_part"
 _POS = "_local_pos"
 _ID_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
