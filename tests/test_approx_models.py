@@ -114,3 +114,9 @@ def test_person_names_match_a_plain_python_normalisation(spark, sf001):
     for source, id_col in (("patient", "patient_id"), ("doctor", "doctor_id")):
         for r in spark.read.parquet(f"{sf001}/{source}.parquet").collect():
             assert got[(source, r[id_col])] == expected(r["first_name"], r["surname1"], r["surname2"]), (source, r[id_col])
+
+
+def test_payment_risk_is_repeatable(spark, sf0001, tmp_path):
+    first = {r["voucher_id"]: r["risk"] for r in models.voucher_payment_risk(spark, sf0001, model_path=str(tmp_path / "a"), seed=3).collect()}
+    again = {r["voucher_id"]: r["risk"] for r in models.voucher_payment_risk(spark, sf0001, model_path=str(tmp_path / "b"), seed=3).collect()}
+    assert first and first == again
