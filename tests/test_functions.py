@@ -111,3 +111,34 @@ def test_day_arithmetic_ignores_the_session_zone(spark):
         (F.col("d").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY") == F.col("t")).alias("plus_day"),
     ).first()
     assert row["days"] == 1 and row["secs"] == 86400 and row["months"] == 1.0 and row["plus_day"]
+
+
+def _python_mask(v, digits, currency, zero_pad):
+    if v is None:
+        return None
+    r = int(Decimal(v).to_integral_value(rounding="ROUND_HALF_UP"))
+    width = digits + (digits - 1) // 3 + 1 + (1 if currency else 0)
+    if len(str(abs(r))) > digits:
+        return "#" * width
+    mag = str(abs(r)).zfill(digits) if zero_pad else str(abs(r))
+    groups = []
+    while len(mag) > 3:
+        groups.insert(0, mag[-3:])
+        mag = mag[:-3]
+    groups.insert(0, mag)
+    body = ("-" if r < 0 else "") + ("$" if currency else "") + ".".join(groups)
+    return body.rjust(width)
+
+
+def test_masks_match_a_plain_formatter_on_random_values(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = [Decimal(rnd.randint(-10**10, 10**10)) / 10 for _ in range(600)]
+    values += [Decimal(x) for x in ("0", "0.5", "-0.5", "999999999.4", "999999999.5", "9999.5", "-9999.49")] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(20,1)")
+    cases = [(9, True, False), (8, True, False), (8, False, True), (5, False, False), (4, False, False)]
+    cols = [grouped(F.col("v"), d, currency=c, zero_pad=z).alias(f"c{i}") for i, (d, c, z) in enumerate(cases)]
+    for v, row in zip(values, df.select("v", *cols).collect()):
+        for i, (d, c, z) in enumerate(cases):
+            assert row[f"c{i}"] == _python_mask(row["v"], d, c, z), (v, d, c, z)
