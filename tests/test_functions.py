@@ -142,3 +142,20 @@ def test_masks_match_a_plain_formatter_on_random_values(spark):
     for v, row in zip(values, df.select("v", *cols).collect()):
         for i, (d, c, z) in enumerate(cases):
             assert row[f"c{i}"] == _python_mask(row["v"], d, c, z), (v, d, c, z)
+
+
+def test_word_capitalisation_matches_a_plain_implementation(spark):
+    import random
+
+    import regex
+
+    rnd = random.Random(5)
+    alphabet = list("abcxyzABCXYZñÑáéíóúÁÉ0189 .-/,'") + ["́", "  "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 24))) for _ in range(400)]
+
+    def expected(t):
+        return "".join(p[:1].upper() + p[1:].lower() for p in regex.findall(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+", t))
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", initcap_words(F.col("t")).alias("x")).collect()
+    for r in rows:
+        assert r["x"] == expected(r["t"]), r["t"]
