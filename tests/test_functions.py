@@ -159,3 +159,31 @@ def test_word_capitalisation_matches_a_plain_implementation(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", initcap_words(F.col("t")).alias("x")).collect()
     for r in rows:
         assert r["x"] == expected(r["t"]), r["t"]
+
+
+def test_months_and_check_characters_match_plain_implementations(spark):
+    import calendar
+    import random
+
+    from cuadra.functions.dates import months_between
+
+    rnd = random.Random(9)
+
+    def py_months(e, s):
+        whole = (e.year - s.year) * 12 + (e.month - s.month)
+        ends = e.day == calendar.monthrange(e.year, e.month)[1] and s.day == calendar.monthrange(s.year, s.month)[1]
+        return float(whole) if e.day == s.day or ends else whole + (e.day - s.day) / 31
+
+    def py_check(n):
+        total = sum(int(d) * (i % 6 + 2) for i, d in enumerate(reversed(str(n))))
+        r = 11 - total % 11
+        return "0" if r == 11 else "K" if r == 10 else str(r)
+
+    base = dt.date(1990, 1, 1)
+    rows = [(base + dt.timedelta(days=rnd.randint(0, 15000)), base + dt.timedelta(days=rnd.randint(0, 15000)), rnd.randint(1, 99_999_999)) for _ in range(500)]
+    got = spark.createDataFrame(rows, "e date, s date, n long").select(
+        "e", "s", "n", months_between(F.col("e"), F.col("s")).alias("m"), expected_check(F.col("n")).alias("dv")
+    ).collect()
+    for r in got:
+        assert abs(r["m"] - py_months(r["e"], r["s"])) < 1e-9, (r["e"], r["s"])
+        assert r["dv"] == py_check(r["n"]), r["n"]
