@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cuadra.llm.common import WORD, running_total
 from cuadra.sources.tables import read_table
 
-_OPEN = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: int) -> DataFrame:
     """The number of words each source is to give, from its size.
@@ -22,14 +20,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     weight among the others. That ends at one common level L with target =
     min(weight x L, cap), found here directly from the sources ordered by cap / weight.
     """
+    all_rows = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
     caps = sizes.select("source", "source_size", weight.alias("_w"), (F.col("source_size") * repeats).cast("double").alias("_cap"))
     by_ratio = Window.orderBy(F.col("_cap") / F.col("_w"), F.col("source").asc_nulls_last())
     before = F.coalesce(F.sum("_cap").over(by_ratio.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     rest = F.sum("_w").over(by_ratio.rowsBetween(0, Window.unboundedFollowing))
-    levels = caps.withColumn("_level", (F.sum("source_size").over(_OPEN) * share - before) / rest)
-    reached = F.max(F.when(F.col("_level") <= F.col("_cap") / F.col("_w"), F.col("_level"))).over(_OPEN)
+    levels = caps.withColumn("_level", (F.sum("source_size").over(all_rows) * share - before) / rest)
+    reached = F.max(F.when(F.col("_level") <= F.col("_cap") / F.col("_w"), F.col("_level"))).over(all_rows)
     return levels.select("source", "source_size", F.least("_cap", F.coalesce(F.col("_w") * reached, "_cap")).alias("target"))
 
 

@@ -15,8 +15,8 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame
     The documents of each source are ranked in a seeded shuffled order. Ordering all
     documents by their fractional rank ``(rank - 1/2) / source size`` spreads every source
     evenly over the whole order, and cutting that order into equal runs gives shards whose
-    row counts differ by one at most and whose mixture matches the corpus, up to one
-    document per source.
+    row counts differ by one at most and whose mixture matches the corpus: each shard's part
+    of a source is off by fewer documents than there are sources.
 
     Returns doc_id, source, size (UTF-8 bytes of the text plus 8), text_crc32 (null for a
     null text), shard (0 to ``shards`` - 1) and slot (the place within the shard, gapless

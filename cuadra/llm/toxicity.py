@@ -89,8 +89,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20
 
     The labels don't say how toxic a text is. A clean text has grade 0; a toxic one has grade
     1, 2 or 3 if it holds up to 2, up to 5 or more different words that are typical for toxic
-    texts (ten times as frequent among them as among clean ones). The features are the
-    ``max_words`` words that best tell toxic from clean texts. At most about
+    texts (in at least three, and ten times as frequent as among clean ones). The features are
+    the ``max_words`` most telling of these words; ordinary words have no weight, so a long
+    text doesn't hide its toxic passages. At most about
     ``max_training_rows`` labelled documents are used, drawn by a hash of their id. Null
     labels are ignored. Without both kinds of label every text gets grade 0.
     """
@@ -104,11 +105,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20
     if not size.get(0) or not size.get(1):
         return SeverityModel({}, np.array([40.0]))
     held_words = held.select("row", F.explode("words").alias("word"), "toxic")
-    bad, good = F.sum("toxic") / size[1], F.sum(1 - F.col("toxic")) / size[0]
-    every = F.count(F.lit(1)) / (size[0] + size[1])
-    words = held_words.groupBy("word").agg(
-        (F.pow(bad - good, F.lit(2)) / (every * (1.0001 - every))).alias("tells"), (bad > 10 * good).alias("typical"), F.count(F.lit(1)).alias("n")
-    ).where("n >= 3").orderBy(F.desc("tells"), "word").limit(max_words).toPandas()
+    counts = held_words.groupBy("word").agg(
+        (F.sum("toxic") / size[1]).alias("bad"), (F.sum(1 - F.col("toxic")) / size[0]).alias("good"), F.count(F.lit(1)).alias("n")
+    )
+    typical = counts.where("n >= 3 AND bad > 10 * good")
+    words = typical.orderBy(F.desc(F.col("bad") - F.col("good")), "word").limit(max_words).toPandas()
     number = held.sparkSession.createDataFrame(
         [(w, i) for i, w in enumerate(words["word"])], "word string, i int"
     )
@@ -116,16 +117,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20
     rows = held.select("row", "toxic").toPandas().sort_values("row")
     at = np.searchsorted(rows["row"].to_numpy(), features["row"].to_numpy())
     word = features["i"].to_numpy(np.int64)
-    marks = np.bincount(at, words["typical"].to_numpy(float)[word], len(rows))
+    marks = np.bincount(at, minlength=len(rows))
     grade = np.where(rows["toxic"].to_numpy() > 0, 1 + (marks > 2) + (marks > 5), 0).astype(np.int64)
     present, grade = np.unique(grade, return_inverse=True)
     weights, thresholds = fit_cumulative_link(at, word, grade, len(words))
     return SeverityModel(dict(zip(words["word"], weights.tolist())), thresholds)
 
 
-def grade_documents(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.2) -> DataFrame:
     """doc_id, severity (expected grade), p_toxic and toxic (p_toxic of ``toxic_from`` or more).
 
+    The default is low because toxic texts are rare among the labelled ones: without any
+    typical word p_toxic is a few hundredths, and a single telling word lifts it over 0.2.
+
     A null or empty text, or one without known words, gets the grade of a text without marks.
     Equal texts get equal grades; repeated rows stay; other columns are ignored.
     """
@@ -133,7 +137,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel, toxic_from: float = 0
     return graded.select("doc_id", "_g.severity", "_g.p_toxic", (F.col("_g.p_toxic") >= toxic_from).alias("toxic"))
 
 
-def without_toxic(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.2) -> DataFrame:
     """``docs`` without the texts that the model finds toxic."""
     return docs.where(model.column(F.col("text"))["p_toxic"] < toxic_from)
 
