@@ -100,8 +100,9 @@ def months_between(end: Column, start: Column) -> Column:
 
 
 def completed_years(birth: Column, on: Column) -> Column:
-    """Whole years from ``birth`` to ``on`` (born 29 Feb 2004, on 28 Feb 2023: 19)."""
-    return F.floor(months_between(on, birth) / 12).cast("bigint")
+    """Whole years from ``birth`` to ``on``, cut toward zero (born 29 Feb 2004, on 28 Feb
+    2023: 19; half a year before birth: 0)."""
+    return (months_between(on, birth) / 12).cast("bigint")
 
 
 def ntz_literal(value: dt.date | dt.datetime | str | None) -> Column:

@@ -93,10 +93,13 @@ def money_prefixed(c: Column, digits: int = 8, sep: str = DEFAULT_GROUP_SEP) ->
 
 
 def band_rate(amount: Column, bands: Iterable[tuple[object, object, object]], default: object = 0) -> Column:
-    """The rate of the first band ``(low, high, rate)`` holding ``amount`` (inclusive ends)."""
+    """The rate of the first band ``(low, high, rate)`` holding ``amount`` (inclusive ends; a
+    ``high`` of None is open)."""
     expr = None
     for low, high, rate in bands:
-        cond = amount.between(F.lit(Decimal(str(low))), F.lit(Decimal(str(high))))
+        cond = amount >= F.lit(Decimal(str(low)))
+        if high is not None:
+            cond &= amount <= F.lit(Decimal(str(high)))
         val = F.lit(Decimal(str(rate)))
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
     d = F.lit(Decimal(str(default)))

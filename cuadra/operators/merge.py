@@ -1,54 +1,97 @@
-"""Upserts into a table of current rows that rewrite only the buckets a batch touches.
+"""Tables kept current by small batches: committed deltas, merged when read.
 
-The table is stored partitioned by a hash bucket of the key. A merge keeps, per key, the
-row with the latest ordering value among the stored rows and the batch; it reads and
-rewrites only the buckets the batch's keys fall in (dynamic partition overwrite), so a
-small batch does not rewrite a large table. "Latest wins" is idempotent: applying a batch
-again, or again after a stop, gives the same table.
+Every batch is written to a new folder and becomes visible by a commit marker written after
+its data. Nothing stored is ever changed or removed, so a run that stops at any point leaves
+the table as it was before or after the batch, and a batch costs what it holds. Reading
+merges the deltas by a rule of the table (``latest``, or a sum). After ``compact_after``
+deltas the merged rows are written once as a new base, committed the same way; readers then
+start from the newest base. Folders that a base covers can be deleted by the operator's
+retention policy. One writer at a time per table.
+
+Batches carry a number. A batch that is written again under its number, as a stream does
+after a stop, takes the place of its first attempt and is not counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+from typing import Callable, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.rows import latest_rows
+from cuadra.operators.sinks import COMMIT_MARKER, _fs
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+class Part(NamedTuple):
+    """A committed folder: a base (all batches up to ``batch``) or the delta of one batch."""
+
+    batch: int
+    written: int
+    kind: str
+    path: str
+
+
+def _committed(spark: SparkSession, table: str) -> list[Part]:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    parts = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(("base-", "delta-")) and fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
+            kind, batch, written, _ = name.split("-")
+            parts.append(Part(int(batch), int(written), kind, f"{table.rstrip('/')}/{name}"))
+    return sorted(parts)
+
+
+def live_parts(spark: SparkSession, table: str) -> list[Part]:
+    """The folders that make up the table now: the newest base and the last attempt of each later batch."""
+    parts = _committed(spark, table)
+    bases = [p for p in parts if p.kind == "base"]
+    deltas = {p.batch: p for p in parts if p.kind == "delta" and not (bases and p.batch <= bases[-1].batch)}
+    return bases[-1:] + list(deltas.values())
 
-BUCKET = "_bucket"
 
+def _write(rows: DataFrame, table: str, kind: str, batch: int) -> None:
+    path = f"{table.rstrip('/')}/{kind}-{batch:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(path)
+    fs, marker = _fs(rows.sparkSession, path + "/" + COMMIT_MARKER)
+    fs.create(marker, False).close()
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
+def read_merged(spark: SparkSession, table: str, merge: Merge) -> DataFrame | None:
+    """The table's rows, or None before the first batch."""
+    parts = live_parts(spark, table)
+    return merge(spark.read.parquet(*[p.path for p in parts])) if parts else None
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def append_batch(rows: DataFrame, table: str, merge: Merge, batch: int | None = None, compact_after: int = 20) -> None:
+    """Commit ``rows`` as batch number ``batch`` (default: the next one)."""
+    spark = rows.sparkSession
+    parts = live_parts(spark, table)
+    last = max((p.batch for p in parts), default=-1)
+    number = last + 1 if batch is None else batch
+    if parts and parts[0].kind == "base" and number <= parts[0].batch:
+        return  # written before, and part of the base by now
+    _write(rows, table, "delta", number)
+    parts = live_parts(spark, table)
+    if len(parts) > compact_after:
+        _write(read_merged(spark, table, merge), table, "base", max(p.batch for p in parts))
 
-def read_current(spark, table: str) -> DataFrame:
-    """The rows of a bucketed current-row table, without the bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
 
+def latest(key: str | list[str], order: str) -> Merge:
+    """Keep each key's row with the latest ``order``."""
+    return lambda rows: latest_rows(rows, key, order)
 
-def upsert_latest(batch: DataFrame, table: str, key: str, order: str, buckets: int = 32) -> DataFrame:
-    """Merge ``batch`` into the current-row table at ``table``; returns the merged table.
 
-    ``buckets`` is fixed when the table is first written; size it to the table (a few
-    million rows per bucket, thousands of buckets for a very large table) so that a batch
-    touches a small share of them. The list of touched buckets is the only thing brought
-    to the driver, and it holds at most ``buckets`` numbers.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-    if touched:
-        merged = rows
-        if _exists(spark, table):
-            merged = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).unionByName(rows)
-        # one shuffle by bucket: it clusters the (bucket, key) window and gives each bucket
-        # folder a single writer, so a merge writes one file per touched bucket
-        merged = latest_rows(merged.repartition(F.col(BUCKET)), [BUCKET, key], order)
-        merged.write.partitionBy(BUCKET).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
-    return read_current(spark, table)
+def upsert_latest(batch: DataFrame, table: str, key: str, order: str, number: int | None = None, compact_after: int = 20) -> DataFrame:
+    """Merge ``batch`` into the table at ``table``, the latest row of each key winning; returns
+    the merged table. Applying a batch again gives the same table."""
+    rule = latest(key, order)
+    append_batch(latest_rows(batch, key, order), table, rule, number, compact_after)
+    return read_merged(batch.sparkSession, table, rule)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import month_start
@@ -41,17 +41,23 @@ def voucher_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.0
 
     Each voucher draws a uniform number from a hash of (seed, voucher id), so the same seed
     gives the same sample on any cluster; it is chosen when the number is below
-    ``fraction``. A stratum where nothing was chosen contributes its lowest draw; the
-    per-stratum minimum is an aggregate, joined back without collecting any stratum.
+    ``fraction``. A stratum whose count would be off by more than three standard deviations
+    is topped up or trimmed to that bound in the order of the draws, and none stays empty.
     """
     cur = current_vouchers(spark, folder).select("voucher_id", "doctor_id", "patient_id", "voucher_date", "cost")
     d = read_table(spark, folder, "doctor").select("doctor_id", "unit_id")
     v = cur.join(d, "doctor_id", "left").withColumn("month", month_start(F.col("voucher_date")))
     draw = (F.xxhash64(F.lit(seed), F.col("voucher_id")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
     v = v.withColumn("_u", draw)
-    lowest = v.groupBy("unit_id", "month").agg(F.min("_u").alias("_min"))
-    v = v.join(lowest, [v["unit_id"].eqNullSafe(lowest["unit_id"]), v["month"] == lowest["month"]]).drop(lowest["unit_id"]).drop(lowest["month"])
-    chosen = v.where((F.col("_u") < fraction) | (F.col("_u") == F.col("_min")))
+    mean, spread = F.col("_n") * fraction, 3 * F.sqrt(F.col("_n") * fraction * (1 - fraction))
+    wanted = F.greatest(F.lit(1), F.ceil(mean - spread), F.least(F.col("_k"), F.floor(mean + spread)))
+    strata = v.groupBy(F.col("unit_id").alias("_unit"), F.col("month").alias("_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_u") < fraction).alias("_k")
+    ).select("_unit", "_month", wanted.alias("_wanted"), (4 * fraction + 40 / F.col("_n")).alias("_low"))
+    v = v.join(strata, v["unit_id"].eqNullSafe(strata["_unit"]) & (v["month"] == strata["_month"]))
+    # only low draws can be chosen, so just those are ranked
+    rank = F.row_number().over(Window.partitionBy("unit_id", "month").orderBy("_u", "voucher_id"))
+    chosen = v.where(F.col("_u") < F.col("_low")).withColumn("_rank", rank).where(F.col("_rank") <= F.col("_wanted"))
     return chosen.select("voucher_id", "unit_id", "month", "doctor_id", "patient_id", "cost")
 
 

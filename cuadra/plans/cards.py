@@ -204,7 +204,7 @@ def instalment_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction expanded into its monthly instalments; the last takes the remainder."""
     t = _txns(spark, folder).where(F.col("amount").isNotNull() & (F.col("instalments") >= 1))
     e = t.select("txn_id", "card_no", "amount", "txn_date", "instalments", F.explode(F.sequence(F.lit(1), F.col("instalments").cast("int"))).alias("k"))
-    base = F.expr("amount div instalments")
+    base = F.expr("(amount - pmod(amount, instalments)) div instalments")  # rounds down below zero too
     last = F.col("amount") - base * (F.col("instalments") - 1)
     return e.select(
         "txn_id", "card_no", F.col("k").cast("int"), F.add_months(F.col("txn_date"), F.col("k")).alias("due_date"),

@@ -23,6 +23,7 @@ from cuadra.functions.dates import (
     in_year,
     mm_yyyy,
     month_start,
+    seconds_between,
     whole_seconds_between,
 )
 from cuadra.functions.ids import rut
@@ -34,7 +35,7 @@ from cuadra.sources import codes, read_table
 # Positions left out of the doctor revenue report.
 EXCLUDED_POSITIONS = (100, 500, 600)
 # Consultation repricing: cost bands (inclusive) and their uplift rates.
-CONSULTATION_BANDS = ((15000, 25000, "0.15"), (25001, 10**15, "0.20"))
+CONSULTATION_BANDS = ((15000, 25000, "0.15"), (25001, None, "0.20"))
 
 
 def current_vouchers(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +253,8 @@ def patient_visit_history(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("patient_id", "first_visit", "last_visit", "visits", F.col("visit_days").cast("bigint"), "spend", gap.cast("double").alias("mean_gap_days"))
 
 
-AGE_BANDS = ((0, 17, "0-17"), (18, 39, "18-39"), (40, 64, "40-64"))
+# Age bands by the age below which each ends; the last is open.
+AGE_BANDS = ((18, "0-17"), (40, "18-39"), (65, "40-64"))
 
 
 def patient_age_band_usage(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
@@ -263,8 +265,8 @@ def patient_age_band_usage(spark: SparkSession, folder: str, year: int = 2025) -
     j = cur.join(p, "patient_id").join(F.broadcast(ins), "insurer_id", "left")
     age = completed_years(F.col("birth_date"), F.col("voucher_date"))
     band = F.when(F.col("birth_date").isNull(), F.lit("UNKNOWN"))
-    for lo, hi, name in AGE_BANDS:
-        band = band.when(age.between(lo, hi), F.lit(name))
+    for below, name in AGE_BANDS:
+        band = band.when(age < below, F.lit(name))
     band = band.otherwise(F.lit("65+"))
     return j.groupBy(band.alias("band"), "system_code").agg(
         F.count(F.lit(1)).alias("vouchers"), F.count_distinct("patient_id").alias("patients"), F.sum("cost").cast("bigint").alias("spend")
@@ -378,7 +380,7 @@ def insurer_late_consultations(spark: SparkSession, folder: str, after: str = "1
 def voucher_late_arrivals(spark: SparkSession, folder: str, late_days: int = 30) -> DataFrame:
     """How late voucher rows reach the system, per month of visit (every row counts)."""
     v = read_table(spark, folder, "voucher").select("voucher_date", "recorded_at")
-    delay = whole_seconds_between(F.col("voucher_date"), F.col("recorded_at"))
+    delay = seconds_between(F.col("voucher_date"), F.col("recorded_at"))
     g = v.groupBy(month_start(F.col("voucher_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > late_days * 86400).alias("late_rows"), F.max(delay).alias("_max")
     )

@@ -117,12 +117,11 @@ def card_txn_ingest(spark: SparkSession, folder: str, clean_table: str | None =
     return replace_table(checked.where(F.col("reason").isNull()).select(*cols), clean_table or work_path(spark, "tables", "card_txn_clean"))
 
 
-def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "voucher_id", order: str = "recorded_at", buckets: int = 32) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "voucher_id", order: str = "recorded_at") -> DataFrame:
     """Merge ``batch`` into a stored current-row table by ``key``, the row with the latest
     ``order`` winning (ties are identical rows). Matched keys are updated, new keys
-    inserted, and only the hash buckets the batch touches are rewritten; rerunning the same
-    batch gives the same table. Returns the merged table."""
-    return upsert_latest(batch, table, key, order, buckets)
+    inserted, and only the batch itself is written; rerunning it gives the same table. Returns the merged table."""
+    return upsert_latest(batch, table, key, order)
 
 
 def lease_rejects(spark: SparkSession, folder: str) -> DataFrame:

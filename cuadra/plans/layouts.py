@@ -34,10 +34,9 @@ def layout_by_expression(spark: SparkSession, folder: str, target: str | None =
 
 
 def layout_audit(spark: SparkSession, folder: str, table: DataFrame | None = None, key: str = "doctor_id") -> DataFrame:
-    """Rows and key range per data file of a stored table (by default the doctor-clustered
-    voucher copy written from ``folder``)."""
-    stored = table if table is not None else voucher_layout_by_doctor(spark, folder)
-    return file_audit(stored, key)
+    """Rows and key range per data file of a stored table (by default the voucher table as it
+    lies in ``folder``), which shows whether it is clustered on ``key``."""
+    return file_audit(table if table is not None else read_table(spark, folder, "voucher"), key)
 
 
 def patient_layout_by_name(spark: SparkSession, folder: str, target: str | None = None, rows_per_file: int = 1_000_000, files: int | None = None) -> DataFrame:

@@ -30,15 +30,14 @@ OPEN_END = 10**9
 # Property type codes and their descriptions.
 PROPERTY_TYPES = {"A": "Casa", "B": "Departamento", "C": "Local", "D": "Parcela sin casa", "E": "Parcela con casa"}
 
-# Tenure classes by lease length in years of 365 days (thresholds inclusive).
-TENURE_SALE, TENURE_OLD = 10, 5
+# Tenure classes by lease length in days, 10 and 5 years of 365 (thresholds inclusive).
+TENURE_SALE, TENURE_OLD = 3650, 1825
 
 
 def _tenure_class(days) -> F.Column:
-    years = days / F.lit(365)
     return (
-        F.when(years >= TENURE_SALE, F.lit("COMPROMISO DE VENTA"))
-        .when(years >= TENURE_OLD, F.lit("CLIENTE ANTIGUO"))
+        F.when(days >= TENURE_SALE, F.lit("COMPROMISO DE VENTA"))
+        .when(days >= TENURE_OLD, F.lit("CLIENTE ANTIGUO"))
         .otherwise(F.lit("CLIENTE NUEVO"))
     )
 

@@ -53,54 +53,3 @@ def run_until_drained(query: StreamingQuery) -> None:
 def paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Target and checkpoint folders of a job; fresh ones when not given (a new run)."""
     return target or fresh_path(spark, "streams", name), checkpoint or fresh_path(spark, "streams", name + "-checkpoint")
-
-
-# Partition column of the month-partitioned stream targets.
-MONTH = "_month"
-
-
-def merge_by_month(
-    spark: SparkSession, table: str, updates: DataFrame, keys: list[str], day: str, batch_id: int, additive: tuple[str, ...] = ()
-) -> None:
-    """Merge per-key updates into a table partitioned by the month of ``day``.
-
-    Only the months present in ``updates`` are read and rewritten (dynamic partition
-    overwrite), so a batch of recent days does not rewrite the history. With ``additive``
-    columns the update is added to the stored value; every row records the last batch
-    applied to it, and a replayed batch skips the keys it already updated. The list of
-    touched months is the only thing brought to the driver.
-    """
-    updates = updates.withColumn(MONTH, F.trunc(F.col(day), "month"))
-    touched = [r[0] for r in updates.select(MONTH).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col(MONTH).isin(touched))
-
-        def renamed(df: DataFrame, tag: str) -> DataFrame:
-            return df.select(*[F.col(c).alias(tag + c) for c in df.columns])
-
-        def same_key(tag: str):
-            return [F.col(k).eqNullSafe(F.col(tag + k)) for k in keys]
-
-        applied = renamed(stored.where(F.col("_batch") >= batch_id).select(*keys), "_a_")
-        updates = updates.join(applied, same_key("_a_"), "left_anti")
-        if additive:
-            prior = renamed(stored.select(*keys, *additive), "_p_")
-            joined = updates.join(prior, same_key("_p_"), "left")
-            updates = joined.select(
-                *[c for c in updates.columns if c not in additive],
-                *[(F.col(c) + F.coalesce(F.col("_p_" + c), F.lit(0))).cast("bigint").alias(c) for c in additive],
-            )
-        kept = stored.join(renamed(updates.select(*keys), "_u_"), same_key("_u_"), "left_anti")
-    else:
-        kept = None
-    rows = updates.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-    merged = rows if kept is None else kept.unionByName(rows)
-    merged.repartition(F.col(MONTH)).write.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
-
-
-def read_monthly(spark: SparkSession, table: str, columns: list[str], empty: DataFrame) -> DataFrame:
-    if not path_exists(spark, table):
-        return empty
-    return spark.read.parquet(table).select(*columns)

@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import band_rate, uprated
-from cuadra.operators.merge import BUCKET, bucket_of, read_current, upsert_latest
+from cuadra.operators.merge import append_batch, latest, read_merged
 from cuadra.operators.rows import latest_rows
-from cuadra.operators.sinks import replace_table
 from cuadra.plans.cards import TXN_BANDS
 from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import codes
-from cuadra.streaming.feeds import (
-    feed_of,
-    merge_by_month,
-    path_exists,
-    paths,
-    read_feed,
-    read_monthly,
-    run_until_drained,
-)
+from cuadra.streaming.feeds import feed_of, path_exists, paths, read_feed, run_until_drained
 
 VOUCHER_COLUMNS = ["voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at"]
 
@@ -33,35 +24,34 @@ def voucher_revenue_stream(
 
     A row is on time when ``recorded_at <= voucher_date + 1 day + allowed lateness``; late
     rows go to a side table, one folder per batch. Exact repeats (same voucher and
-    ``recorded_at``) count once: the de-duplication state is kept in the checkpoint and
-    expires behind a watermark on ``recorded_at``. Each micro-batch adds its totals to the
-    target, which is partitioned by month so only the months of the batch are rewritten;
-    per-row batch marks make a replayed batch skip what it already added, so a restart
-    neither loses nor double counts rows.
+    ``recorded_at``) count once. Their keys stay in the checkpoint's state for good: files may
+    be delivered in any order, and a watermark would drop the rows of a delayed one without
+    trace. Each micro-batch commits its totals as a delta of the target under its own number,
+    so a restart neither loses nor double counts rows.
     """
     target, checkpoint = paths(spark, "voucher_revenue", target, checkpoint)
     late_table = late_table or target + "-late"
     rows = read_feed(spark, feed_of(folder, "voucher", feed), "voucher", files_per_batch)
-    delay = f"{allowed_lateness_days + 1} days"
-    # Watermarks need a zoned timestamp; the event time is only used to expire the state.
-    rows = rows.withColumn("_event_time", F.col("recorded_at").cast("timestamp")).withWatermark("_event_time", delay)
-    rows = rows.dropDuplicates(["voucher_id", "recorded_at", "_event_time"]).drop("_event_time")
+    rows = rows.dropDuplicates(["voucher_id", "recorded_at"])
     deadline = F.col("voucher_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {allowed_lateness_days + 1} DAYS")
     rows = rows.withColumn("_late", F.col("recorded_at") > deadline)
 
+    def added(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("doctor_id", "voucher_date").agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late_table}/batch={batch_id}")
         totals = batch.where(~F.col("_late")).groupBy("doctor_id", "voucher_date").agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"), F.coalesce(F.sum("cost"), F.lit(0)).cast("bigint").alias("revenue")
         )
-        merge_by_month(spark, target, totals, ["doctor_id", "voucher_date"], "voucher_date", batch_id, additive=("rows", "revenue"))
+        append_batch(totals, target, added, batch_id)
         batch.unpersist()
 
     q = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    empty = spark.createDataFrame([], "doctor_id bigint, voucher_date date, rows bigint, revenue bigint")
-    return read_monthly(spark, target, ["doctor_id", "voucher_date", "rows", "revenue"], empty)
+    stored = read_merged(spark, target, added)
+    return stored if stored is not None else spark.createDataFrame([], "doctor_id bigint, voucher_date date, rows bigint, revenue bigint")
 
 
 def voucher_stream_dedup(
@@ -90,22 +80,22 @@ def voucher_stream_dedup(
 
 def voucher_current_stream(
     spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None,
-    files_per_batch: int | None = None, buckets: int = 32,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a table of each voucher's current version from the feed: every micro-batch
-    is upserted by voucher id, rewriting only the hash buckets it touches, and a row never
-    replaces one with a later ``recorded_at``. Replaying a batch after a stop is harmless."""
+    """Keep a table of each voucher's current version from the feed: every micro-batch is
+    committed as a delta, and a row never replaces one with a later ``recorded_at``.
+    Replaying a batch after a stop is harmless."""
     target, checkpoint = paths(spark, "voucher_current", target, checkpoint)
+    newest = latest("voucher_id", "recorded_at")
     rows = read_feed(spark, feed_of(folder, "voucher", feed), "voucher", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.select(*VOUCHER_COLUMNS), target, "voucher_id", "recorded_at", buckets)
+        append_batch(latest_rows(batch.select(*VOUCHER_COLUMNS), "voucher_id", "recorded_at"), target, newest, batch_id)
 
     q = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], rows.schema).select(*VOUCHER_COLUMNS)
-    return read_current(spark, target).select(*VOUCHER_COLUMNS)
+    stored = read_merged(spark, target, newest)
+    return stored if stored is not None else spark.createDataFrame([], rows.schema).select(*VOUCHER_COLUMNS)
 
 
 def card_txn_alert_stream(
@@ -132,75 +122,53 @@ def branch_daily_stream(
     """Daily transaction totals per branch kept current from the card transaction feed.
 
     Rows may arrive in any order and none is dropped for lateness, so the aggregation
-    state is kept for every (branch, day); each micro-batch's updated groups replace their
-    rows in the target, which is partitioned by month so only the touched months are
-    rewritten."""
+    state is kept for every (branch, day); each micro-batch commits its updated groups as a
+    delta of the target, where the last batch's row of a group counts."""
     target, checkpoint = paths(spark, "branch_daily", target, checkpoint)
+    newest = latest(["branch_id", "txn_date"], "_batch")
     txn = read_feed(spark, feed_of(folder, "card_txn", feed), "card_txn", files_per_batch).dropDuplicates(["txn_id"])
     daily = txn.groupBy("branch_id", "txn_date").agg(F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
     daily = daily.select("branch_id", "txn_date", F.col("txns").cast("bigint"), F.col("amount").cast("bigint"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_month(spark, target, batch, ["branch_id", "txn_date"], "txn_date", batch_id)
+        append_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), target, newest, batch_id)
 
     q = daily.writeStream.foreachBatch(merge).outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    empty = spark.createDataFrame([], "branch_id bigint, txn_date date, txns bigint, amount bigint")
-    return read_monthly(spark, target, ["branch_id", "txn_date", "txns", "amount"], empty)
+    stored = read_merged(spark, target, newest)
+    return stored.drop("_batch") if stored is not None else spark.createDataFrame([], daily.schema)
 
 
 def payment_status_stream(
-    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None,
-    files_per_batch: int | None = None, buckets: int = 32,
+    spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each voucher's paid amount from the payment feed, flagged once fully paid.
 
-    Payments are de-duplicated by id in the stream's state. The per-voucher state, (paid
-    so far, fully paid at), is the target table itself, hash-bucketed by voucher id: each
-    micro-batch reads only the buckets its vouchers fall in, takes running sums in
-    (paid_at, payment_id) order within the batch, and rewrites those buckets. Every row
-    records the last batch applied to it, so a batch replayed after a stop skips the
-    vouchers it already updated and nothing is counted twice. The cost lookup (current
-    voucher rows) is written once per run.
+    Payments are de-duplicated by id in the stream's state, and each micro-batch commits its
+    new ones as a delta of the target. The status of a voucher adds them up in order of
+    payment, whatever the order of delivery, against the cost in the voucher's current row,
+    so a corrected cost counts at once.
     """
     target, checkpoint = paths(spark, "payment_status", target, checkpoint)
-    costs = replace_table(current_vouchers(spark, folder).select("voucher_id", "cost"), target + "-costs")
     pay = read_feed(spark, feed_of(folder, "payment", feed), "payment", files_per_batch)
-    pay = pay.where(F.col("voucher_id").isNotNull()).dropDuplicates(["payment_id"])
-    columns = ["voucher_id", "paid", "cost", "fully_paid_at"]
+    pay = pay.where(F.col("voucher_id").isNotNull()).dropDuplicates(["payment_id"]).select("voucher_id", "payment_id", "paid_at", "amount")
+
+    def all_rows(parts: DataFrame) -> DataFrame:
+        return parts
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("voucher_id", "payment_id", "paid_at", "amount").withColumn(BUCKET, bucket_of("voucher_id", buckets))
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, target):
-            stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        else:
-            stored = spark.createDataFrame([], f"voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz, _batch bigint, {BUCKET} int")
-        applied = stored.where(F.col("_batch") >= batch_id).select("voucher_id")
-        rows = rows.join(applied, "voucher_id", "left_anti")
-        prior = stored.select("voucher_id", F.col("paid").alias("_prior"), F.col("fully_paid_at").alias("_prior_full"))
-        b = rows.join(costs, "voucher_id", "left").join(prior, "voucher_id", "left")
-        w = Window.partitionBy("voucher_id").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        b = b.withColumn("_run", F.coalesce(F.col("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0))).over(w))
-        reached = F.col("cost").isNotNull() & (F.col("_run") >= F.col("cost"))
-        upd = b.groupBy("voucher_id", BUCKET).agg(
-            (F.coalesce(F.first("_prior"), F.lit(0)) + F.sum(F.coalesce(F.col("amount"), F.lit(0)))).alias("paid"),
-            F.first("cost").alias("cost"),
-            F.first("_prior_full").alias("_prior_full"),
-            F.min(F.when(reached, F.col("paid_at"))).alias("_new_full"),
-        )
-        upd = upd.select(
-            "voucher_id", F.col("paid").cast("bigint"), "cost", F.coalesce("_prior_full", "_new_full").alias("fully_paid_at"),
-            F.lit(batch_id).cast("bigint").alias("_batch"), BUCKET,
-        )
-        kept = stored.join(upd.select("voucher_id"), "voucher_id", "left_anti")
-        merged = kept.unionByName(upd).repartition(F.col(BUCKET))
-        merged.write.partitionBy(BUCKET).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+        append_batch(batch, target, all_rows, batch_id)
 
     q = pay.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_until_drained(q)
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], "voucher_id bigint, paid bigint, cost bigint, fully_paid_at timestamp_ntz")
-    return read_current(spark, target).select(*columns)
+    payments = read_merged(spark, target, all_rows)
+    if payments is None:
+        payments = spark.createDataFrame([], pay.schema)
+    amount = F.coalesce(F.col("amount"), F.lit(0))
+    in_order = Window.partitionBy("voucher_id").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    costs = current_vouchers(spark, folder).select("voucher_id", "cost")
+    known = payments.withColumn("_run", F.sum(amount).over(in_order)).join(costs, "voucher_id", "left")
+    return known.groupBy("voucher_id").agg(
+        F.sum(amount).cast("bigint").alias("paid"), F.first("cost").alias("cost"),
+        F.min(F.when(F.col("_run") >= F.col("cost"), F.col("paid_at"))).alias("fully_paid_at"),
+    )

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cuadra.operators import merge
+from cuadra.operators.merge import append_batch, live_parts, upsert_latest
 from cuadra.operators.layout import file_audit
 from cuadra.operators.sinks import alias_table, publish_view, read_stored, replace_table, truncate_reload
 from cuadra.plans import layouts
@@ -89,24 +91,58 @@ def test_patient_layout_keeps_rows_and_prunes(spark, sf001, tmp_path):
     assert hits.count() == source.where(F.upper("surname1").startswith("M")).count()
 
 
-def test_upsert_rewrites_only_touched_buckets_and_is_idempotent(spark, tmp_path):
-    import os
+def _rows(spark, *rows):
+    return spark.createDataFrame(list(rows), "k long, t long, v string")
 
-    from cuadra.operators.merge import read_current, upsert_latest
 
+def test_upsert_writes_only_the_batch_and_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "current")
-    first = spark.createDataFrame([(i, 1, f"v{i}") for i in range(200)], "k long, t long, v string")
-    upsert_latest(first, table, "k", "t", buckets=16)
-    before = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("_bucket=")}
-    batch = spark.createDataFrame([(5, 2, "new"), (5, 0, "old"), (500, 1, "added")], "k long, t long, v string")
-    upsert_latest(batch, table, "k", "t", buckets=16)
-    again = upsert_latest(batch, table, "k", "t", buckets=16)
+    upsert_latest(_rows(spark, *[(i, 1, f"v{i}") for i in range(200)]), table, "k", "t")
+    before = {p.path for p in live_parts(spark, table)}
+    batch = _rows(spark, (5, 2, "new"), (5, 0, "old"), (500, 1, "added"))
+    upsert_latest(batch, table, "k", "t")
+    (added,) = {p.path for p in live_parts(spark, table)} - before
+    assert spark.read.parquet(added).count() == 2
+    again = upsert_latest(batch, table, "k", "t")
     rows = {r["k"]: r["v"] for r in again.collect()}
     assert len(rows) == 201 and rows[5] == "new" and rows[500] == "added" and rows[6] == "v6"
-    after = {d: os.path.getmtime(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("_bucket=")}
-    touched = {d for d in before if after.get(d) != before[d]}
-    assert 1 <= len(touched) <= 2
-    assert "_bucket" not in read_current(spark, table).columns
+
+
+def test_a_merge_stopped_at_any_step_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch):
+    table, rule = str(tmp_path / "current"), merge.latest("k", "t")
+    append_batch(_rows(spark, (1, 1, "a"), (2, 1, "b")), table, rule)
+    old, new = {(1, 1, "a"), (2, 1, "b")}, {(1, 1, "a"), (2, 2, "c"), (3, 1, "d")}
+    batch, read = _rows(spark, (2, 2, "c"), (3, 1, "d")), lambda: set(map(tuple, merge.read_merged(spark, table, rule).collect()))
+    find, calls = merge._fs, []
+
+    def stops_at(step):
+        def fs(session, path):
+            calls.append(path)
+            if len(calls) == step:
+                raise InterruptedError(path)
+            return find(session, path)
+        return fs
+
+    for step in range(1, 12):  # every look at the folder, and every commit, of a delta and a base
+        calls.clear()
+        monkeypatch.setattr(merge, "_fs", stops_at(step))
+        try:
+            append_batch(batch, table, rule, batch=1, compact_after=1)
+            stopped = False
+        except InterruptedError:
+            stopped = True
+        monkeypatch.setattr(merge, "_fs", find)
+        assert read() in ((old, new) if stopped else (new,))
+        old = read()
+    assert not stopped and live_parts(spark, table)[0].kind == "base"
+
+
+def test_a_batch_written_again_counts_once(spark, tmp_path):
+    table = str(tmp_path / "sums")
+    total = lambda rows: rows.groupBy("k").agg(F.sum("t").alias("t"))
+    for number in (0, 1, 1, 2, 3, 3, 1):
+        append_batch(spark.createDataFrame([(7, 10 ** number)], "k long, t long"), table, total, number, compact_after=2)
+    assert [tuple(r) for r in merge.read_merged(spark, table, total).collect()] == [(7, 1111)]
 
 
 def test_commit_metadata_travels_with_the_version(spark, tmp_path):

@@ -75,6 +75,19 @@ def test_late_voucher_rows_go_to_the_side_table(spark, sf001):
     assert late == want > 0
 
 
+def test_delayed_feed_files_lose_no_rows(spark, sf001):
+    files = _split(sf001, "voucher", "recorded_at")
+    feed, work = tempfile.mkdtemp(prefix="cuadra-feed-"), tempfile.mkdtemp(prefix="cuadra-stream-")
+    for i, f in enumerate(reversed(files)):  # the oldest rows come last
+        dest = shutil.copy(f, feed)
+        os.utime(dest, (time.time() - 100 + i, time.time() - 100 + i))
+    target = os.path.join(work, "target")
+    on_time = jobs.voucher_revenue_stream(spark, sf001, feed=feed, target=target, checkpoint=os.path.join(work, "cp"), files_per_batch=1)
+    late = spark.read.parquet(target + "-late").count()
+    distinct = spark.read.parquet(os.path.join(sf001, "voucher.parquet")).select("voucher_id", "recorded_at").distinct().count()
+    assert sum(r["rows"] for r in on_time.collect()) + late == distinct
+
+
 @pytest.mark.parametrize("name,table,order", [s for s in STREAMS if s[0] in ("payment_status_stream", "voucher_revenue_stream", "voucher_current_stream", "branch_daily_stream")])
 def test_replayed_batch_is_not_applied_twice(spark, sf001, name, table, order):
     files = _split(sf001, table, order, parts=2)
