@@ -83,10 +83,6 @@ def fractional_days(start: Column, end: Column) -> Column:
     return seconds_between(start, end) / F.lit(86400)
 
 
-def whole_days(start: Column, end: Column) -> Column:
-    return F.datediff(end, start).cast("bigint")
-
-
 def months_between(end: Column, start: Column) -> Column:
     """Fractional months from ``start`` to ``end``: whole on equal day numbers or when both
     are month ends (time of day ignored), otherwise the day and time difference counts in

@@ -20,11 +20,6 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order: str, earliest: b
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Collapse exact repeats; a hash aggregate on all columns with a map-side combine."""
-    return df.distinct()
-
-
 def without_match(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """Rows of ``df`` with a non-null key that no non-null key of ``other`` equals.
 
@@ -36,13 +31,6 @@ def without_match(df: DataFrame, other: DataFrame, key: str, other_key: str | No
     return df.where(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_k"), "left_anti")
 
 
-def with_match(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key appears among ``other``'s keys (a semi join)."""
-    other_key = other_key or key
-    keys = other.where(F.col(other_key).isNotNull()).select(F.col(other_key).alias("_k")).distinct()
-    return df.join(keys, F.col(key) == F.col("_k"), "left_semi")
-
-
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule whose condition is true, or NULL when the row passes.
 

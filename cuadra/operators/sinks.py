@@ -15,7 +15,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType, VarcharType
+from pyspark.sql.types import StringType, StructType, VarcharType
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -164,7 +164,3 @@ def publish_view(df: DataFrame, name: str, public: bool = False) -> DataFrame:
 def alias_table(spark: SparkSession, table: str, alias: str, public: bool = False) -> DataFrame:
     """A second name for a table or view, resolved on every read."""
     return publish_view(spark.table(table), alias, public)
-
-
-def decimal_type(p: int, s: int = 0) -> DecimalType:
-    return DecimalType(p, s)

@@ -287,11 +287,8 @@ def patient_year_over_year(spark: SparkSession, folder: str, year: int = 2025) -
     return g.select("patient_id", F.col("count_now").cast("bigint"), F.col("count_prev").cast("bigint"), "spend_now", "spend_prev", (F.col("count_now") - F.col("count_prev")).cast("bigint").alias("change"))
 
 
-# Hour of a text visit time: h:mm or hh:mm with hour 0-23, after trimming spaces.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
-
-
 def visit_hour(c) -> F.Column:
+    """The hour of a text visit time, h:mm or hh:mm with hour 0-23, after trimming spaces."""
     t = F.trim(c)
     return F.when(t.rlike(r"^([0-9]{1,2}):[0-9]{2}$") & (F.regexp_extract(t, r"^([0-9]{1,2}):", 1).cast("int") <= 23), F.regexp_extract(t, r"^([0-9]{1,2}):", 1).cast("int"))
 
@@ -384,7 +381,7 @@ def voucher_late_arrivals(spark: SparkSession, folder: str, late_days: int = 30)
     g = v.groupBy(month_start(F.col("voucher_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > late_days * 86400).alias("late_rows"), F.max(delay).alias("_max")
     )
-    return g.select("month", "rows", F.col("late_rows").cast("bigint"), (F.col("late_rows") / F.col("rows")).cast("double").alias("late_share"), (F.col("_max") / 86400).cast("double").alias("max_delay_days"))
+    return g.select("month", "rows", F.col("late_rows").cast("bigint"), (F.col("late_rows") / F.col("rows")).cast("double").alias("late_share"), (F.col("_max").cast("double") / 86400).alias("max_delay_days"))
 
 
 def voucher_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,9 +56,9 @@ def test_txn_quantiles_within_one_percent_of_rank(spark, sf001):
 
 
 def test_audit_sample_laws(spark, sf001):
-    a = analytics.voucher_audit_sample(spark, sf001, fraction=0.05, seed=5)
+    a = analytics.voucher_audit_sample(spark, sf001)
     rows = a.collect()
-    again = {r["voucher_id"] for r in analytics.voucher_audit_sample(spark, sf001, fraction=0.05, seed=5).collect()}
+    again = {r["voucher_id"] for r in analytics.voucher_audit_sample(spark, sf001).collect()}
     ids = [r["voucher_id"] for r in rows]
     assert len(ids) == len(set(ids)) and set(ids) == again
     con = sql_engine(sf001)
@@ -71,8 +71,8 @@ def test_audit_sample_laws(spark, sf001):
         picked[(r["unit_id"], r["month"])] = picked.get((r["unit_id"], r["month"]), 0) + 1
     for unit, month, size in strata:
         k = picked.get((unit, month), 0)
-        sd = (size * 0.05 * 0.95) ** 0.5
-        assert k >= 1 and (k == 1 or abs(k - 0.05 * size) <= 3 * sd + 1), (unit, month, size, k)
+        sd = (size * 0.01 * 0.99) ** 0.5
+        assert k >= 1 and (k == 1 or abs(k - 0.01 * size) <= 3 * sd), (unit, month, size, k)
 
 
 def test_payment_risk_model_quality(spark, sf001, tmp_path):

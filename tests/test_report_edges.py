@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadra.operators.sinks import ConstraintViolation, current_version
 from cuadra.plans import cards, clinic, products, rentals
@@ -214,3 +215,33 @@ def test_more_report_orders(spark, sf001):
     spans = rentals.lease_tenure_calendar(spark, sf001, as_of="2026-06-30 12:00:00").collect()
     days = [int(r["days"].replace(".", "")) for r in spans if "#" not in r["days"]]
     assert days == sorted(days, reverse=True)
+
+
+def test_ages_below_zero_and_open_band_ends(spark):
+    from decimal import Decimal
+
+    from cuadra.functions.dates import completed_years
+    from cuadra.functions.numbers import band_rate
+
+    days = spark.createDataFrame([(dt.date(2025, 6, 1), dt.date(2025, 1, 1)), (dt.date(2026, 6, 1), dt.date(2025, 1, 1))], "b date, d date")
+    assert [r[0] for r in days.select(completed_years(F.col("b"), F.col("d"))).collect()] == [0, -1]
+    rates = spark.createDataFrame([(5,), (10**17,)], "v long").select(band_rate(F.col("v"), ((1, 9, "0.1"), (10, None, "0.2"))))
+    assert [r[0] for r in rates.collect()] == [Decimal("0.1"), Decimal("0.2")]
+
+
+def test_tenure_class_uses_the_unrounded_days(spark):
+    from decimal import Decimal
+
+    from cuadra.plans.rentals import _tenure_class
+
+    days = spark.createDataFrame([(Decimal("3649.999999"),), (Decimal("3650"),)], "d decimal(20,6)")
+    assert [r[0] for r in days.select(_tenure_class(F.col("d"))).collect()] == ["CLIENTE ANTIGUO", "COMPROMISO DE VENTA"]
+
+
+def test_stored_reports_come_back_in_order(spark, sf001, tmp_path):
+    from cuadra.plans import clinic, products
+
+    want = [tuple(r) for r in clinic.doctor_revenue_rows(spark, sf001, "2026-06-30").collect()]
+    assert [tuple(r) for r in products.doctor_revenue(spark, sf001, "2026-06-30", table=str(tmp_path / "d")).collect()] == want
+    got = products.patient_budget(spark, sf001, "2026-06-30", table=str(tmp_path / "p")).collect()
+    assert [r.patient_id for r in got] == [r.patient_id for r in clinic.patient_budget_rows(spark, sf001, "2026-06-30").collect()]
