@@ -121,16 +121,13 @@ def _bucket_links(threshold: float, window: int):
     return scan
 
 
-def near_duplicate_links(signed: DataFrame, threshold: float = 0.8, window: int = 64) -> DataFrame:
-    """Links ``(a, b)`` that hold together all documents of estimated similarity ``threshold``.
+def bucket_rows(signed: DataFrame) -> DataFrame:
+    """The rows of buckets that at least two documents share: band, key, id, signature.
 
     ``signed`` has one row per different signature: id, signature. Documents meet in a bucket
     if a band of their signatures is equal; with 40 bands of 8, two of similarity 0.8 do with
-    probability 0.999. The rows of shared buckets are range-sorted by bucket and, inside, by
-    the following bands, so that a huge bucket spreads over many tasks and alike signatures
-    lie side by side; each is compared with the ``window`` rows before it. A bucket of up to
-    ``window`` + 1 documents is thereby compared in full. In a larger one, documents further
-    apart meet in the other bands, which sort them differently.
+    probability 0.999. The rows are range-sorted by bucket and, inside, by the following
+    bands, so that a huge bucket spreads over many tasks and alike signatures lie side by side.
     """
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
         b.alias("band"), F.substring("signature", b * BAND + 1, F.lit(BAND)).alias("key"),
@@ -139,8 +136,71 @@ def near_duplicate_links(signed: DataFrame, threshold: float = 0.8, window: int
     rows = signed.select("id", F.explode(bands).alias("_b")).select("id", "_b.*")
     shared = rows.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     met = rows.join(shared, ["band", "key"]).join(signed, "id")
-    ordered = range_sorted(met, ["band", "key", "near", "id"])
-    return ordered.select("band", "key", "id", "signature").mapInPandas(_bucket_links(threshold, window), "a long, b long").distinct()
+    return range_sorted(met, ["band", "key", "near", "id"]).select("band", "key", "id", "signature")
+
+
+def _class_links(threshold: float):
+    """Compares a block of stragglers with a block of their bucket; one link per pair of classes."""
+    least = BAND * BANDS * (threshold + (1 - threshold) / 256)
+
+    def compare(few: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = set()
+        if len(few) and len(rows):
+            table = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            classes = rows["class_id"].to_numpy()
+            for mine, signature in zip(few["class_id"], few["signature"]):
+                near = (table == np.frombuffer(signature, np.uint8)).sum(axis=1) >= least
+                found.update((mine, int(c)) for c in np.unique(classes[near]) if c != mine)
+        return pd.DataFrame(sorted(found), columns=["a", "b"]).astype("int64")
+
+    return compare
+
+
+def straggler_links(met: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float, window: int, block: int = 2_000) -> DataFrame:
+    """Links ``(a, b)`` between classes that the scan of ``met`` left apart.
+
+    The scan compares a bucket in full if it has up to ``window`` + 1 rows in one partition.
+    In every other bucket, all rows outside its largest class so far are compared with all
+    rows of the bucket, block by block. Any two similar rows of different classes include one
+    outside the largest, so no link is lost.
+    """
+    placed = met.select("band", "key", "id", F.spark_partition_id().alias("part"))
+    partly = placed.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("part").alias("first"), F.max("part").alias("last")
+    ).where((F.col("n") > window + 1) | (F.col("first") != F.col("last")))
+    rows = placed.drop("part").join(partly.select("band", "key"), ["band", "key"]).join(classes, "id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "id")
+    )
+    sizes = rows.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    apart = sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        "band", "key", F.col("top.class_id").alias("largest"),
+        F.ceil(F.col("n") / block).alias("blocks"), F.ceil((F.col("n") - F.col("top.n")) / block).alias("few_blocks"),
+    )
+    left = rows.join(apart, ["band", "key"]).join(signed, "id").checkpoint()
+
+    def blocks(df: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        return df.select(
+            "band", "key", "class_id", "signature", F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other),
+        ).groupBy("band", "key", "p", "q")
+
+    few = blocks(left.where("class_id != largest"), "p", "few_blocks", "q", "blocks")
+    return few.cogroup(blocks(left, "q", "blocks", "p", "few_blocks")).applyInPandas(_class_links(threshold), "a long, b long").distinct()
+
+
+def linked_classes(signed: DataFrame, threshold: float = 0.8, window: int = 64) -> DataFrame:
+    """``(id, class_id)`` of all documents that a chain of similarities of ``threshold`` or more
+    joins to others; ``signed`` has one row per different signature.
+
+    Each row of a bucket is first compared with the ``window`` rows before it, which joins
+    most of a large group; then what that left apart is compared in full.
+    """
+    met = bucket_rows(signed)
+    near = met.mapInPandas(_bucket_links(threshold, window), "a long, b long").distinct()
+    classes = connected_components(near, "a", "b", "id", "class_id")
+    wider = connected_components(straggler_links(met, signed, classes, threshold, window), "a", "b", "class_id", "whole")
+    ids = classes.unionByName(wider.select(F.col("class_id").alias("id"), "class_id")).distinct()
+    return ids.join(wider, "class_id", "left").select("id", F.coalesce("whole", "class_id").alias("class_id"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -155,8 +215,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int =
     """
     signed = signatures(docs, width).checkpoint()
     different = signed.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("id")).checkpoint()
-    parts = connected_components(near_duplicate_links(different, threshold), "a", "b", "id", "class_id")
-    classes = different.join(parts, "id", "left").select("signature", F.coalesce("class_id", "id").alias("class_id"))
+    classes = different.join(linked_classes(different, threshold), "id", "left").select("signature", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(classes, "signature", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

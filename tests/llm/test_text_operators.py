@@ -173,6 +173,25 @@ def test_near_duplicates_form_classes(docs, rows, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_large_buckets_lose_no_link(spark):
+    """With a window of one row, most links of a group are left to the comparison in blocks."""
+    rng, size = np.random.default_rng(5), near_duplicates.BAND * near_duplicates.BANDS
+    middle, signs = rng.integers(0, 256, (3, size)), []
+    for i in range(150):  # made-up signatures around three centres, at about 0.8 from each other
+        signs.append(np.where(rng.random(size) < 0.1, rng.integers(0, 256, size), middle[i % 3]).astype(np.uint8))
+    least = size * (0.8 + 0.2 / 256)
+    group = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            bands = (signs[i] == signs[j]).reshape(near_duplicates.BANDS, -1).all(axis=1)
+            if bands.any() and (signs[i] == signs[j]).sum() >= least and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    signed = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signs)], "id long, signature binary")
+    got = {r.id: r.class_id for r in near_duplicates.linked_classes(signed, window=1).collect()}
+    assert 1 < len(set(group)) and [got.get(i, i) for i in range(150)] == group
+
+
 def test_signatures_estimate_similarity():
     rng, off = random.Random(9), []
     for n in (6, 60, 600):
