@@ -34,7 +34,7 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 3)
         np.add.at(sums, near, sample)
         # balance: a centre with few members moves into a crowded cluster
         poor, rich = np.flatnonzero(sizes < 0.2 * sizes.mean()), np.argsort(-sizes)
-        for p, r in zip(poor, rich):
+        for p, r in zip(poor, rich[sizes[rich] > 0]):
             sums[p] = sample[rng.choice(np.flatnonzero(near == r))]
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     return centres
@@ -88,7 +88,9 @@ def nearest_neighbours(
     to several, up to ``copies``, whose centres are at most ``copy_ratio`` times as far as the
     nearest. A query reads the lists within ``probe_ratio`` times its nearest one's distance,
     up to ``probes``. A list of more than four times ``list_size`` is split by id and all its
-    parts are read, so no task holds a crowded region.
+    parts are read, so no task holds a crowded region. Equal vectors are stored once, with
+    their ``k`` + 1 smallest ids, as no other of them can be among the nearest; equal queries
+    are asked once.
 
     Returns query_id, rank (from 1), vec_id and score, the exact cosine in double precision;
     ties go to the smaller vec_id. Vectors that are null, zero, or hold a null or non-finite
@@ -111,17 +113,21 @@ def nearest_neighbours(
     centres = fit_centres(_directions(sample), lists, seed=seed)
     graph = vectors.sparkSession.sparkContext.broadcast((centres, link_centres(centres, seed=seed)))
 
-    posted = _listed(good, graph, copies, copy_ratio).checkpoint()
+    of_equal = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
+    different = good.withColumn("_nth", of_equal).where(F.col("_nth") <= k + 1).groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    different = different.withColumn("id", F.col("ids")[0]).checkpoint()
+    questions = asked.groupBy("v").agg(F.min("id").alias("id"))
+    posted = _listed(different.select("id", "v"), graph, copies, copy_ratio).checkpoint()
     parts = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (4 * list_size)).cast("long").alias("parts"))
     parts = F.broadcast(parts)  # one row per list, at most max_lists
     stored = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
-    read = _listed(asked, graph, probes, probe_ratio).join(parts, "list").withColumn(
+    read = _listed(questions, graph, probes, probe_ratio).join(parts, "list").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     ).drop("parts")
 
     def compare(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if q.empty or v.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"question": [], "id": [], "score": []})
         v = v.sort_values("id")
         ids, stack = v["id"].to_numpy(), np.array(v["v"].tolist(), np.float64)
         length, found = np.linalg.norm(stack, axis=1), []
@@ -129,17 +135,24 @@ def nearest_neighbours(
             part = q.iloc[at:at + 512]
             ask = np.array(part["v"].tolist(), np.float64)
             score = (ask @ stack.T) / (np.linalg.norm(ask, axis=1)[:, None] * length)
-            score[part["id"].to_numpy()[:, None] == ids] = -np.inf
-            top = np.argsort(-score, axis=1, kind="stable")[:, :k]
+            top = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
             rows = np.repeat(part["id"].to_numpy(), top.shape[1])
-            found.append(pd.DataFrame({"query_id": rows, "vec_id": ids[top].ravel(), "score": np.take_along_axis(score, top, 1).ravel()}))
-        best = pd.concat(found)
-        return best[best["score"] > -np.inf]
-
-    near = read.groupBy("list", "part").cogroup(stored.groupBy("list", "part")).applyInPandas(compare, "query_id long, vec_id long, score double")
-    once = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            found.append(pd.DataFrame({"question": rows, "id": ids[top].ravel(), "score": np.take_along_axis(score, top, 1).ravel()}))
+        return pd.concat(found)
+
+    near = read.groupBy("list", "part").cogroup(stored.groupBy("list", "part")).applyInPandas(compare, "question long, id long, score double")
+
+    def nearest(found: DataFrame, query: str, many: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), "vec_id"))
+        once = found.groupBy(query, "vec_id").agg(F.max("score").alias("score"))  # ids can repeat
+        return once.withColumn("rank", rank).where(F.col("rank") <= many)
+
+    once = near.groupBy("question", "id").agg(F.max("score").alias("score"))
+    answers = once.join(different.select("id", "ids"), "id").select("question", F.explode("ids").alias("vec_id"), "score")
+    answers = nearest(answers, "question", k + 1).groupBy("question").agg(F.collect_list(F.struct("vec_id", "score")).alias("_near"))
+    same = asked.join(questions.select("v", F.col("id").alias("question")), "v").select(F.col("id").alias("query_id"), "question")
+    each = same.join(answers, "question").select("query_id", F.inline("_near")).where("vec_id != query_id")
+    return nearest(each, "query_id", k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,6 +276,9 @@ def test_neighbours_reach_the_exact_ones(spark):
         assert [r.score for r in mine] == pytest.approx([near[r.vec_id] for r in mine])
         hits += len({r.vec_id for r in mine} & set(np.argsort(-near)[:5].tolist()))
     assert len(got) == 300 and hits / 300 >= 0.9
+    same = spark.createDataFrame([(i, [1.0, 2.0, 4.0]) for i in range(200, 0, -1)] + [(7, [1.0, 2.0, 4.0])], "vec_id long, embedding array<float>")
+    copies = nearest.nearest_neighbours(same, same.where("vec_id in (2, 100)"), list_size=10).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in copies] == [(2, i) for i in (1, 3, 4, 5, 6)] + [(100, i) for i in (1, 2, 3, 4, 5)]
     few = vectors.where("vec_id < 3 or vec_id >= 5000")
     assert nearest.nearest_neighbours(few, few.where("vec_id = 0")).count() == 2
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
