@@ -24,6 +24,11 @@ def dd_mm_yyyy(d: Column) -> Column:
     return F.date_format(d, "dd-MM-yyyy")
 
 
+def day_first_date(text: Column) -> Column:
+    """The date in text like ``07-10-2026`` or ``7-10-2026``, outer spaces aside; null if there is none."""
+    return F.try_to_date(F.trim(text), "d-M-yyyy")
+
+
 def mm_yyyy(d: Column) -> Column:
     return F.date_format(d, "MM-yyyy")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import (
     date_literal,
+    day_first_date,
     day_mon_year,
     days_in_year,
     epoch_day,
@@ -80,15 +81,11 @@ def lease_tenure_calendar(spark: SparkSession, folder: str, min_days: int = 365,
     )
 
 
-# The fixed clock of the 365-day-year tenure report.
-FIXED_CLOCK = dt.datetime(2026, 10, 7)
-
-
-def lease_tenure_fixed(spark: SparkSession, folder: str, min_days: int = 365, clock: dt.datetime = FIXED_CLOCK) -> DataFrame:
-    """Lease length and tenure class at a fixed clock, in 365-day years; sorted by the
+def lease_tenure_fixed(spark: SparkSession, folder: str, min_days: int = 365, as_of: str = "07-10-2026") -> DataFrame:
+    """Lease length and tenure class as of a fixed day (day first), in 365-day years; sorted by the
     printed days, as text, descending."""
     lease = read_table(spark, folder, "lease")
-    t = _tenure(lease, ntz_literal(clock), min_days).withColumn("_days", grouped(F.col("_d"), 4))
+    t = _tenure(lease, ntz(day_first_date(F.lit(as_of))), min_days).withColumn("_days", grouped(F.col("_d"), 4))
     t = t.orderBy(F.col("_days").desc(), F.col("_d").desc(), F.col("property_id"), F.col("tenant_id"))
     return t.select(
         "property_id",

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import completed_years, day_mon_year
+from cuadra.functions.dates import completed_years, day_first_date, day_mon_year
 from cuadra.functions.ids import expected_check, rut
 from cuadra.functions.numbers import band_rate, grouped, money, money_prefixed, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, match_key, spaced_name
@@ -57,6 +57,11 @@ def test_month_names(spark):
     assert _one(spark, day_mon_year(F.col("d"), "."), "d date", rows) == ["05.ene.2024"]
 
 
+def test_day_first_dates(spark):
+    rows = [("07-10-2026",), (" 5-3-2024 ",), ("31-02-2024",), ("2024-03-05",), ("",), (None,)]
+    assert _one(spark, day_first_date(F.col("t")), "t string", rows) == [dt.date(2026, 10, 7), dt.date(2024, 3, 5), None, None, None, None]
+
+
 def test_tenure_classes(spark):
     got = _one(spark, _tenure_class(F.col("d")), "d long", [(1824,), (1825,), (3649,), (3650,)])
     assert got == ["CLIENTE NUEVO", "CLIENTE ANTIGUO", "CLIENTE ANTIGUO", "COMPROMISO DE VENTA"]
