@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 from typing import Iterator
 
 import numpy as np
@@ -12,17 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm.common import WORD, id_remainder
+from cuadra.llm.common import id_remainder
 from cuadra.sources.tables import read_table
 
 END = "\n"  # no word holds white space
-_FIND = re.compile(WORD)
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def tokens(text: str | None) -> list[str]:
     """The words of a text with A-Z lower-cased, then one end."""
-    return _FIND.findall((text or "").translate(_LOWER)) + [END]
+    # bytes, unlike str, know only ASCII white space and ASCII case
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return b"\n".join([*words, b""]).decode("utf-8", "surrogatepass").split("\n")[:-1] + [END]
 
 
 def count_tokens(docs: DataFrame, most_held: int = 300_000) -> DataFrame:
@@ -71,8 +71,7 @@ class Automaton:
         hold; those are returned, and add their probability without context."""
         word, arc, score, to, fail, weight, width = self.words.get, self.arcs.get, self.score, self.to, self.fail, self.weight, self.width
         total, state, rare = 0.0, 1 + self.words[END], []
-        for token in line:
-            t = word(token)
+        for t, token in zip(map(word, line), line):
             if t is None:
                 rare.append(token)
                 while state:
@@ -94,26 +93,30 @@ def _discounts(sizes: dict[int, int]) -> np.ndarray:
     return np.array([0.0] + [np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.9 * k) for k in (1, 2, 3)])
 
 
-def _count_arcs(docs: DataFrame, shared, first: int) -> DataFrame:
-    """``(arc, n)``: how often each token of the automaton follows each state from ``first`` on."""
+def _count_arcs(docs: DataFrame, shared) -> DataFrame:
+    """``(arc, n)``: how often each token follows each of the longest contexts so far.
+
+    ``shared`` holds the automaton's words and, for contexts of two tokens and more, their
+    sorted arcs and first state.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Automaton(*shared.value)
-        width, start = model.width, 1 + model.words[END]
+        words, longer = shared.value
+        width, end = len(words), words[END]
         for batch in batches:
-            seen = []
+            lines = [np.array([end])]
             for text in batch.column("text").to_pylist():
-                state = start
-                for t in map(model.words.get, tokens(text)):
-                    if t is None:
-                        state = 0
-                        continue
-                    if state >= first:
-                        seen.append(state * width + t)
-                    while (a := model.arcs.get(state * width + t)) is None:
-                        state = model.fail[state]
-                    state = model.to[a]
-            arc, n = np.unique(np.array(seen, np.int64), return_counts=True)
+                line = tokens(text)
+                lines.append(np.fromiter(map(words.get, line, repeat(-1)), np.int64, len(line)))
+            token = np.concatenate(lines)
+            state = token + 1
+            for arcs, first in longer:
+                arc = np.where((state[:-1] > 0) & (token[1:] >= 0), state[:-1] * width + token[1:], -1)
+                at = np.minimum(np.searchsorted(arcs, arc), len(arcs) - 1)
+                # an end is where the next text starts, which has nothing before it
+                state = np.r_[0, np.where((arcs[at] == arc) & (token[1:] != end), first + at, 0)]
+            held = (state[:-1] > 0) & (token[1:] >= 0)
+            arc, n = np.unique(state[:-1][held] * width + token[1:][held], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(n.astype(np.int64))], ["arc", "n"])
 
     return docs.select("text").mapInArrow(counted, "arc long, n long").groupBy("arc").agg(F.sum("n").alias("n"))
@@ -141,9 +144,9 @@ def learn_automaton(docs: DataFrame, counts: DataFrame, total: int, distinct: in
         list(range(1, width + 1)), [0] * (width + 1), [0.0] * (width + 1),
     )
     context, chance = np.r_[0, seen], base  # count of each state, probability of each arc
-    first, context_of = 1, docs.sparkSession.sparkContext
+    first, longer = 1, []
     for length in range(2, order + 1):
-        found = _count_arcs(docs, context_of.broadcast(_fields(model)), first).checkpoint()
+        found = _count_arcs(docs, docs.sparkSession.sparkContext.broadcast((model.words, longer))).checkpoint()
         sizes = {r["n"]: r["many"] for r in found.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("many")).collect()}
         arcs = found.where(F.col("n") >= least).orderBy("arc").toPandas()
         if arcs.empty:
@@ -168,6 +171,7 @@ def learn_automaton(docs: DataFrame, counts: DataFrame, total: int, distinct: in
             model.weight.extend([0.0] * len(arc))
             context = np.r_[context, n]
         first = states
+        longer.append((arc, first))
     return model
 
 
