@@ -30,45 +30,58 @@ FILE_FORMAT = {
 }
 
 # White space after a space: there the tokenizer's words don't simply start at the space.
-_UNEVEN = re.compile(r" \s")
+_UNEVEN = re.compile(r" \s| $")
+# How byte-level vocabularies write a space at the start of a token.
+_SPACE = "\u0120"
 
 
-class _Pieces(dict):
-    """Token ids, as bytes, of text between spaces. Forgets everything when it is full."""
+class _Encoder:
+    """Token ids, as little-endian 32-bit integers, of many texts at a time.
 
-    def __init__(self, encode, before: str, most: int = 600_000):
-        self.encode, self.before, self.most = encode, before, most
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        found = self[piece] = np.asarray(self.encode(self.before + piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
-
-
-def _encoder(vocabulary: str):
-    """A function from a text to its token ids as little-endian 32-bit integers.
-
-    A byte-level tokenizer starts a word at every single space, so the text between spaces is
-    encoded once and remembered. Python workers serve many tasks; the memory lives as long
-    as they do.
+    A byte-level tokenizer starts a word at every single space, and only there does a token
+    start with one. So the text between spaces is encoded once and remembered: all new
+    pieces of a batch in one call, whose ids are cut where a token starts with a space.
+    Forgets everything when more than ``most`` pieces are held.
     """
-    known = sys.__dict__.setdefault("_piece_ids", {})
-    if vocabulary not in known:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
-        known[vocabulary] = (_Pieces(tokenizer.encode, "", 50_000), _Pieces(tokenizer.encode, " "))
-    first, later = known[vocabulary]
 
-    def encode(text: str) -> bytes:
-        if _UNEVEN.search(text):
-            return np.asarray(first.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        start, *rest = text.split(" ")
-        return first[start] + b"".join(map(later.__getitem__, rest))
+    def __init__(self, vocabulary: str, most: int = 600_000):
+        from tokenizers import Tokenizer
 
-    return encode
+        self.tokenizer, self.most, self.known = Tokenizer.from_str(vocabulary), most, {}
+        self.tokenizer.encode_special_tokens = True
+        self.spaced = np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        for at in range(0, len(pieces), 20_000):
+            part = pieces[at:at + 20_000]
+            ids = np.frombuffer(self._whole([" " + " ".join(part)])[0], "<u4")
+            starts = np.flatnonzero(self.spaced[ids]) * 4
+            held = ids.tobytes()
+            self.known.update(zip(part, map(held.__getitem__, map(slice, starts, [*starts[1:], len(held)]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        uneven = [bool(_UNEVEN.search(text)) for text in texts]
+        pieces = [[text] if whole else text.split(" ") for text, whole in zip(texts, uneven)]
+        rest = [p[1:] for p in pieces]
+        wanted = set().union(*rest)
+        new = wanted.difference(self.known)
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = wanted
+        self._learn(list(new))
+        return [start + b"".join(map(self.known.__getitem__, p)) for start, p in zip(self._whole([p[0] for p in pieces]), rest)]
+
+
+def _encoder(vocabulary: str) -> _Encoder:
+    """The encoder of this Python worker, which serves many tasks."""
+    kept = sys.__dict__.setdefault("_token_encoders", {})
+    if vocabulary not in kept:
+        kept[vocabulary] = _Encoder(vocabulary)
+    return kept[vocabulary]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, rows_per_batch: int = 500) -> DataFrame:
@@ -79,11 +92,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, rows
     end = np.asarray([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value)
         for whole in batches:
             for at in range(0, whole.num_rows, rows_per_batch):
                 batch = whole.slice(at, rows_per_batch)
-                ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
+                ids = [e + end for e in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
