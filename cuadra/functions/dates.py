@@ -26,7 +26,8 @@ def dd_mm_yyyy(d: Column) -> Column:
 
 def day_first_date(text: Column) -> Column:
     """The date in text like ``07-10-2026`` or ``7-10-2026``, outer spaces aside; null if there is none."""
-    return F.try_to_date(F.trim(text), "d-M-yyyy")
+    day = F.trim(text)
+    return F.when(day.rlike(r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"), F.try_to_date(day, "d-M-yyyy"))
 
 
 def mm_yyyy(d: Column) -> Column:

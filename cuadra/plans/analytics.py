@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import month_start
+from cuadra.functions.dates import month_start, ntz, ntz_literal
 from cuadra.operators.ordered import number_rows
+from cuadra.operators.rows import latest_rows
 from cuadra.plans.clinic import current_vouchers
 from cuadra.sources import read_table
 
@@ -68,3 +69,36 @@ def voucher_number_sequence(spark: SparkSession, folder: str, start: int = 1, st
     order = [F.col("voucher_date").asc_nulls_last(), F.col("visit_time").asc_nulls_last(), F.col("voucher_id").asc_nulls_last(), F.col("recorded_at").asc_nulls_last()]
     n = number_rows(v, order, name="seq", start=start, step=step)
     return n.select("seq", "voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at")
+
+
+def unit_demand_forecast(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
+    """Each clinic unit's expected vouchers and revenue in every month of ``year``.
+
+    Only rows recorded before the year count. A unit's yearly level is the mean of its past
+    years, each weighing four fifths of the next; the months share it as they do over all
+    units together, which is steadier than the past months of one small unit. Nothing is
+    drawn at random, so a rerun gives the same forecast.
+    """
+    start = ntz_literal(f"{year}-01-01")
+    known = latest_rows(read_table(spark, folder, "voucher").where(ntz(F.col("recorded_at")) < start), "voucher_id", "recorded_at")
+    past = known.where(F.year("voucher_date") < year).groupBy("doctor_id", F.trunc("voucher_date", "month").alias("_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("cost"), F.lit(0)).alias("_cost")
+    )
+    units = read_table(spark, folder, "doctor").where("unit_id is not null").select("doctor_id", "unit_id")
+    weight = F.pow(F.lit(0.8), year - 1 - F.year("_month"))
+    monthly = past.join(units, "doctor_id").groupBy("unit_id", "_month").agg(F.sum("_n").alias("_n"), F.sum("_cost").alias("_cost")).select(
+        "unit_id", F.year("_month").alias("_year"), F.month("_month").alias("_m"), (F.col("_n") * weight).alias("_n"), (F.col("_cost") * weight).alias("_cost")
+    )
+    # one row: what the weights of all past years add up to
+    years = monthly.select("_year").distinct().agg(F.sum(F.pow(F.lit(0.8), year - 1 - F.col("_year"))).alias("_years"))
+    level = monthly.groupBy("unit_id").agg(F.sum("_n").alias("_unit_n"), F.sum("_cost").alias("_unit_cost"))
+    whole = monthly.agg(F.sum("_n").alias("_all_n"), F.sum("_cost").alias("_all_cost"))
+    season = monthly.groupBy("_m").agg(F.sum("_n").alias("_month_n"), F.sum("_cost").alias("_month_cost"))
+    calendar = level.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_m")).join(season, "_m", "left")
+    rows = calendar.join(F.broadcast(years)).join(F.broadcast(whole))
+
+    def expected(what: str):
+        share = F.try_divide(F.coalesce(f"_month_{what}", F.lit(0.0)), F.col(f"_all_{what}"))
+        return F.greatest(F.coalesce(F.col(f"_unit_{what}") / F.col("_years") * share, F.lit(0.0)), F.lit(0.0))
+
+    return rows.select("unit_id", F.make_date(F.lit(year), "_m", F.lit(1)).alias("month"), expected("n").alias("vouchers"), expected("cost").alias("revenue"))

@@ -282,3 +282,22 @@ def instalment_punctuality(spark: SparkSession, folder: str, as_of: dt.date | st
         "debtor_id", *[F.col(c).cast("bigint") for c in ("due", "on_time", "late", "unpaid")],
         mean_late.cast("double").alias("mean_days_late"), (F.col("on_time") / F.col("due")).cast("double").alias("on_time_share"),
     )
+
+
+def card_txn_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card transaction against the instalments billed for it, with a status that says
+    whether they add up. Instalments of unknown transactions are listed too."""
+    txn = read_table(spark, folder, "card_txn").select("txn_id", "card_no", "instalments", "amount").dropDuplicates(["txn_id"])
+    parts = read_table(spark, folder, "txn_instalment").select("txn_id", "instalment_no", F.col("amount").alias("_part"))
+    billed = parts.dropDuplicates(["txn_id", "instalment_no"]).groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("_part"), F.lit(0)).alias("_billed")
+    )
+    both = txn.withColumn("_known", F.lit(True)).join(billed, "txn_id", "full")
+    both = both.withColumn("billed_amount", F.coalesce("_billed", F.lit(0))).withColumn("difference", F.col("billed_amount") - F.col("amount"))
+    status = (
+        F.when(F.col("_known").isNull(), "UNKNOWN_TXN").when(F.col("_n").isNull(), "NOT_BILLED").when(F.col("amount").isNull(), "NO_AMOUNT")
+        .when(F.col("difference") == 0, "MATCH").when(F.col("difference") < 0, "UNDER").otherwise("OVER")
+    )
+    return both.select(
+        "txn_id", "card_no", "instalments", "amount", F.coalesce("_n", F.lit(0)).alias("billed_instalments"), "billed_amount", "difference", status.alias("status")
+    )

@@ -23,10 +23,11 @@ from cuadra.functions.dates import (
     in_year,
     mm_yyyy,
     month_start,
+    ntz,
     seconds_between,
     whole_seconds_between,
 )
-from cuadra.functions.ids import rut
+from cuadra.functions.ids import keyed_token, rut
 from cuadra.functions.numbers import band_rate, money, money_prefixed, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, spaced_name
 from cuadra.operators.rows import latest_rows, without_match
@@ -449,3 +450,59 @@ def voucher_payment_delay(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("vouchers"), F.count("_first").alias("paid"), F.avg(delay).alias("mean_delay_days"), F.max(delay).alias("max_delay_days")
     )
     return g.select("month", "vouchers", "paid", F.col("mean_delay_days").cast("double"), F.col("max_delay_days").cast("double"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
+    """Each month's voucher revenue as known when its books closed, and as known now.
+
+    Books close ``close_days`` days after the month's end. The change is split into vouchers
+    that were not in the closed books (late) and vouchers whose cost was corrected since.
+    All steps work per voucher, so the vouchers are shuffled once.
+    """
+    rows = read_table(spark, folder, "voucher").select("voucher_id", "recorded_at", "voucher_date", "cost")
+    rows = rows.repartition("voucher_id").dropDuplicates(["voucher_id", "recorded_at"])
+    replaced = F.lead("recorded_at").over(Window.partitionBy("voucher_id").orderBy("recorded_at"))
+    month = month_start(F.col("voucher_date"))
+    close = ntz(F.date_add(F.add_months(month, 1), close_days))
+    versions = rows.select("voucher_id", "cost", ntz(F.col("recorded_at")).alias("_from"), ntz(replaced).alias("_to"), month.alias("month"), close.alias("_close"))
+    closed = (F.col("_from") < F.col("_close")) & (F.col("_to").isNull() | (F.col("_to") >= F.col("_close")))
+    cost = F.coalesce("cost", F.lit(0))
+    vouchers = versions.withColumns({"_closed": closed, "_current": F.col("_to").isNull()}).where("_closed OR _current").groupBy("voucher_id", "month").agg(
+        F.count_if("_closed").alias("closed"), F.sum(F.when(F.col("_closed"), cost).otherwise(0)).alias("closed_cost"),
+        F.count_if("_current").alias("current"), F.sum(F.when(F.col("_current"), cost).otherwise(0)).alias("current_cost"),
+    )
+    months = vouchers.groupBy("month").agg(
+        F.sum("closed").alias("closed_vouchers"), F.sum("closed_cost").alias("closed_revenue"),
+        F.sum(F.when(F.col("closed") == 0, F.col("current_cost")).otherwise(0)).alias("late_revenue"),
+        F.sum("current").alias("current_vouchers"), F.sum("current_cost").alias("current_revenue"),
+    )
+    corrected = F.col("current_revenue") - F.col("closed_revenue") - F.col("late_revenue")
+    return months.select(
+        "month", "closed_vouchers", "closed_revenue", "late_revenue", corrected.alias("corrected_revenue"), "current_vouchers", "current_revenue"
+    )
+
+
+def voucher_research_extract(spark: SparkSession, folder: str, secret: str, k: int = 5) -> DataFrame:
+    """Current vouchers for outside analysts, without personal data.
+
+    Patients appear as a keyed hash (HMAC-SHA-256 of the id under ``secret``), so the same
+    secret gives the same token and nobody can work it out from the id alone. Vouchers whose
+    patient shares decade of birth, health system and clinic unit with fewer than ``k``
+    patients are withheld.
+    """
+    if not secret:
+        raise ValueError("the extract needs a secret")
+    v = current_vouchers(spark, folder).where(F.col("patient_id").isNotNull()).select("patient_id", "doctor_id", "voucher_date", "cost")
+    insurers = codes(spark, folder, "insurer").select(F.col("code_id").alias("insurer_id"), F.col("parent_code").alias("system_code"))
+    decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int")
+    people = read_table(spark, folder, "patient").join(insurers, "insurer_id", "left").select("patient_id", decade.alias("birth_decade"), "system_code")
+    units = read_table(spark, folder, "doctor").select("doctor_id", "unit_id")
+    rows = v.join(people, "patient_id", "left").join(units, "doctor_id", "left")
+    group = ["birth_decade", "system_code", "unit_id"]
+    # distinct patients first: a large group then adds up from many tasks
+    sizes = rows.select(*group, "patient_id").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") >= k).select(*[F.col(c).alias(f"_{c}") for c in group])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return rows.join(large, same, "left_semi").select(
+        keyed_token(F.col("patient_id"), secret).alias("patient_token"), *group, month_start(F.col("voucher_date")).alias("month"), "cost"
+    )

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.dates import day_first_date
 from cuadra.operators.rows import first_failure, latest_rows
 from cuadra.operators.merge import upsert_latest
 from cuadra.operators.sinks import replace_table
-from cuadra.session import work_path
+from cuadra.session import ensure_checkpoint_dir, work_path
 from cuadra.sources import codes, read_table
 
 # A valid text time of day after trimming: h:mm or hh:mm, hour 0-23, minute 0-59.
@@ -26,6 +27,15 @@ def _known(df: DataFrame, ids: DataFrame, col: str, flag: str) -> DataFrame:
     return df.join(keys, df[col] == keys["_k"], "left").drop("_k").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _store_parts(checked: DataFrame, clean: list, clean_table: str, rejected: list, quarantine_table: str) -> DataFrame:
+    """Store the rows without and with a ``reason`` in two tables; returns the clean one.
+    The checks, with their joins, run once: both tables are written from their checkpoint."""
+    ensure_checkpoint_dir(checked.sparkSession)
+    checked = checked.checkpoint()
+    replace_table(checked.where(F.col("reason").isNotNull()).select(*rejected), quarantine_table)
+    return replace_table(checked.where(F.col("reason").isNull()).select(*clean), clean_table)
+
+
 def voucher_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Current voucher rows with the first rule each breaks (``reason``, NULL if none)."""
     cur = latest_rows(read_table(spark, folder, "voucher", declared=True), "voucher_id", "recorded_at")
@@ -60,11 +70,12 @@ def voucher_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def voucher_ingest(spark: SparkSession, folder: str, clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
     """Load the raw voucher files: one current row per voucher, rejects quarantined, the
     visit time normalised to ``HH:MM``. Returns the stored clean table."""
-    checked = voucher_checks(spark, folder)
-    rejects = checked.where(F.col("reason").isNotNull()).select("voucher_id", "reason", "doctor_id", "patient_id", "visit_time", "cost", "recorded_at")
-    clean = checked.where(F.col("reason").isNull()).withColumn("visit_time", _hh_mm(F.col("visit_time"))).select(*VOUCHER_COLUMNS)
-    replace_table(rejects, quarantine_table or work_path(spark, "tables", "voucher_quarantine"))
-    return replace_table(clean, clean_table or work_path(spark, "tables", "voucher_clean"))
+    clean = [_hh_mm(F.col(c)).alias(c) if c == "visit_time" else c for c in VOUCHER_COLUMNS]
+    return _store_parts(
+        voucher_checks(spark, folder), clean, clean_table or work_path(spark, "tables", "voucher_clean"),
+        ["voucher_id", "reason", "doctor_id", "patient_id", "visit_time", "cost", "recorded_at"],
+        quarantine_table or work_path(spark, "tables", "voucher_quarantine"),
+    )
 
 
 def lease_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +97,11 @@ def lease_checks(spark: SparkSession, folder: str) -> DataFrame:
 def lease_ingest(spark: SparkSession, folder: str, clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
     """Load the raw lease files into a clean lease table with ``is_open``; rejects go to a
     quarantine table with their reason. Returns the stored clean table."""
-    checked = lease_checks(spark, folder)
     cols = ["lease_id", "property_id", "tenant_id", "start_date", "end_date"]
-    replace_table(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_table or work_path(spark, "tables", "lease_quarantine"))
-    clean = checked.where(F.col("reason").isNull()).select(*cols, F.col("end_date").isNull().alias("is_open"))
-    return replace_table(clean, clean_table or work_path(spark, "tables", "lease_clean"))
+    return _store_parts(
+        lease_checks(spark, folder), [*cols, F.col("end_date").isNull().alias("is_open")], clean_table or work_path(spark, "tables", "lease_clean"),
+        [*cols, "reason"], quarantine_table or work_path(spark, "tables", "lease_quarantine"),
+    )
 
 
 def card_txn_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +122,24 @@ def card_txn_checks(spark: SparkSession, folder: str) -> DataFrame:
 def card_txn_ingest(spark: SparkSession, folder: str, clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
     """Load the raw card transaction files: one row per transaction, rejects quarantined.
     Returns the stored clean table."""
-    checked = card_txn_checks(spark, folder)
     cols = ["txn_id", "card_no", "instalments", "amount", "txn_date", "branch_id"]
-    replace_table(checked.where(F.col("reason").isNotNull()).select(*cols, "reason"), quarantine_table or work_path(spark, "tables", "card_txn_quarantine"))
-    return replace_table(checked.where(F.col("reason").isNull()).select(*cols), clean_table or work_path(spark, "tables", "card_txn_clean"))
+    return _store_parts(
+        card_txn_checks(spark, folder), cols, clean_table or work_path(spark, "tables", "card_txn_clean"),
+        [*cols, "reason"], quarantine_table or work_path(spark, "tables", "card_txn_quarantine"),
+    )
+
+
+def txn_instalment_ingest(spark: SparkSession, folder: str, clean_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Load the billing extract, whose due dates are day-first text, into a typed instalment
+    table; rejects go to a quarantine table with their reason. Returns the stored clean table."""
+    rows = read_table(spark, folder, "txn_instalment", declared=True).dropDuplicates(["txn_id", "instalment_no"])
+    rows = _known(rows.withColumn("due_date", day_first_date(F.col("due_on"))), read_table(spark, folder, "card_txn"), "txn_id", "_txn_ok")
+    rules = [("BAD_DATE", F.col("due_date").isNull()), ("NO_AMOUNT", F.col("amount").isNull()), ("UNKNOWN_TXN", ~F.col("_txn_ok"))]
+    return _store_parts(
+        rows.withColumn("reason", first_failure(rules)), ["txn_id", "instalment_no", "amount", "due_date"],
+        clean_table or work_path(spark, "tables", "txn_instalment_clean"),
+        ["txn_id", "instalment_no", "amount", "due_on", "reason"], quarantine_table or work_path(spark, "tables", "txn_instalment_quarantine"),
+    )
 
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "voucher_id", order: str = "recorded_at") -> DataFrame:

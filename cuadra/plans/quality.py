@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.ids import expected_check
 from cuadra.functions.text import joined_name, match_key
+from cuadra.operators.graph import connected_components
 from cuadra.sources import read_table
 
 PERSON_TABLES = (("doctor", "doctor_id"), ("patient", "patient_id"), ("debtor", "debtor_id"))
@@ -36,3 +37,24 @@ def person_name_clean(spark: SparkSession, folder: str) -> DataFrame:
         name = match_key(joined_name(F.col("first_name"), F.col("surname1"), F.col("surname2")))
         parts.append(t.select(F.lit(table).alias("source"), F.col(id_col).alias("person_id"), name.alias("full_name")))
     return parts[0].unionByName(parts[1])
+
+
+def patient_master_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The master id of every patient record: the smallest id among the records of one person.
+
+    Two records belong together if they agree in birth date, first name and one of the
+    surnames (normalised; missing values agree with nothing), directly or through others.
+    Records that agree are linked to the smallest id among them, never to each other.
+    """
+    def part(name: str):
+        return F.nullif(match_key(F.col(name)), F.lit(""))
+
+    people = read_table(spark, folder, "patient").select("patient_id", "birth_date", *[part(c).alias(c) for c in ("first_name", "surname1", "surname2")])
+    surnames = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).alias("surname")) for i, c in enumerate(("surname1", "surname2"))])
+    named = people.select("patient_id", "birth_date", "first_name", F.inline(surnames)).dropna()
+    alike = ["birth_date", "first_name", "place", "surname"]
+    first = named.groupBy(*alike).agg(F.min("patient_id").alias("first_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    links = named.join(first, alike).select("patient_id", "first_id")
+    joined = connected_components(links, "patient_id", "first_id", "patient_id", "master_id")
+    masters = people.select("patient_id").join(joined, "patient_id", "left").select("patient_id", F.coalesce("master_id", "patient_id").alias("master_id"))
+    return masters.join(masters.groupBy("master_id").agg(F.count(F.lit(1)).alias("records")), "master_id").select("patient_id", "master_id", "records")

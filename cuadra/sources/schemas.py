@@ -20,4 +20,5 @@ SCHEMAS = {
     "card": _schema(("card_no", LongType), ("debtor_id", LongType), ("credit_limit", LongType), ("opened_on", DateType)),
     "card_txn": _schema(("txn_id", LongType), ("card_no", LongType), ("instalments", LongType), ("amount", LongType), ("txn_date", DateType), ("branch_id", LongType)),
     "instalment": _schema(("card_no", LongType), ("instalment_no", LongType), ("amount", LongType), ("due_date", DateType), ("paid_on", DateType)),
+    "txn_instalment": _schema(("txn_id", LongType), ("instalment_no", LongType), ("amount", LongType), ("due_on", StringType)),
 }

@@ -62,6 +62,10 @@ QUERIES = {
     "card_txn_dedup": cards.card_txn_dedup,
     "card_txn_ingest": ingest.card_txn_ingest,
     "card_txn_rejects": ingest.card_txn_rejects,
+    "card_txn_reconciliation": cards.card_txn_reconciliation,
+    "txn_instalment_ingest": ingest.txn_instalment_ingest,
+    "revenue_restatement": clinic.revenue_restatement,
+    "patient_master_index": quality.patient_master_index,
     "voucher_revenue_stream": streams.voucher_revenue_stream,
     "voucher_stream_dedup": streams.voucher_stream_dedup,
     "voucher_current_stream": streams.voucher_current_stream,
@@ -71,6 +75,7 @@ QUERIES = {
 }
 
 UNCHECKED_BY_SQL = {
+    "unit_demand_forecast": analytics.unit_demand_forecast,
     "distinct_patients_per_doctor_approx": analytics.distinct_patients_per_doctor_approx,
     "cost_quantiles_by_specialty_approx": analytics.cost_quantiles_by_specialty_approx,
     "txn_amount_quantiles_approx": cards.txn_amount_quantiles_approx,
