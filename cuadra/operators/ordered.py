@@ -295,3 +295,21 @@ def segmented_scan(
     result = joined.withColumns(out)
     drop = [_PID, "_seg_pos", "_carry_n", *["_carry_" + p for _, _, p in aggs], *["_first_" + k for k in keys]]
     return result.drop(*drop)
+
+
+def exact_medians(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``key`` and ``name``: the exact median of the non-null whole numbers in ``value`` per key.
+
+    Equal values are counted first, then the middle is found from running counts, so no
+    task holds all values of a key. A null key is a group of its own.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = segmented_scan(counts, [key], [value], [("_n", "sum", "_rows")])
+    totals = placed.groupBy(F.col(key).alias("_key")).agg(F.max("_rows_through").alias("_all"))
+
+    def holds(at: str) -> Column:
+        return F.expr(f"int(_rows_before <= {at} AND _rows_through > {at})")
+
+    times = holds("(_all - 1) div 2") + holds("_all div 2")  # the two middle rows, often one value
+    middle = placed.join(totals, F.col(key).eqNullSafe(F.col("_key"))).withColumn("_times", times).where("_times > 0")
+    return middle.groupBy(key).agg((F.sum(F.col(value) * F.col("_times")) / 2).cast("double").alias(name))

@@ -30,6 +30,7 @@ from cuadra.functions.dates import (
 from cuadra.functions.ids import keyed_token, rut
 from cuadra.functions.numbers import band_rate, money, money_prefixed, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, spaced_name
+from cuadra.operators.ordered import exact_medians
 from cuadra.operators.rows import latest_rows, without_match
 from cuadra.sources import codes, read_table
 
@@ -350,10 +351,11 @@ def salary_by_position(spark: SparkSession, folder: str) -> DataFrame:
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
         F.avg("salary").alias("mean_salary"),
-        F.percentile(F.col("salary"), F.lit(0.5)).alias("median_salary"),
     )
+    medians = exact_medians(d, "position_id", "salary", "median_salary").withColumnRenamed("position_id", "_position")
+    g = g.join(medians, F.col("position_id").eqNullSafe(F.col("_position")), "left")
     return g.join(F.broadcast(pos), "position_id", "left").select(
-        "position_id", "position", "doctors", "with_salary", "min_salary", "max_salary", F.col("mean_salary").cast("double"), F.col("median_salary").cast("double")
+        "position_id", "position", "doctors", "with_salary", "min_salary", "max_salary", F.col("mean_salary").cast("double"), "median_salary"
     )
 
 

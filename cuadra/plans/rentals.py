@@ -22,7 +22,7 @@ from cuadra.functions.dates import (
     ntz_literal,
 )
 from cuadra.functions.numbers import exact, grouped, money, round_half_up, rounded_mean
-from cuadra.operators.ordered import segmented_scan
+from cuadra.operators.ordered import exact_medians, segmented_scan
 from cuadra.sources import read_table
 
 # Far-future day number standing for "still open" in ordered scans over periods.
@@ -224,12 +224,11 @@ def district_rent_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("properties"),
         F.count("rent").alias("rented_values"),
         F.avg("rent").alias("mean_rent"),
-        F.percentile(F.col("rent"), F.lit(0.5)).alias("median_rent"),
         F.min("rent").alias("min_rent"),
         F.max("rent").alias("max_rent"),
     )
-    return g.where(F.col("rented_values") > 0).select(
-        "district_id", "properties", "rented_values", F.col("mean_rent").cast("double"), F.col("median_rent").cast("double"), "min_rent", "max_rent"
+    return g.join(exact_medians(p, "district_id", "rent", "median_rent"), "district_id").select(
+        "district_id", "properties", "rented_values", F.col("mean_rent").cast("double"), "median_rent", "min_rent", "max_rent"
     )
 
 

@@ -1,9 +1,10 @@
 import random
+import statistics
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cuadra.operators.ordered import number_rows, segmented_scan
+from cuadra.operators.ordered import exact_medians, number_rows, segmented_scan
 
 
 def _rows(n=3000, seed=7):
@@ -53,3 +54,11 @@ def test_number_rows_consecutive_in_order(spark):
     pdf = out.toPandas().sort_values("seq")
     assert list(pdf["seq"]) == [10 + 3 * i for i in range(2000)]
     assert list(pdf["id"]) == list(pd.DataFrame(_rows(2000), columns=["id", "k", "t", "v"]).sort_values(["t", "id"])["id"])
+
+
+def test_exact_medians_match_sorted_values(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, 1, 1, 1, 2]), rnd.choice([None, *range(-5, 40)])) for _ in range(999)] + [(3, 7), (4, 7), (4, 8), (5, None)]
+    got = {r["k"]: r["m"] for r in exact_medians(spark.createDataFrame(rows, "k long, v long"), "k", "v", "m").collect()}
+    want = {k: statistics.median(v for key, v in rows if key == k and v is not None) for k in (None, 1, 2, 3, 4)}
+    assert got == want
