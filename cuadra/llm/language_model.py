@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 from typing import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +48,84 @@ def count_tokens(docs: DataFrame, most_held: int = 300_000) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+class _WordKeys(dict):
+    """Spark's ``xxhash64`` of words."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
+        return found
+
+
+def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """64-bit keys of two words in a row, from the words' keys."""
+    h = (a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ b.view(np.uint64)
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    return (h ^ (h >> np.uint64(33))).view(np.int64)
+
+
+def _keyed(lines: list[list[str]], keys: _WordKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of the texts, one after another: the key of the two tokens before it (0
+    for a text's first token, which has only an end before it), of the one before, and its own."""
+    flat = [END, *chain.from_iterable(lines)]
+    key = np.fromiter(map(keys.__getitem__, flat), np.uint64, len(flat)).view(np.int64)
+    two = np.r_[0, _pair_keys(key[:-2], key[1:-1])]
+    two[np.cumsum([0, *map(len, lines[:-1])])] = 0
+    return two, key[:-1], key[1:]
+
+
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """``(size, context, word, n)``: how often each word follows each one (size 2) and each two
+    (size 3) before it; words and contexts are 64-bit keys. None is left out."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = _WordKeys()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            two, one, word = _keyed([tokens(t) for t in batch.column("text").to_pylist()], keys)
+            for size, context, follows in ((2, one, word), (3, two[two != 0], word[two != 0])):
+                order = np.lexsort((follows, context))
+                context, follows = context[order], follows[order]
+                first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (follows[1:] != follows[:-1])][:len(context)])
+                n = np.diff(np.r_[first, len(context)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), size, np.int32)), pa.array(context[first]), pa.array(follows[first]), pa.array(n.astype(np.int64))],
+                    ["size", "context", "word", "n"],
+                )
+
+    rows = docs.select("text").mapInArrow(counted, "size int, context long, word long, n long")
+    return rows.groupBy("size", "context", "word").agg(F.sum("n").alias("n"))
+
+
+def _discounts(sizes: dict[int, int]) -> list[float]:
+    """What to take off counts of 1, 2 and more, from how many n-grams occur 1 to 4 times."""
+    n = [max(1, sizes.get(k, 0)) for k in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [float(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.9 * k)) for k in (1, 2, 3)]
+
+
+def discounted(ngrams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ngrams`` with ``kept``, the count less its discount; and ``(context, seen, left)``: how
+    often each context occurs and which share of it the discounts leave to the shorter one."""
+    sizes: dict[int, dict[int, int]] = {2: {}, 3: {}}
+    for r in ngrams.where("n <= 4").groupBy("size", "n").agg(F.count(F.lit(1)).alias("many")).collect():
+        sizes[r["size"]][r["n"]] = r["many"]
+    off = {size: F.element_at(F.array(*map(F.lit, _discounts(found))), F.least("n", F.lit(3)).cast("int")) for size, found in sizes.items()}
+    kept = ngrams.withColumn("kept", F.col("n") - F.when(F.col("size") == 2, off[2]).otherwise(off[3]))
+    contexts = kept.groupBy("context").agg(F.sum("n").alias("seen"), (1 - F.sum("kept") / F.sum("n")).alias("left"))
+    return kept, contexts
+
+
 @dataclass
 class Automaton:
     """States are contexts; an arc reads a token, adds its log10 probability and moves on.
 
     State 0 has no context, state 1 + t has the single token t, later states have two tokens.
     ``arcs`` maps state * width + token to an arc. A state without an arc for a token falls
-    back to the shorter context ``fail[state]`` and adds ``weight[state]``.
+    back to the shorter context ``fail[state]`` and adds ``weight[state]``, if the automaton
+    holds all n-grams.
     """
 
     words: dict[str, int]
@@ -66,167 +139,152 @@ class Automaton:
     def width(self) -> int:
         return len(self.words)
 
-    def walk(self, line: list[str]) -> tuple[float, list[str]]:
-        """The log10 probability of a text, but for the tokens that the automaton doesn't
-        hold; those are returned, and add their probability without context."""
-        word, arc, score, to, fail, weight, width = self.words.get, self.arcs.get, self.score, self.to, self.fail, self.weight, self.width
-        total, state, rare = 0.0, 1 + self.words[END], []
-        for t, token in zip(map(word, line), line):
-            if t is None:
-                rare.append(token)
-                while state:
-                    total += weight[state]
-                    state = fail[state]
-                continue
-            while (a := arc(state * width + t)) is None:
-                total += weight[state]
-                state = fail[state]
-            total += score[a]
-            state = to[a]
-        return total, rare
-
-
-def _discounts(sizes: dict[int, int]) -> np.ndarray:
-    """What to take off counts of 1, 2 and more, from how many n-grams occur 1 to 4 times."""
-    n = [max(1, sizes.get(k, 0)) for k in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.array([0.0] + [np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.9 * k) for k in (1, 2, 3)])
-
-
-def _count_arcs(docs: DataFrame, shared) -> DataFrame:
-    """``(arc, n)``: how often each token follows each of the longest contexts so far.
-
-    ``shared`` holds the automaton's words and, for contexts of two tokens and more, their
-    sorted arcs and first state.
-    """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, longer = shared.value
-        width, end = len(words), words[END]
-        for batch in batches:
-            lines = [np.array([end])]
-            for text in batch.column("text").to_pylist():
-                line = tokens(text)
-                lines.append(np.fromiter(map(words.get, line, repeat(-1)), np.int64, len(line)))
-            token = np.concatenate(lines)
-            state = token + 1
-            for arcs, first in longer:
-                arc = np.where((state[:-1] > 0) & (token[1:] >= 0), state[:-1] * width + token[1:], -1)
-                at = np.minimum(np.searchsorted(arcs, arc), len(arcs) - 1)
-                # an end is where the next text starts, which has nothing before it
-                state = np.r_[0, np.where((arcs[at] == arc) & (token[1:] != end), first + at, 0)]
-            held = (state[:-1] > 0) & (token[1:] >= 0)
-            arc, n = np.unique(state[:-1][held] * width + token[1:][held], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(n.astype(np.int64))], ["arc", "n"])
-
-    return docs.select("text").mapInArrow(counted, "arc long, n long").groupBy("arc").agg(F.sum("n").alias("n"))
+    def walk(self, line: list[int]) -> tuple[float, list[int]]:
+        """The log10 probability of the tokens whose n-gram is an arc, and the places of the
+        others. ``line`` holds the tokens' numbers, with -1 for words without one."""
+        arc, score, to, width = self.arcs.get, self.score, self.to, self.width
+        last = self.words[END]
+        total, state, missed = 0.0, 1 + last, []
+        for at, t in enumerate(line):
+            a = arc(state * width + t) if t >= 0 and state else None
+            if a is None:
+                missed.append(at)
+                a = arc((1 + last) * width + t) if t >= 0 and last >= 0 else None
+                state = 0 if a is None else to[a]
+            else:
+                total += score[a]
+                state = to[a]
+            last = t
+        return total, missed
 
 
 def _fields(model: Automaton) -> tuple:
     return model.words, model.arcs, model.score, model.to, model.fail, model.weight
 
 
-def learn_automaton(docs: DataFrame, counts: DataFrame, total: int, distinct: int, frequent: float, order: int = 3) -> Automaton:
-    """The automaton of all n-grams of ``docs`` up to ``order`` that make up at least the share
-    ``frequent`` of all tokens: at most ``order / frequent`` arcs, however large the corpus.
+def learn_automaton(kept: DataFrame, contexts: DataFrame, counts: DataFrame, total: int, distinct: int, frequent: float) -> Automaton:
+    """The automaton of the n-grams that make up at least the share ``frequent`` of all tokens:
+    at most ``3 / frequent`` arcs. Their probabilities are those of the whole model.
 
-    All n-grams are counted. Probabilities are interpolated: a count, less a discount that
-    follows from how many n-grams are rare, over the count of its context; what is left over
-    goes to the shorter context. Without context they are (n + 0.5) / (total + (distinct + 1) / 2).
+    Probabilities are interpolated: a count, less a discount that follows from how many n-grams
+    are rare, over the count of its context; what is left over goes to the shorter context.
+    Without context they are (n + 0.5) / (total + (distinct + 1) / 2).
     """
     least = max(1, int(np.ceil(frequent * total)))
-    known = counts.where((F.col("n") >= least) | (F.col("token") == END)).orderBy("token").toPandas()
-    seen = known["n"].to_numpy(float)
+    known = counts.where((F.col("n") >= least) | (F.col("token") == END)).withColumn("key", F.xxhash64("token")).orderBy("token").toPandas()
     width = len(known)
-    base = (seen + 0.5) / (total + 0.5 * (distinct + 1))
+    chance = (known["n"].to_numpy(float) + 0.5) / (total + 0.5 * (distinct + 1))
     model = Automaton(
-        dict(zip(known["token"], range(width))), {t: t for t in range(width)}, np.log10(base).tolist(),
+        dict(zip(known["token"], range(width))), {t: t for t in range(width)}, np.log10(chance).tolist(),
         list(range(1, width + 1)), [0] * (width + 1), [0.0] * (width + 1),
     )
-    context, chance = np.r_[0, seen], base  # count of each state, probability of each arc
-    first, longer = 1, []
-    for length in range(2, order + 1):
-        found = _count_arcs(docs, docs.sparkSession.sparkContext.broadcast((model.words, longer))).checkpoint()
-        sizes = {r["n"]: r["many"] for r in found.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("many")).collect()}
-        arcs = found.where(F.col("n") >= least).orderBy("arc").toPandas()
+    word = known["key"].to_numpy(np.int64)
+    number = pd.Series(np.arange(width), word)
+    state_of, tail = pd.Series(np.arange(1, width + 1), word), np.r_[-1, np.arange(width)]  # by context; each state's last token
+    often = kept.where(F.col("n") >= least).join(contexts, "context").orderBy("size", "context", "word").toPandas()
+    for size in (2, 3):
+        arcs = often[often["size"] == size]
         if arcs.empty:
             break
-        arc, n = arcs["arc"].to_numpy(), arcs["n"].to_numpy(float)
-        state, token = arc // width, arc % width
-        share = (n - _discounts(sizes)[np.minimum(n, 3).astype(int)]) / context[state]
-        left = np.maximum(1 - np.bincount(state, share, len(context)), 1e-9)
+        state, token = state_of.loc[arcs["context"]].to_numpy(), number.loc[arcs["word"]].to_numpy()
+        left = np.maximum(arcs["left"].to_numpy(float), 1e-9)
         # the same token after the shorter context; its arc exists, as it is at least as frequent
-        shorter = np.array([model.arcs.get(int(f) * width + int(t), int(t)) for f, t in zip(np.array(model.fail)[state], token)])
-        chance = np.r_[chance, share + left[state] * chance[shorter]]
-        for s in range(first, len(context)):
-            model.weight[s] = float(np.log10(left[s]))
-        at, states = len(model.score), len(context)
-        model.arcs.update(zip(arc.tolist(), range(at, at + len(arc))))
+        shorter = token if size == 2 else np.array([model.arcs[k] for k in ((1 + tail[state]) * width + token).tolist()])
+        chance = np.r_[chance, arcs["kept"].to_numpy(float) / arcs["seen"].to_numpy(float) + left * chance[shorter]]
+        for s, share in zip(state.tolist(), np.log10(left).tolist()):
+            model.weight[s] = share
+        at, states = len(model.score), len(model.fail)
+        model.arcs.update(zip((state * width + token).tolist(), range(at, at + len(arcs))))
         model.score.extend(np.log10(chance[at:]).tolist())
-        if length == order:
+        if size == 3:
             model.to.extend(np.array(model.to)[shorter].tolist())
         else:
-            model.to.extend(range(states, states + len(arc)))
-            model.fail.extend(np.array(model.to)[shorter].tolist())
-            model.weight.extend([0.0] * len(arc))
-            context = np.r_[context, n]
-        first = states
-        longer.append((arc, first))
+            model.to.extend(range(states, states + len(arcs)))
+            model.fail.extend((1 + token).tolist())
+            model.weight.extend([0.0] * len(arcs))
+            state_of = pd.Series(np.arange(states, states + len(arcs)), _pair_keys(word[state - 1], word[token]))
+            tail = np.r_[tail, token]
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent: float = 5e-7, order: int = 3) -> DataFrame:
+def _interpolated(asked: DataFrame, context: str, size: int, kept: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``asked`` with the probability of its ``word`` after ``context`` for that after the shorter one."""
+    found = kept.where(F.col("size") == size).select(F.col("context").alias(context), "word", "kept")
+    known = contexts.withColumnRenamed("context", context)
+    chance = F.coalesce(F.col("kept") / F.col("seen"), F.lit(0.0)) + F.greatest(F.coalesce("left", F.lit(1.0)), F.lit(1e-9)) * F.col("chance")
+    return asked.join(found, [context, "word"], "left").join(known, context, "left").withColumn("chance", chance).drop("kept", "seen", "left")
+
+
+def score_texts(docs: DataFrame, training: DataFrame, frequent: float = 5e-7) -> DataFrame:
     """Log10 probabilities of whole texts under a model learned from ``training``.
 
-    Frequent n-grams form an automaton that every task holds and walks once per text. The
-    counts of all other words grow with the corpus; those words leave the walk as rows and
-    are joined with the counts.
+    The model has all n-grams of up to three tokens, in tables that grow with the corpus.
+    Those that make up at least the share ``frequent`` of it also form an automaton that every
+    task holds and walks once per text. All other n-grams leave the walk as rows, and each
+    different one is joined with the tables once. ``frequent`` doesn't change the result.
 
     Returns doc_id, n_tokens (words and one end), n_known (of them seen in training),
     train_tokens, base_score (each token by itself, counts raised by one half) and score
-    (the automaton's). A null text is an empty one: just an end. Equal texts score alike,
+    (the model's). A null text is an empty one: just an end. Equal texts score alike,
     repeated rows stay, other columns are ignored; no training text means no known token.
     """
     counts = count_tokens(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     if not total:
         counts = docs.sparkSession.createDataFrame([(END, 0)], "token string, n long")
-    model = learn_automaton(training, counts, total, distinct, frequent, order)
+    kept, contexts = discounted(count_ngrams(training).checkpoint())
+    contexts = contexts.checkpoint()
+    model = learn_automaton(kept, contexts, counts, total, distinct, frequent)
     shared = docs.sparkSession.sparkContext.broadcast(_fields(model))
-    norm = float(np.log10(total + 0.5 * (distinct + 1)))
+    norm = total + 0.5 * (distinct + 1)
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Automaton(*shared.value)
+        model, keys = Automaton(*shared.value), _WordKeys()
+        alone = np.r_[model.score[:model.width], 0.0]  # the last is for words without a number
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                sizes, bases, scores, rares = [], [], [], []
-                for text in batch.column("text").to_pylist():
-                    line = tokens(text)
-                    score, rare = model.walk(line)
-                    sizes.append(len(line))
-                    bases.append(sum(model.score[t] for t in map(model.words.get, line) if t is not None))
+                lines = [tokens(text) for text in batch.column("text").to_pylist()]
+                starts = np.cumsum([0, *map(len, lines)])
+                bases, scores, rares, missed, ends = [], [], [], [], [0]
+                for line, start in zip(lines, starts.tolist()):
+                    numbers = list(map(model.words.get, line, repeat(-1)))
+                    score, places = model.walk(numbers)
+                    bases.append(float(alone[numbers].sum()))
                     scores.append(score)
-                    rares.append(rare)
+                    rares.append([w for w, t in zip(line, numbers) if t < 0])
+                    missed.extend([start + p for p in places])
+                    ends.append(len(missed))
+                places = np.array(missed, np.int64)
+                ngrams = pa.StructArray.from_arrays([pa.array(k[places]) for k in _keyed(lines, keys)], ["two", "one", "word"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()), pa.array(rares, pa.list_(pa.string()))],
-                    ["doc_id", "n_tokens", "base", "score", "rare"],
+                    [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()),
+                     pa.array(rares, pa.list_(pa.string())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ngrams)],
+                    ["doc_id", "n_tokens", "base", "score", "rare", "ngrams"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        walked, "doc_id long, n_tokens long, base double, score double, rare array<string>"
+        walked, "doc_id long, n_tokens long, base double, score double, rare array<string>, ngrams array<struct<two: long, one: long, word: long>>"
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     tail = counts.where(F.col("n") < max(1, int(np.ceil(frequent * total))))
     rare = rows.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("times"))
     sums = rare.join(tail, "token", "left").groupBy("row").agg(
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - norm)).alias("rest"),
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("rest"),
         F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("new"),
     )
+    asked = rows.select("row", F.inline("ngrams"))
+    three = asked.select("two", "one", "word").distinct()
+    two = three.select("one", "word").distinct()
+    alone = counts.select(F.xxhash64("token").alias("word"), ((F.col("n") + 0.5) / norm).alias("chance"))
+    two = two.join(alone, "word", "left").withColumn("chance", F.coalesce("chance", F.lit(0.5 / norm)))
+    three = three.join(_interpolated(two, "one", 2, kept, contexts), ["one", "word"])
+    chances = _interpolated(three, "two", 3, kept, contexts)
+    longer = asked.join(chances, ["two", "one", "word"]).groupBy("row").agg(F.sum(F.log10("chance")).alias("more"))
     rest = F.coalesce("rest", F.lit(0.0))
     unseen = F.coalesce("new", F.lit(0)) + (0 if total else 1)
-    return rows.drop("rare").join(sums, "row", "left").select(
+    return rows.drop("rare", "ngrams").join(sums, "row", "left").join(longer, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_tokens") - unseen).cast("bigint").alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("score") + rest).alias("score"),
+        (F.col("base") + rest).alias("base_score"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )
 
 

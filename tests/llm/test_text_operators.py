@@ -134,10 +134,22 @@ def test_language_model_counts_and_probabilities(docs, rows, empty):
     assert {r.n_known for r in language_model.score_texts(docs.limit(5), empty).collect()} == {0}
 
 
+def test_rare_ngrams_count_whatever_the_automaton_holds(docs):
+    train = docs.where("doc_id % 3 != 0")
+    whole, part, none = (
+        sorted((r.doc_id, r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, train, frequent).collect())
+        for frequent in (1e-9, 1e-3, 1.0)
+    )
+    for few in (part, none):
+        assert [r[:2] for r in few] == [r[:2] for r in whole]
+        assert [x for r in few for x in r[2:]] == pytest.approx([x for r in whole for x in r[2:]])
+
+
 def test_automaton_probabilities_add_up_to_one(spark, docs):
     counts = language_model.count_tokens(docs).cache()
     total, distinct = counts.selectExpr("sum(n)", "count(1)").first()
-    model = language_model.learn_automaton(docs, counts, total, distinct, 1e-9)
+    kept, contexts = language_model.discounted(language_model.count_ngrams(docs))
+    model = language_model.learn_automaton(kept, contexts, counts, total, distinct, 1e-9)
     rest = 0.5 / (total + 0.5 * (distinct + 1))  # the share of all unseen tokens together
     rng = random.Random(1)
     for state in [0, *rng.sample(range(1, len(model.weight)), 20)]:
