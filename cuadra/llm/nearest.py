@@ -47,8 +47,15 @@ def link_centres(centres: np.ndarray, links: int = 16, seed: int = 3) -> np.ndar
 
 
 def search_centres(centres: np.ndarray, links: np.ndarray, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's ``beam`` nearest centres found by walking along links, nearest first, and their distances."""
+    """Each vector's ``beam`` nearest centres found by walking along links, nearest first, and their distances.
+
+    A beam so wide that the walk would see about all centres compares them all instead.
+    """
     n, beam = len(vectors), min(beam, len(centres))
+    if 3 * beam * links.shape[1] >= len(centres):
+        near = vectors @ centres.T
+        top = np.argsort(-near, axis=1, kind="stable")[:, :beam]
+        return top, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, top, axis=1), 0))
     best = np.tile(np.linspace(0, len(centres) - 1, beam).astype(np.int64), (n, 1))
     while True:
         around = np.sort(np.hstack([best, links[best].reshape(n, -1)]), axis=1)
@@ -61,33 +68,71 @@ def search_centres(centres: np.ndarray, links: np.ndarray, vectors: np.ndarray,
         best = found
 
 
-def _listed(rows: DataFrame, graph, most: int, ratio: float) -> DataFrame:
-    """``id, v, list``: each vector in its nearest lists, up to ``most``, that are at most
-    ``ratio`` times as far as the first."""
+def _listed(rows: DataFrame, graph, most: int, ratio: float | None = None) -> DataFrame:
+    """``id, v, list``: each vector in its ``most`` nearest lists, or those of them that are at
+    most ``ratio`` times as far as the first."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 found, far = search_centres(*graph.value, _directions(part["v"]), max(most, 8))
-                keep = (far[:, :most] <= ratio * far[:, :1] + 1e-9)
+                keep = np.ones_like(far[:, :most], bool) if ratio is None else far[:, :most] <= ratio * far[:, :1] + 1e-9
                 row, col = np.nonzero(keep)
                 yield pd.DataFrame({"id": part["id"].to_numpy()[row], "v": part["v"].to_numpy()[row], "list": found[row, col]})
 
     return rows.mapInPandas(place, "id long, v array<float>, list long")
 
 
+def lists_of_nearest(vectors: DataFrame, posted: DataFrame, asked: np.ndarray, k: int) -> list[tuple[int, set[int]]]:
+    """For the exact ``k`` nearest ``vectors`` to each row of ``asked``, found by comparing all:
+    the row's number and the lists that hold the neighbour. Equal directions don't count."""
+    shared = vectors.sparkSession.sparkContext.broadcast(asked)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ask = shared.value
+        ids, scores = np.zeros((len(ask), 0), np.int64), np.zeros((len(ask), 0))
+        for batch in batches:
+            if batch.empty:
+                continue
+            near = ask @ _directions(batch["v"]).T
+            near[near > 1 - 1e-12] = -2
+            scores = np.hstack([scores, near])
+            ids = np.hstack([ids, np.tile(batch["id"].to_numpy(), (len(ask), 1))])
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            ids, scores = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+        rows = np.repeat(np.arange(len(ask)), ids.shape[1])
+        yield pd.DataFrame({"asked": rows, "id": ids.ravel(), "score": scores.ravel()})
+
+    found = vectors.select("id", "v").mapInPandas(best, "asked long, id long, score double").where("score > -2")
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "id"))
+    nearest = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    rows = nearest.join(posted.select("id", "list"), "id").groupBy("asked", "id").agg(F.collect_set("list").alias("lists")).collect()
+    return [(r["asked"], set(r["lists"])) for r in rows]
+
+
+def enough_probes(centres: np.ndarray, links: np.ndarray, asked: np.ndarray, nearest: list[tuple[int, set[int]]], recall: float, probes: int) -> int:
+    """How many lists to read, from ``probes`` on, so that the share ``recall`` of ``nearest`` is in them."""
+    while probes < len(centres):
+        read = [set(row) for row in search_centres(centres, links, asked, probes)[0].tolist()]
+        if sum(not lists.isdisjoint(read[row]) for row, lists in nearest) >= recall * len(nearest):
+            break
+        probes += (probes + 1) // 2
+    return min(probes, len(centres))
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, list_size: int = 500, copies: int = 4, copy_ratio: float = 1.1,
-    probes: int = 24, probe_ratio: float = 1.4, max_sample: int = 20_000, max_lists: int = 4_096, seed: int = 3,
+    probes: int = 24, recall: float = 0.95, tests: int = 200, max_sample: int = 20_000, max_lists: int = 4_096, seed: int = 3,
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine (both: vec_id, embedding).
 
     Cluster centres are fitted on a sample of at most about ``max_sample`` vectors and linked
     to a graph that every task holds. All vectors go to posting lists: those near a border
     to several, up to ``copies``, whose centres are at most ``copy_ratio`` times as far as the
-    nearest. A query reads the lists within ``probe_ratio`` times its nearest one's distance,
-    up to ``probes``. A list of more than four times ``list_size`` is split by id and all its
+    nearest. A query reads its nearest lists: ``probes``, or as many more as it takes to find the
+    share ``recall`` of the true neighbours of ``tests`` of the queries, which are compared with
+    all vectors. A list of more than four times ``list_size`` is split by id and all its
     parts are read, so no task holds a crowded region. Equal vectors are stored once, with
     their ``k`` + 1 smallest ids, as no other of them can be among the nearest; equal queries
     are asked once.
@@ -111,17 +156,23 @@ def nearest_neighbours(
     sample = sample if len(sample) else good.limit(1).toPandas()["v"]
     lists = int(min(max_lists, max(1, total // list_size)))
     centres = fit_centres(_directions(sample), lists, seed=seed)
-    graph = vectors.sparkSession.sparkContext.broadcast((centres, link_centres(centres, seed=seed)))
+    links = link_centres(centres, seed=seed)
+    graph = vectors.sparkSession.sparkContext.broadcast((centres, links))
 
     of_equal = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
     different = good.withColumn("_nth", of_equal).where(F.col("_nth") <= k + 1).groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     different = different.withColumn("id", F.col("ids")[0]).checkpoint()
     questions = asked.groupBy("v").agg(F.min("id").alias("id"))
     posted = _listed(different.select("id", "v"), graph, copies, copy_ratio).checkpoint()
+    if probes < len(centres):
+        tried = questions.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(tests).select("v").toPandas()["v"]
+        if len(tried):
+            tried = _directions(tried)
+            probes = enough_probes(centres, links, tried, lists_of_nearest(different, posted, tried, k), recall, probes)
     parts = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (4 * list_size)).cast("long").alias("parts"))
     parts = F.broadcast(parts)  # one row per list, at most max_lists
     stored = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
-    read = _listed(questions, graph, probes, probe_ratio).join(parts, "list").withColumn(
+    read = _listed(questions, graph, probes).join(parts, "list").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     ).drop("parts")
 

@@ -296,6 +296,17 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    table = np.random.default_rng(8).normal(size=(6000, 32)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+    got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), list_size=10).collect()
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(120), np.arange(0, 6000, 50)] = -2
+    exact = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :5]) for i in row}
+    assert len(got) == 600 and len(exact & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(exact)
+
+
 def test_url_parts_rules_and_verdicts(spark):
     urls = [
         ("http://WWW.Example.com/en/a?x=1", "www.example.com", "/en/a", "www.example.com/en/"),
