@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cuadra.llm.common import broadcast_within, without_ids
 from cuadra.sources.tables import read_table
 
-# Marks put before a number, a unit and a name; the value follows the mark.
-_NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
-_MARKED = f"[{_NUMBER}{_UNIT}{_NAME}]"
-_AFTER_MARKS = "\u0004"
+# Marks put before a number, a unit, a name, and a word that may be a name or just start a
+# sentence; the value follows the mark.
+_NUMBER, _UNIT, _NAME, _FIRST = "\u0001", "\u0002", "\u0003", "\u0004"
+_MARKS = _NUMBER + _UNIT + _NAME + _FIRST
+_AFTER_MARKS = "\u0005"
 UNITS = (
     "mm|cm|m|km|in|inch|inches|ft|feet|yards?|miles?|mg|g|kg|tons?|lbs?|pounds?|oz|ml|l|litres?|liters?|gallons?|"
     "s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|pesos?|percent|degrees?|"
@@ -21,24 +22,35 @@ UNITS = (
 
 def marked_text(text: Column) -> Column:
     """The words of ``text``, lower-cased, without punctuation and one space apart; numbers,
-    units after a number, and names (capitalised words inside a sentence) carry a mark."""
+    units after a number, names (capitalised words inside a sentence) and other capitalised
+    words carry a mark."""
     joined = F.regexp_replace(text, "([0-9])[.,](?=[0-9])", "$1")
     units = F.regexp_replace(joined, f"(?i)([0-9])[ -]?({UNITS})\\b", f"$1 {_UNIT}$2")
     numbers = F.regexp_replace(units, "[0-9]+", f"{_NUMBER}$0")
     counted = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
     named = F.regexp_replace(counted, r"(?<=[\p{Ll},] )(\p{Lu}\p{Ll})", f"{_NAME}$1")
-    return F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}{_UNIT}{_NAME}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARKS}]+", " "))
 
 
-def template_windows(rows: DataFrame, key: str, window: int, step: int) -> DataFrame:
-    """Every ``step``-th run of ``window`` words: key, at (its place), template (a hash of the
-    words with the marked values left out) and slots (the marked words in order, or null)."""
+def template_windows(rows: DataFrame, key: str, window: int, min_literal: int) -> DataFrame:
+    """Every run of ``window`` words: key, at (its place), template (a hash of the words with the
+    marked values left out) and slots (the marked words in order, or null).
+
+    A run with a sentence's first word comes twice: with that word as it is, and as a name. Runs
+    with fewer than ``min_literal`` words besides marked ones are hashed with their values.
+    """
     texts = rows.select(key, marked_text(F.col("text")).alias("_text"))
+
+    def template(text: Column) -> Column:
+        return F.split(F.regexp_replace(text, f"([{_MARKS}])[^ ]+", "$1"), " ")
+
     words = texts.select(
         key,
         F.split("_text", " ").alias("_words"),
-        F.split(F.regexp_replace("_text", f"({_MARKED})[^ ]+", "$1"), " ").alias("_template"),
-        F.col("_text").rlike(_MARKED).alias("_open"),
+        F.split(F.translate("_text", _MARKS, ""), " ").alias("_plain"),
+        template(F.translate("_text", _FIRST, "")).alias("_template"),
+        template(F.translate("_text", _FIRST, _NAME)).alias("_named"),
+        F.col("_text").rlike(f"[{_MARKS}]").alias("_open"),
     )
 
     def one(at: Column) -> Column:
@@ -46,15 +58,31 @@ def template_windows(rows: DataFrame, key: str, window: int, step: int) -> DataF
         return F.struct(
             at.alias("at"),
             F.xxhash64(F.slice("_template", at, window)).alias("template"),
-            F.when(F.col("_open"), marked).alias("slots"),
+            F.when(F.col("_open"), marked).alias("marked"),
+            F.when(F.col("_open"), F.xxhash64(F.slice("_named", at, window))).alias("named"),
+            F.when(F.col("_open"), F.xxhash64(F.slice("_plain", at, window))).alias("plain"),
         )
 
-    # Both arrays have one length. Naming each twice keeps the optimizer from moving its
+    # All arrays have one length. Naming each twice keeps the optimizer from moving its
     # split into the lambda, where it would run once per window instead of once per text.
-    last = F.least(F.size("_words"), F.size("_template")) - window + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(step)))
+    last = F.least(*map(F.size, ("_words", "_plain", "_template", "_named"))) - window + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last))
     # The outer form keeps the optimizer from testing the whole list for emptiness first.
-    return words.select(key, F.explode_outer(F.transform(starts, one)).alias("_w")).where("_w is not null").select(key, "_w.*")
+    runs = words.select(key, F.explode_outer(F.transform(starts, one)).alias("_w")).where("_w is not null").select(key, "_w.*")
+    marked = F.coalesce("marked", F.array().cast("array<string>"))
+    inside = F.filter(marked, lambda w: w < _FIRST)
+    names = F.transform(marked, lambda w: F.translate(w, _FIRST, _NAME))
+    few = lambda slots: window - F.size(slots) < min_literal
+    nothing = F.lit(None).cast("array<string>")
+    literal = F.struct(
+        F.when(few(inside), F.coalesce("plain", "template")).otherwise(F.col("template")).alias("template"),
+        F.when(~few(inside), inside).alias("slots"),
+    )
+    named = F.struct(F.col("named").alias("template"), names.alias("slots"))
+    both = (F.size(marked) > F.size(inside)) & ~few(marked)
+    plain = F.array(F.struct(F.col("template"), nothing.alias("slots")))
+    forms = F.when(F.size(marked) == 0, plain).when(both, F.array(literal, named)).otherwise(F.array(literal))
+    return runs.select(key, "at", F.inline(forms))
 
 
 def consistent(a: Column, b: Column) -> Column:
@@ -63,25 +91,29 @@ def consistent(a: Column, b: Column) -> Column:
     return (pairs == F.size(F.array_distinct(a))) & (pairs == F.size(F.array_distinct(b)))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int = 4, min_literal: int = 5, max_broadcast: int = 2_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_literal: int = 5, max_broadcast: int = 2_000_000) -> DataFrame:
     """Documents that hold part of a benchmark item, whatever its numbers, names and units.
 
     Texts become templates in which those values are typed placeholders. All ``window``-word
-    templates of the benchmark are joined by hash with every ``step``-th one of the
-    documents, which finds every shared run of ``window + step - 1`` words. Where a template
-    has placeholders, the values must correspond one to one: a value that the item repeats
-    must repeat in the document. Benchmark windows with fewer than ``min_literal`` words
-    besides placeholders say nothing and are left out, as are items of under ``window`` words.
+    templates of the benchmark are joined by hash with all of the documents. An item of fewer
+    words is one template of its own length. Where a template has placeholders, the values must
+    correspond one to one: a value that the item repeats must repeat in the document. With fewer
+    than ``min_literal`` words besides placeholders, the values must be the same.
 
     Returns one row per document and item: doc_id, item_id, windows (how many match) and
     first_word (where in the document). Null and empty texts match nothing; repeated rows
     count once per document and item; other columns are ignored. The benchmark's windows are
     broadcast only up to ``max_broadcast``; beyond, the join shuffles.
     """
-    items = template_windows(benchmark, "item_id", window, 1).where(
-        window - F.size(F.coalesce("slots", F.array())) >= min_literal
-    ).select("template", "item_id", F.col("slots").alias("item_slots")).distinct()
-    hits = template_windows(docs, "doc_id", window, step).join(broadcast_within(items, max_broadcast), "template")
+    text = marked_text(F.col("text"))
+    sized = benchmark.select("item_id", "text", F.when(text != "", F.least(F.size(F.split(text, " ")), F.lit(window))).alias("_size"))
+    hits = None
+    for size in sorted({window} | {r["_size"] for r in sized.where("_size is not null").select("_size").distinct().collect()}):
+        items = template_windows(sized.where(F.col("_size") == size), "item_id", size, min_literal).select(
+            "template", "item_id", F.col("slots").alias("item_slots")
+        ).distinct()
+        found = template_windows(docs, "doc_id", size, min_literal).join(broadcast_within(items, max_broadcast), "template")
+        hits = found if hits is None else hits.unionByName(found)
     fits = consistent(F.coalesce("item_slots", F.array()), F.coalesce("slots", F.array()))
     return hits.where(fits).groupBy("doc_id", "item_id").agg(
         F.count_distinct("at").alias("windows"), F.min("at").alias("first_word")

@@ -233,6 +233,15 @@ def test_leaks_with_other_numbers_and_names(spark, docs, empty):
     assert decontamination.clean_documents(docs, bench).count() == docs.count()
 
 
+def test_leaks_of_short_runs_and_items(spark):
+    # made-up questions
+    bench = spark.createDataFrame([(1, "which of these seven green rivers is longest"), (2, "Name the tallest mountain"), (3, "What is 12 times 3")], "item_id long, text string")
+    texts = [(i, "word " * i + "which of these seven green rivers is longest " + "end " * 9) for i in range(8)]
+    texts += [(10, "so: name the tallest mountain. Then"), (11, "what is 12 times 3?"), (12, "what is 12 times 4?"), (13, "name the mountain")]
+    leaks = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench)
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(i, 1) for i in range(8)] + [(10, 2), (11, 3)]
+
+
 def test_severity_of_held_out_texts(spark, docs, empty):
     rng = random.Random(2)
     bad = ["zzfool", "zzscum", "zzrot", "zzvile", "zzdung", "zzpest", "zzbilge"]  # made-up insults
