@@ -29,7 +29,8 @@ def marked_text(text: Column) -> Column:
     numbers = F.regexp_replace(units, "[0-9]+", f"{_NUMBER}$0")
     counted = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
     named = F.regexp_replace(counted, r"(?<=[\p{Ll},] )(\p{Lu}\p{Ll})", f"{_NAME}$1")
-    return F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARKS}]+", " "))
+    first = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{_MARKS}])(\p{{Lu}}\p{{Ll}})", f"{_FIRST}$1")
+    return F.trim(F.regexp_replace(F.lower(first), rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARKS}]+", " "))
 
 
 def template_windows(rows: DataFrame, key: str, window: int, min_literal: int) -> DataFrame:

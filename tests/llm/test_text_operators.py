@@ -242,6 +242,15 @@ def test_leaks_of_short_runs_and_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(i, 1) for i in range(8)] + [(10, 2), (11, 3)]
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    # made-up questions
+    item = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. Ann brings 4 pears. How many are left?"
+    texts = [(1, item.replace("Tom", "Maria").replace("Ann", "Lucy")), (2, "Tom has a garden. Ann brings water. How many trees are left?")]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    leaks = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench)
+    assert [(r.doc_id, r.item_id) for r in leaks.collect()] == [(1, 1)]
+
+
 def test_severity_of_held_out_texts(spark, docs, empty):
     rng = random.Random(2)
     bad = ["zzfool", "zzscum", "zzrot", "zzvile", "zzdung", "zzpest", "zzbilge"]  # made-up insults
