@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from cuadra.sources.tables import read_table
 
 BAND = 8  # coordinates of a band, one byte each
 BANDS = 40
+UNSURE = 0.1  # estimates this close to the threshold (over four standard errors) are checked exactly
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -93,12 +94,37 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
     return docs.select("doc_id", signed("text").alias("signature"))
 
 
-def _bucket_links(threshold: float, window: int):
+def _agreeing(similarity: float) -> float:
+    """How many coordinates of two signatures agree at a similarity, with those that do by chance."""
+    return BAND * BANDS * (similarity + (1 - similarity) / 256)
+
+
+def exact_links(pairs: DataFrame, docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: doc_ids) whose texts have a similarity of ``threshold`` or more."""
+
+    @F.pandas_udf("double")
+    def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        hashes = _WordHashes()
+        for a, b in batches:
+            found = []
+            for texts in zip(a, b):
+                (x, n), (y, m) = (np.unique(shingles(t.split(), hashes, width), return_counts=True) for t in texts)
+                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+                both = np.minimum(n[i], m[j]).sum()
+                found.append(both / (n.sum() + m.sum() - both))
+            yield pd.Series(found, dtype=float)
+
+    texts = docs.where(F.col("text").rlike(r"\S")).select("doc_id", "text")
+    first, second = (texts.toDF(name, f"text_{name}") for name in ("a", "b"))
+    return pairs.join(first, "a").join(second, "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b").distinct()
+
+
+def _bucket_links(threshold: float, window: int, unsure: float):
     """Scans rows sorted by bucket and links each to the earlier ones it resembles."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, ids, signs, group = None, [], np.empty((0, BAND * BANDS), np.uint8), []
-        least = BAND * BANDS * (threshold + (1 - threshold) / 256)
+        least, maybe = _agreeing(threshold + unsure), _agreeing(threshold - unsure)
         for rows in batches:
             found = []
             table = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
@@ -106,17 +132,20 @@ def _bucket_links(threshold: float, window: int):
             for i, (key, doc) in enumerate(zip(keys, rows["id"])):
                 if key != bucket:
                     bucket, ids, group, signs = key, [], [], signs[:0]
-                near = np.flatnonzero((signs == table[i]).sum(axis=1) >= least) if ids else ()
+                alike = (signs == table[i]).sum(axis=1)
+                near = np.flatnonzero(alike >= least) if ids else ()
                 mine = doc
                 for j in near:  # one link joins all that earlier links hold together
                     if group[j] != mine:
-                        found.append((doc, ids[j]))
+                        found.append((doc, ids[j], True))
                         old, new = (mine, group[j]) if mine == doc else (group[j], mine)
                         group = [new if g == old else g for g in group]
                         mine = new
+                if unsure and ids:
+                    found.extend((doc, ids[j], False) for j in np.flatnonzero((alike >= maybe) & (alike < least)) if group[j] != mine)
                 ids, group = (ids + [doc])[-window:], (group + [mine])[-window:]
                 signs = np.vstack([signs, table[i:i + 1]])[-window:]
-            yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+            yield pd.DataFrame(found, columns=["a", "b", "sure"]).astype({"a": "int64", "b": "int64", "sure": "bool"})
 
     return scan
 
@@ -139,24 +168,28 @@ def bucket_rows(signed: DataFrame) -> DataFrame:
     return range_sorted(met, ["band", "key", "near", "id"]).select("band", "key", "id", "signature")
 
 
-def _class_links(threshold: float):
-    """Compares a block of stragglers with a block of their bucket; one link per pair of classes."""
-    least = BAND * BANDS * (threshold + (1 - threshold) / 256)
+def _class_links(threshold: float, unsure: float):
+    """Compares a block of stragglers with a block of their bucket; one sure link per pair of
+    classes, and all unsure ones."""
+    least, maybe = _agreeing(threshold + unsure), _agreeing(threshold - unsure)
 
     def compare(few: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = set()
         if len(few) and len(rows):
             table = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
             classes = rows["class_id"].to_numpy()
-            for mine, signature in zip(few["class_id"], few["signature"]):
-                near = (table == np.frombuffer(signature, np.uint8)).sum(axis=1) >= least
-                found.update((mine, int(c)) for c in np.unique(classes[near]) if c != mine)
-        return pd.DataFrame(sorted(found), columns=["a", "b"]).astype("int64")
+            ids = rows["id"].to_numpy()
+            for doc, mine, signature in zip(few["id"], few["class_id"], few["signature"]):
+                alike = (table == np.frombuffer(signature, np.uint8)).sum(axis=1)
+                found.update((mine, int(c), True) for c in np.unique(classes[alike >= least]) if c != mine)
+                if unsure:
+                    found.update((doc, int(d), False) for d in ids[(alike >= maybe) & (alike < least) & (classes != mine)])
+        return pd.DataFrame(sorted(found), columns=["a", "b", "sure"]).astype({"a": "int64", "b": "int64", "sure": "bool"})
 
     return compare
 
 
-def straggler_links(met: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float, window: int, block: int = 2_000) -> DataFrame:
+def straggler_links(met: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float, window: int, unsure: float = 0.0, block: int = 2_000) -> DataFrame:
     """Links ``(a, b)`` between classes that the scan of ``met`` left apart.
 
     The scan compares a bucket in full if it has up to ``window`` + 1 rows in one partition.
@@ -180,25 +213,39 @@ def straggler_links(met: DataFrame, signed: DataFrame, classes: DataFrame, thres
 
     def blocks(df: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         return df.select(
-            "band", "key", "class_id", "signature", F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
+            "band", "key", "id", "class_id", "signature", F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other),
         ).groupBy("band", "key", "p", "q")
 
     few = blocks(left.where("class_id != largest"), "p", "few_blocks", "q", "blocks")
-    return few.cogroup(blocks(left, "q", "blocks", "p", "few_blocks")).applyInPandas(_class_links(threshold), "a long, b long").distinct()
+    return few.cogroup(blocks(left, "q", "blocks", "p", "few_blocks")).applyInPandas(_class_links(threshold, unsure), "a long, b long, sure boolean").distinct()
 
 
-def linked_classes(signed: DataFrame, threshold: float = 0.8, window: int = 64) -> DataFrame:
+def linked_classes(
+    signed: DataFrame, threshold: float = 0.8, window: int = 64, confirm: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``(id, class_id)`` of all documents that a chain of similarities of ``threshold`` or more
     joins to others; ``signed`` has one row per different signature.
 
     Each row of a bucket is first compared with the ``window`` rows before it, which joins
-    most of a large group; then what that left apart is compared in full.
+    most of a large group; then what that left apart is compared in full. ``confirm`` keeps the
+    right ones of the pairs near the threshold; without it the signatures decide.
     """
+    unsure = UNSURE if confirm else 0.0
     met = bucket_rows(signed)
-    near = met.mapInPandas(_bucket_links(threshold, window), "a long, b long").distinct()
-    classes = connected_components(near, "a", "b", "id", "class_id")
-    wider = connected_components(straggler_links(met, signed, classes, threshold, window), "a", "b", "class_id", "whole")
+    near = met.mapInPandas(_bucket_links(threshold, window, unsure), "a long, b long, sure boolean").distinct().checkpoint()
+    links = near.where("sure").select("a", "b")
+    if confirm:
+        links = links.unionByName(confirm(near.where("not sure").select("a", "b").distinct()))
+    classes = connected_components(links, "a", "b", "id", "class_id").checkpoint()
+    apart = straggler_links(met, signed, classes, threshold, window, unsure).checkpoint()
+    links = apart.where("sure").select("a", "b")
+    if confirm:
+        right = confirm(apart.where("not sure").select("a", "b").distinct())
+        for end in ("a", "b"):  # from documents to their classes
+            right = right.join(classes.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("class_id", end)).drop("class_id")
+        links = links.unionByName(right.select("a", "b"))
+    wider = connected_components(links, "a", "b", "class_id", "whole")
     ids = classes.unionByName(wider.select(F.col("class_id").alias("id"), "class_id")).distinct()
     return ids.join(wider, "class_id", "left").select("id", F.coalesce("whole", "class_id").alias("class_id"))
 
@@ -207,15 +254,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int =
     """doc_id and class_id: the smallest doc_id among the documents it is linked to, directly
     or through others, by a similarity of ``threshold`` or more.
 
-    Similarity is the weighted Jaccard similarity of the runs of ``width`` words, estimated
-    from 320 coordinates (standard error 0.02 at 0.8). Texts of equal signature are one class
+    Similarity is the weighted Jaccard similarity of the runs of ``width`` words. It is estimated
+    from 320 coordinates (standard error 0.02 at 0.8), and computed from the texts where the
+    estimate is near the threshold. Texts of equal signature are one class
     from the start, so exact copies never meet in a bucket. A text that is null or has no
     words is a class of its own; a text of under ``width`` words is a single run. Repeated
     doc_ids stay, with one class; other columns are ignored.
     """
     signed = signatures(docs, width).checkpoint()
     different = signed.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("id")).checkpoint()
-    classes = different.join(linked_classes(different, threshold), "id", "left").select("signature", F.coalesce("class_id", "id").alias("class_id"))
+    classes = different.join(linked_classes(different, threshold, confirm=lambda pairs: exact_links(pairs, docs, threshold, width)), "id", "left").select("signature", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(classes, "signature", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

@@ -185,6 +185,17 @@ def test_near_duplicates_form_classes(docs, rows, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_pairs_near_the_threshold_are_decided_exactly(spark):
+    rng, texts = random.Random(3), []
+    for i in range(60):  # made-up pairs of similarity 0.77 to 0.82
+        a = words(rng, 84 + i % 20)
+        b = [f"new{i}" if at in (20, 50) else w for at, w in enumerate(a)]
+        texts += [" ".join(a), " ".join(b)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 if similarity(texts[i - i % 2], texts[i - i % 2 + 1]) >= 0.8 else i for i in range(120)}
+
+
 def test_large_buckets_lose_no_link(spark):
     """With a window of one row, most links of a group are left to the comparison in blocks."""
     rng, size = np.random.default_rng(5), near_duplicates.BAND * near_duplicates.BANDS
