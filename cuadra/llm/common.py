@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,3 +44,21 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, name: str) ->
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is not in ``ids``; rows with a null id stay."""
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def whole_vector(vector: Column, scale: int) -> Column:
+    """Each component of ``vector`` as the whole number floor(scale x component).
+
+    Null if the vector is null or holds a null or non-finite component. Numbers of 2^20 or more
+    raise an error: sums of their products would no longer be exact.
+    """
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
+    small = F.forall(whole, lambda x: F.abs(x) < 1 << 20)
+    checked = F.when(small, whole).otherwise(F.raise_error(F.lit("a scaled vector component is 2^20 or more")).cast("array<bigint>"))
+    return F.when(F.coalesce(finite, F.lit(False)), checked)
+
+
+def stacked(column: pa.ListArray, size: int) -> np.ndarray:
+    """An Arrow column of lists of ``size`` numbers as a matrix, one row per list."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size)
