@@ -125,5 +125,17 @@ def from_epoch_day(n: Column) -> Column:
     return F.date_from_unix_date(n.cast("int"))
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(t: Column) -> Column:
+    """A wall-clock timestamp as microseconds since 1970, for ordered scans over timestamps."""
+    return (seconds_between(F.lit(_EPOCH), t) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(n: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", n, ntz(F.lit(_EPOCH)))
+
+
 def days_in_year(year: Column) -> Column:
     return F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))

@@ -1,7 +1,7 @@
 """Order-dependent operators that stay distributed and survive skewed keys.
 
 ``number_rows`` gives every row a consecutive number in a global order; ``segmented_scan``
-computes running aggregates (sum, max, min, count) within groups in an order. A
+computes running aggregates (sum, max, min, last, count) within groups in an order. A
 ``Window.orderBy`` without partitioning would move the whole table to one task, and a
 window partitioned by a hot key would move that key's rows to one task. Both operators
 instead:
@@ -81,7 +81,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
 # Segmented scans
 # ---------------------------------------------------------------------------
 
-_OPS = {"sum": (np.add,), "max": (np.maximum,), "min": (np.minimum,)}
+# How a task's running value takes in what earlier tasks leave of the same group.
+_JOIN = {"max": np.maximum, "min": np.minimum, "last": lambda own, earlier: own}
 
 
 def _seg_cumulative(values: np.ndarray, valid: np.ndarray, seg: np.ndarray, op: str) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +100,10 @@ def _seg_cumulative(values: np.ndarray, valid: np.ndarray, seg: np.ndarray, op:
         before_segment = np.r_[0, run][starts]
         lengths = np.diff(np.r_[starts, n])
         return run - np.repeat(before_segment, lengths), np.ones(n, dtype=bool)
+    if op == "last":
+        starts = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]])
+        latest = np.maximum.accumulate(np.where(valid, np.arange(n), -1))
+        return values[latest], latest >= np.repeat(starts, np.diff(np.r_[starts, n]))
     fill = np.iinfo(np.int64).min if op == "max" else np.iinfo(np.int64).max
     frame = pd.DataFrame({"seg": seg, "v": np.where(valid, values, fill), "ok": valid})
     grouped = frame.groupby("seg", sort=False)
@@ -171,7 +176,7 @@ def _make_local_scan(keys: Sequence[str], aggs: Sequence[tuple[str, str, str]],
                         through[first_seg] += c
                     else:
                         fs = first_seg
-                        through[fs] = np.where(has[fs], _OPS[op][0](through[fs], c), c)
+                        through[fs] = np.where(has[fs], _JOIN[op](through[fs], c), c)
                     has[first_seg] = True
                 # exclusive value: the inclusive value of the previous row of the segment
                 before = np.empty(n, dtype=np.int64)
@@ -227,9 +232,9 @@ def segmented_scan(
 ) -> DataFrame:
     """Running aggregates within groups of ``keys`` in ``order``.
 
-    ``aggs`` lists ``(value column, op, prefix)`` with ``op`` in sum/max/min over bigint
+    ``aggs`` lists ``(value column, op, prefix)`` with ``op`` in sum/max/min/last over bigint
     values. For each it adds ``<prefix>_through`` (including the row) and
-    ``<prefix>_before`` (rows strictly earlier in the group; 0 for a sum, null for max/min
+    ``<prefix>_before`` (rows strictly earlier in the group; 0 for a sum, else null
     when there is none). Nulls are skipped. ``seg_pos`` is the 0-based position of the row
     in its group. Rows tied on (keys, order) take a stable but unspecified order.
     """
@@ -264,7 +269,7 @@ def segmented_scan(
     wr = Window.partitionBy("_run").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
     cum = {"_cum_n": F.sum("_tail_n").over(wr)}
     for v, op, prefix in aggs:
-        fn = {"sum": F.sum, "max": F.max, "min": F.min}[op]
+        fn = {"sum": F.sum, "max": F.max, "min": F.min, "last": lambda c: F.last(c, ignorenulls=True)}[op]
         cum["_cum_" + prefix] = fn("_tail_" + prefix).over(wr)
     run = run.withColumns(cum)
     carry_cols = [F.col(_PID)]
@@ -290,7 +295,7 @@ def segmented_scan(
             if op == "sum":
                 out[prefix + suffix] = local_v + F.coalesce(carry, F.lit(0))
             else:
-                fn = F.greatest if op == "max" else F.least
+                fn = {"max": F.greatest, "min": F.least, "last": F.coalesce}[op]
                 out[prefix + suffix] = fn(local_v, carry)
     result = joined.withColumns(out)
     drop = [_PID, "_seg_pos", "_carry_n", *["_carry_" + p for _, _, p in aggs], *["_first_" + k for k in keys]]

@@ -1,4 +1,4 @@
-"""Sinks: stored tables, truncate-and-reload, typed loads with constraint checks, views.
+"""Sinks: stored tables, truncate-and-reload, typed loads with constraint checks.
 
 A stored table is a folder of versions. Each write goes to a new version folder and is
 only made visible by a commit marker written after the data, so a run that stops midway
@@ -30,6 +30,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, file = _fs(spark, path)
+    stream = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file; one that exists is an error."""
+    fs, file = _fs(spark, path)
+    out = fs.create(file, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def _committed_versions(spark: SparkSession, table: str) -> list[str]:
     fs, root = _fs(spark, table)
     if not fs.exists(root):
@@ -68,10 +87,7 @@ def replace_table(df: DataFrame, table: str, meta: dict | None = None) -> DataFr
     spark = df.sparkSession
     version = f"{table.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
-    fs, marker = _fs(spark, version + "/" + COMMIT_MARKER)
-    out = fs.create(marker, False)
-    out.write(bytearray(json.dumps(meta or {}).encode("utf-8")))
-    out.close()
+    write_text(spark, version + "/" + COMMIT_MARKER, json.dumps(meta or {}))
     return spark.read.parquet(version)
 
 
@@ -80,12 +96,7 @@ def version_meta(spark: SparkSession, table: str) -> dict:
     version = current_version(spark, table)
     if version is None:
         return {}
-    fs, marker = _fs(spark, version + "/" + COMMIT_MARKER)
-    stream = fs.open(marker)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    text = read_text(spark, version + "/" + COMMIT_MARKER)
     return json.loads(text) if text else {}
 
 
@@ -150,17 +161,3 @@ def typed_load(df: DataFrame, table: str, schema: StructType, violations: DataFr
     """
     ensure_valid(violations)
     return replace_table(conform(df, schema), table)
-
-
-def publish_view(df: DataFrame, name: str, public: bool = False) -> DataFrame:
-    """Publish a report as a named read-only view (inserts into a view fail)."""
-    if public:
-        df.createOrReplaceGlobalTempView(name)
-        return df.sparkSession.table(f"global_temp.{name}")
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def alias_table(spark: SparkSession, table: str, alias: str, public: bool = False) -> DataFrame:
-    """A second name for a table or view, resolved on every read."""
-    return publish_view(spark.table(table), alias, public)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType, VarcharType
 
-from cuadra.functions.dates import date_literal, dd_mm_yyyy, month_start
+from cuadra.functions.dates import date_literal, dd_mm_yyyy, epoch_day, from_epoch_day, month_start
 from cuadra.functions.ids import rut
 from cuadra.functions.numbers import band_rate, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, spaced_name
@@ -248,6 +248,33 @@ def card_txn_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return t.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def card_spend_patterns(spark: SparkSession, folder: str, min_txns: int = 3, days: int = 7) -> DataFrame:
+    """Bursts of ever larger purchases on one card, each at another branch, within ``days`` days.
+
+    A burst is a stretch of neighbouring purchases that can't be made longer at either end. How far
+    back a purchase can reach is the latest of three places: the last amount that didn't rise,
+    the last purchase at a branch seen again since, and the first one recent enough. All three
+    are running values of ordered scans, so a card of any size spreads over tasks.
+    """
+    txn = read_table(spark, folder, "card_txn").where("amount is not null and branch_id is not null").dropDuplicates(["txn_id"])
+    txn = txn.select("card_no", "txn_id", "branch_id", "amount", epoch_day(F.col("txn_date")).alias("day"), F.lit(1).cast("long").alias("one"), F.lit(0).cast("long").alias("old"))
+    # the day on which a purchase gets too old counts it out, before that day's own purchases
+    aged = txn.select("card_no", "txn_id", "branch_id", F.lit(None).cast("long").alias("amount"), (F.col("day") + days + 1).alias("day"), F.lit(0).cast("long").alias("one"), F.lit(1).cast("long").alias("old"))
+    seen = segmented_scan(txn.unionByName(aged), ["card_no"], ["day", "one", "txn_id"], [("one", "sum", "count"), ("old", "sum", "aged"), ("amount", "last", "last"), ("amount", "sum", "spent")])
+    seen = seen.where("one = 1").select("card_no", "txn_id", "branch_id", "amount", "day", F.col("count_before").alias("at"), "aged_before", "last_before", "spent_before", "spent_through")
+    seen = segmented_scan(seen, ["card_no", "branch_id"], ["at"], [("at", "max", "branch")]).drop("seg_pos")
+    rises = F.col("amount") > F.col("last_before")
+    start = F.greatest(F.when(rises, F.lit(0)).otherwise(F.col("at")), F.col("aged_before"), F.coalesce(F.col("branch_before") + 1, F.lit(0)))
+    seen = segmented_scan(seen.withColumn("start", start), ["card_no"], ["at"], [("start", "max", "first")])
+    longest = seen.groupBy("card_no", F.col("first_through").alias("at")).agg(F.max(F.struct(F.col("at").alias("end"), "txn_id", "day", "spent_through")).alias("last"))
+    bursts = longest.where(F.col("last.end") - F.col("at") + 1 >= min_txns)
+    return bursts.join(seen.select("card_no", "at", "txn_id", "day", "spent_before"), ["card_no", "at"]).select(
+        "card_no", F.col("txn_id").alias("first_txn_id"), F.col("last.txn_id").alias("last_txn_id"),
+        from_epoch_day(F.col("day")).alias("first_date"), from_epoch_day(F.col("last.day")).alias("last_date"),
+        (F.col("last.end") - F.col("at") + 1).alias("txns"), (F.col("last.spent_through") - F.col("spent_before")).alias("amount"),
+    )
+
+
 def txn_amount_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of amount per branch and year (rank error
     at most n / accuracy), with the exact count."""

@@ -1,7 +1,8 @@
 """Reading the raw tables.
 
 Every table is one Parquet dataset named ``<table>.parquet`` inside a folder. Reads
-are lazy, so Catalyst prunes columns and pushes filters into the scan.
+are lazy, so Catalyst prunes columns and pushes filters into the scan. In place of a
+folder, reports also take the lasting names of ``cuadra.operators.names``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, declared: bool = False) -> DataFrame:
     """Scan one table. With ``declared`` the declared schema is imposed instead of inferred,
     as loads from raw files do, so a file with a drifting type fails loudly."""
+    if not isinstance(folder, (str, os.PathLike)):
+        return folder.table(name)
     reader = spark.read
     if declared:
         reader = reader.schema(SCHEMAS[name])

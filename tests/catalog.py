@@ -1,6 +1,6 @@
 """The queries under test, by name, with the parameters they run with."""
 
-from cuadra.plans import analytics, cards, clinic, ingest, layouts, models, products, quality, rentals
+from cuadra.plans import analytics, cards, clinic, ingest, layouts, models, payments, products, quality, rentals
 from cuadra.streaming import jobs as streams
 
 QUERIES = {
@@ -66,6 +66,8 @@ QUERIES = {
     "txn_instalment_ingest": ingest.txn_instalment_ingest,
     "revenue_restatement": clinic.revenue_restatement,
     "patient_master_index": quality.patient_master_index,
+    "payment_voucher_version": payments.payment_voucher_version,
+    "card_nightly_refresh": products.card_nightly_refresh,
     "voucher_revenue_stream": streams.voucher_revenue_stream,
     "voucher_stream_dedup": streams.voucher_stream_dedup,
     "voucher_current_stream": streams.voucher_current_stream,
@@ -75,6 +77,8 @@ QUERIES = {
 }
 
 UNCHECKED_BY_SQL = {
+    "orphan_payment_match": payments.orphan_payment_match,
+    "card_spend_patterns": cards.card_spend_patterns,
     "unit_demand_forecast": analytics.unit_demand_forecast,
     "distinct_patients_per_doctor_approx": analytics.distinct_patients_per_doctor_approx,
     "cost_quantiles_by_specialty_approx": analytics.cost_quantiles_by_specialty_approx,

@@ -22,7 +22,7 @@ def test_segmented_scan_matches_brute_force(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     try:
         df = spark.createDataFrame(_rows(), "id long, k long, t long, v long")
-        out = segmented_scan(df, ["k"], ["t", "id"], [("v", "sum", "s"), ("v", "max", "m")], partitions=13)
+        out = segmented_scan(df, ["k"], ["t", "id"], [("v", "sum", "s"), ("v", "max", "m"), ("v", "last", "l")], partitions=13)
         got = out.toPandas().set_index("id").sort_index()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -31,13 +31,17 @@ def test_segmented_scan_matches_brute_force(spark):
     pdf = pdf.sort_values(["kk", "t", "id"])
     exp = {}
     for _, g in pdf.groupby("kk", sort=False):
-        s, m, pos = 0, None, 0
+        s, m, pos, last = 0, None, 0, None
         for r in g.itertuples():
-            before = (s, m, pos)
+            before, earlier = (s, m, pos), last
             if not pd.isna(r.v):
                 s += int(r.v)
                 m = int(r.v) if m is None else max(m, int(r.v))
+                last = int(r.v)
             exp[r.id] = (before[0], s, before[1], m, pos)
+            row = got.loc[r.id]
+            for found, want in ((row["l_before"], earlier), (row["l_through"], last)):
+                assert (pd.isna(found) and want is None) or found == want, r.id
             pos += 1
     assert len(got) == len(exp)
     for i, (sb, st, mb, mt, pos) in exp.items():

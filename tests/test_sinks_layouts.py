@@ -1,13 +1,12 @@
-"""Stored tables, views and clustered layouts."""
+"""Stored tables and clustered layouts."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cuadra.operators import merge
 from cuadra.operators.merge import append_batch, live_parts, upsert_latest
 from cuadra.operators.layout import file_audit
-from cuadra.operators.sinks import alias_table, publish_view, read_stored, replace_table, truncate_reload
+from cuadra.operators.sinks import read_stored, replace_table, truncate_reload
 from cuadra.plans import layouts
 
 
@@ -31,13 +30,6 @@ def test_truncate_reload_keeps_the_table_schema(spark, tmp_path):
     assert [tuple(r) for r in out.collect()] == [(7, "b")]
 
 
-def test_views_are_read_only_and_aliases_resolve(spark):
-    publish_view(spark.range(3), "three_rows")
-    with pytest.raises(AnalysisException):
-        spark.sql("INSERT INTO three_rows VALUES (9)")
-    assert alias_table(spark, "three_rows", "three_rows_alias").count() == 3
-
-
 def test_voucher_layout_laws(spark, sf001, tmp_path):
     stored = layouts.voucher_layout_by_doctor(spark, sf001, target=str(tmp_path / "v"), files=8)
     source = spark.read.parquet(f"{sf001}/voucher.parquet")
