@@ -7,7 +7,7 @@ from typing import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.common import without_ids
@@ -99,57 +99,52 @@ def _agreeing(similarity: float) -> float:
     return BAND * BANDS * (similarity + (1 - similarity) / 256)
 
 
-def exact_links(pairs: DataFrame, docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: doc_ids) whose texts have a similarity of ``threshold`` or more."""
+class _Joined(dict):
+    """Which ids are joined by the links so far. Beyond a million ids it starts anew, which only
+    lets some links be repeated."""
 
-    @F.pandas_udf("double")
-    def similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
-        for a, b in batches:
-            found = []
-            for texts in zip(a, b):
-                (x, n), (y, m) = (np.unique(shingles(t.split(), hashes, width), return_counts=True) for t in texts)
-                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                both = np.minimum(n[i], m[j]).sum()
-                found.append(both / (n.sum() + m.sum() - both))
-            yield pd.Series(found, dtype=float)
+    def root(self, x: int) -> int:
+        while (up := self.get(x, x)) != x:
+            self[x] = x = self.get(up, up)
+        return x
 
-    texts = docs.where(F.col("text").rlike(r"\S")).select("doc_id", "text")
-    first, second = (texts.toDF(name, f"text_{name}") for name in ("a", "b"))
-    return pairs.join(first, "a").join(second, "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b").distinct()
+    def join(self, a: int, b: int) -> bool:
+        """Whether ``a`` and ``b`` were apart until now."""
+        if len(self) > 1_000_000:
+            self.clear()
+        a, b = self.root(a), self.root(b)
+        self[a] = b
+        return a != b
 
 
 def _bucket_links(threshold: float, window: int, unsure: float):
-    """Scans rows sorted by bucket and links each to the earlier ones it resembles."""
+    """Scans rows sorted by bucket and links each to earlier ones that it resembles. Sure links
+    join what is certainly similar, the others what may be; neither repeats a join."""
+    levels = [(_agreeing(threshold + unsure), True)] + ([(_agreeing(threshold - unsure), False)] if unsure else [])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket, ids, signs, group = None, [], np.empty((0, BAND * BANDS), np.uint8), []
-        least, maybe = _agreeing(threshold + unsure), _agreeing(threshold - unsure)
+        bucket, ids, signs, joined = None, [], np.empty((0, BAND * BANDS), np.uint8), []
         for rows in batches:
             found = []
             table = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-            keys = list(zip(rows["band"], rows["key"]))
-            for i, (key, doc) in enumerate(zip(keys, rows["id"])):
+            for i, (key, doc) in enumerate(zip(zip(rows["band"], rows["key"]), rows["id"])):
                 if key != bucket:
-                    bucket, ids, group, signs = key, [], [], signs[:0]
-                alike = (signs == table[i]).sum(axis=1)
-                near = np.flatnonzero(alike >= least) if ids else ()
-                mine = doc
-                for j in near:  # one link joins all that earlier links hold together
-                    if group[j] != mine:
-                        found.append((doc, ids[j], True))
-                        old, new = (mine, group[j]) if mine == doc else (group[j], mine)
-                        group = [new if g == old else g for g in group]
-                        mine = new
-                if unsure and ids:
-                    found.extend((doc, ids[j], False) for j in np.flatnonzero((alike >= maybe) & (alike < least)) if group[j] != mine)
-                ids, group = (ids + [doc])[-window:], (group + [mine])[-window:]
+                    bucket, ids, signs, joined = key, [], signs[:0], [_Joined() for _ in levels]
+                if ids:
+                    alike = (signs == table[i]).sum(axis=1)
+                    for (least, sure), groups in zip(levels, joined):
+                        found.extend((doc, ids[j], sure) for j in np.flatnonzero(alike >= least) if groups.join(doc, ids[j]))
+                ids = (ids + [doc])[-window:]
                 signs = np.vstack([signs, table[i:i + 1]])[-window:]
-            yield pd.DataFrame(found, columns=["a", "b", "sure"]).astype({"a": "int64", "b": "int64", "sure": "bool"})
+            yield _links(found)
 
     return scan
 
 
+def _links(found: list[tuple[int, int, bool]]) -> pd.DataFrame:
+    return pd.DataFrame(found, columns=["a", "b", "sure"]).astype({"a": "int64", "b": "int64", "sure": "bool"})
+
+
 def bucket_rows(signed: DataFrame) -> DataFrame:
     """The rows of buckets that at least two documents share: band, key, id, signature.
 
@@ -169,85 +164,125 @@ def bucket_rows(signed: DataFrame) -> DataFrame:
 
 
 def _class_links(threshold: float, unsure: float):
-    """Compares a block of stragglers with a block of their bucket; one sure link per pair of
-    classes, and all unsure ones."""
-    least, maybe = _agreeing(threshold + unsure), _agreeing(threshold - unsure)
+    """Links classes by the signatures of a block of stragglers and a block of their bucket."""
+    levels = [(_agreeing(threshold + unsure), True)] + ([(_agreeing(threshold - unsure), False)] if unsure else [])
 
     def compare(few: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = set()
+        found, joined = [], [_Joined() for _ in levels]
         if len(few) and len(rows):
             table = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
             classes = rows["class_id"].to_numpy()
-            ids = rows["id"].to_numpy()
-            for doc, mine, signature in zip(few["id"], few["class_id"], few["signature"]):
+            for mine, signature in zip(few["class_id"], few["signature"]):
                 alike = (table == np.frombuffer(signature, np.uint8)).sum(axis=1)
-                found.update((mine, int(c), True) for c in np.unique(classes[alike >= least]) if c != mine)
-                if unsure:
-                    found.update((doc, int(d), False) for d in ids[(alike >= maybe) & (alike < least) & (classes != mine)])
-        return pd.DataFrame(sorted(found), columns=["a", "b", "sure"]).astype({"a": "int64", "b": "int64", "sure": "bool"})
+                for (least, sure), groups in zip(levels, joined):
+                    found.extend((mine, c, sure) for c in np.unique(classes[alike >= least]).tolist() if groups.join(mine, c))
+        return _links(found)
+
+    return compare
+
+
+def _exact_class_links(threshold: float, width: int):
+    """Links classes by the exact similarity of their texts: a block of stragglers looks up its
+    runs of words in an index of the other block's."""
+
+    def compare(few: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found, joined, hashes = [], _Joined(), _WordHashes()
+
+        def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(shingles(text.split(), hashes, width), return_counts=True)
+
+        if len(few) and len(rows):
+            texts, classes = list(map(runs, rows["text"])), rows["class_id"].to_numpy()
+            value, times = map(np.concatenate, zip(*texts))
+            owner = np.repeat(np.arange(len(texts)), [len(x) for x, _ in texts])
+            order, sizes = np.argsort(value), np.array([n.sum() for _, n in texts])
+            value, times, owner = value[order], times[order], owner[order]
+            for mine, (x, n) in zip(few["class_id"], map(runs, few["text"])):
+                first = np.searchsorted(value, x)
+                many = np.searchsorted(value, x, side="right") - first
+                at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+                both = np.bincount(owner[at], np.minimum(times[at], np.repeat(n, many)), len(texts))
+                alike = both / (sizes + n.sum() - both) >= threshold
+                found.extend((mine, c, True) for c in np.unique(classes[alike]).tolist() if joined.join(mine, c))
+        return _links(found)
 
     return compare
 
 
+def _blocks_apart(rows: DataFrame, keys: list[str], size: Column, block: int) -> DataFrame:
+    """The ``keys`` that hold several classes, with the largest of these, and how many blocks of
+    ``block`` (in the unit of ``size``) all rows and those outside it make."""
+    sizes = rows.groupBy(*keys, "class_id").agg(F.sum(size).alias("n"))
+    return sizes.groupBy(*keys).agg(F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        *keys, F.col("top.class_id").alias("largest"),
+        F.ceil(F.col("n") / block).alias("blocks"), F.ceil((F.col("n") - F.col("top.n")) / block).alias("few_blocks"),
+    )
+
+
+def _compared(rows: DataFrame, keys: list[str], compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Compares all rows outside the largest class of a key with all its rows, block by block.
+    Any two rows of different classes include one outside the largest, so no link is lost."""
+
+    def blocks(df: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        return df.toDF(*df.columns).withColumns({  # renamed, as both sides come from one table
+            own: F.pmod(F.xxhash64("id"), F.col(own_count)), other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)),
+        }).drop("largest", "blocks", "few_blocks").groupBy(*keys, "p", "q")
+
+    few = blocks(rows.where("class_id != largest"), "p", "few_blocks", "q", "blocks")
+    return few.cogroup(blocks(rows, "q", "blocks", "p", "few_blocks")).applyInPandas(compare, "a long, b long, sure boolean").distinct()
+
+
 def straggler_links(met: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float, window: int, unsure: float = 0.0, block: int = 2_000) -> DataFrame:
-    """Links ``(a, b)`` between classes that the scan of ``met`` left apart.
+    """Links between classes that the scan of ``met`` left apart.
 
-    The scan compares a bucket in full if it has up to ``window`` + 1 rows in one partition.
-    In every other bucket, all rows outside its largest class so far are compared with all
-    rows of the bucket, block by block. Any two similar rows of different classes include one
-    outside the largest, so no link is lost.
+    The scan compares a bucket in full if it has up to ``window`` + 1 rows in one partition;
+    every other bucket that holds several classes is compared here.
     """
     placed = met.select("band", "key", "id", F.spark_partition_id().alias("part"))
     partly = placed.groupBy("band", "key").agg(
         F.count(F.lit(1)).alias("n"), F.min("part").alias("first"), F.max("part").alias("last")
     ).where((F.col("n") > window + 1) | (F.col("first") != F.col("last")))
-    rows = placed.drop("part").join(partly.select("band", "key"), ["band", "key"]).join(classes, "id", "left").withColumn(
-        "class_id", F.coalesce("class_id", "id")
-    )
-    sizes = rows.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    apart = sizes.groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
-        "band", "key", F.col("top.class_id").alias("largest"),
-        F.ceil(F.col("n") / block).alias("blocks"), F.ceil((F.col("n") - F.col("top.n")) / block).alias("few_blocks"),
-    )
-    left = rows.join(apart, ["band", "key"]).join(signed, "id").checkpoint()
+    rows = _with_class(placed.drop("part").join(partly.select("band", "key"), ["band", "key"]), classes)
+    apart = _blocks_apart(rows, ["band", "key"], F.lit(1), block)
+    return _compared(rows.join(apart, ["band", "key"]).join(signed, "id").checkpoint(), ["band", "key"], _class_links(threshold, unsure))
 
-    def blocks(df: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
-        return df.select(
-            "band", "key", "id", "class_id", "signature", F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other),
-        ).groupBy("band", "key", "p", "q")
 
-    few = blocks(left.where("class_id != largest"), "p", "few_blocks", "q", "blocks")
-    return few.cogroup(blocks(left, "q", "blocks", "p", "few_blocks")).applyInPandas(_class_links(threshold, unsure), "a long, b long, sure boolean").distinct()
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with the class of their id; an id without one is its own."""
+    return rows.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+
+
+def exact_links(links: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float, width: int, block: int = 2_000_000) -> DataFrame:
+    """Links between ``classes`` whose texts (id, text) have a similarity of ``threshold`` or more.
+
+    Only texts that ``links``, sure or not, connect with those of another class are compared. Each
+    is sent to the blocks of its group, of about ``block`` characters, and never once per pair.
+    """
+    members = _with_class(connected_components(links, "a", "b", "id", "group"), classes)
+    mixed = members.groupBy("group").agg(F.min("class_id").alias("one"), F.max("class_id").alias("other")).where("one != other").select("group")
+    rows = members.join(mixed, "group").join(texts, "id").checkpoint()
+    apart = _blocks_apart(rows, ["group"], F.length("text"), block)
+    return _compared(rows.join(apart, "group"), ["group"], _exact_class_links(threshold, width))
 
 
-def linked_classes(
-    signed: DataFrame, threshold: float = 0.8, window: int = 64, confirm: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def linked_classes(signed: DataFrame, threshold: float = 0.8, window: int = 64, texts: DataFrame | None = None, width: int = 5) -> DataFrame:
     """``(id, class_id)`` of all documents that a chain of similarities of ``threshold`` or more
     joins to others; ``signed`` has one row per different signature.
 
     Each row of a bucket is first compared with the ``window`` rows before it, which joins
-    most of a large group; then what that left apart is compared in full. ``confirm`` keeps the
-    right ones of the pairs near the threshold; without it the signatures decide.
+    most of a large group; then what that left apart is compared in full. Where signatures
+    are too close to the threshold to tell, the ``texts`` (id, text) decide; without them the signatures do.
     """
-    unsure = UNSURE if confirm else 0.0
+    unsure = 0.0 if texts is None else UNSURE
     met = bucket_rows(signed)
     near = met.mapInPandas(_bucket_links(threshold, window, unsure), "a long, b long, sure boolean").distinct().checkpoint()
-    links = near.where("sure").select("a", "b")
-    if confirm:
-        links = links.unionByName(confirm(near.where("not sure").select("a", "b").distinct()))
-    classes = connected_components(links, "a", "b", "id", "class_id").checkpoint()
-    apart = straggler_links(met, signed, classes, threshold, window, unsure).checkpoint()
-    links = apart.where("sure").select("a", "b")
-    if confirm:
-        right = confirm(apart.where("not sure").select("a", "b").distinct())
-        for end in ("a", "b"):  # from documents to their classes
-            right = right.join(classes.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("class_id", end)).drop("class_id")
-        links = links.unionByName(right.select("a", "b"))
-    wider = connected_components(links, "a", "b", "class_id", "whole")
-    ids = classes.unionByName(wider.select(F.col("class_id").alias("id"), "class_id")).distinct()
-    return ids.join(wider, "class_id", "left").select("id", F.coalesce("whole", "class_id").alias("class_id"))
+    classes = connected_components(near.where("sure"), "a", "b", "id", "class_id").checkpoint()
+    links = near.unionByName(straggler_links(met, signed, classes, threshold, window, unsure)).checkpoint()
+    classes = connected_components(links.where("sure"), "a", "b", "id", "class_id")
+    if texts is None:
+        return classes
+    exact = exact_links(links, classes.checkpoint(), texts, threshold, width)
+    return connected_components(links.where("sure").unionByName(exact), "a", "b", "id", "class_id")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -263,7 +298,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int =
     """
     signed = signatures(docs, width).checkpoint()
     different = signed.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("id")).checkpoint()
-    classes = different.join(linked_classes(different, threshold, confirm=lambda pairs: exact_links(pairs, docs, threshold, width)), "id", "left").select("signature", F.coalesce("class_id", "id").alias("class_id"))
+    texts = docs.where(F.col("text").rlike(r"\S")).select(F.col("doc_id").alias("id"), "text")
+    classes = _with_class(different, linked_classes(different, threshold, texts=texts, width=width)).select("signature", "class_id")
     return signed.join(classes, "signature", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
