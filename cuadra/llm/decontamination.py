@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,57 +36,51 @@ def marked_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(first), rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARKS}]+", " "))
 
 
-def template_windows(rows: DataFrame, key: str, window: int, min_literal: int) -> DataFrame:
-    """Every run of ``window`` words: key, at (its place), template (a hash of the words with the
-    marked values left out) and slots (the marked words in order, or null).
+def template_windows(rows: DataFrame, key: str, sizes: Sequence[int], min_literal: int) -> DataFrame:
+    """Every run of as many words as ``sizes`` says: key, at (its place, from 0), template (a hash
+    of the words with the marked values left out) and slots (the marked words in order, or null).
 
     A run with a sentence's first word comes twice: with that word as it is, and as a name. Runs
     with fewer than ``min_literal`` words besides marked ones are hashed with their values.
+
+    Every word is hashed once. The last two bits of its number say what it is: 0 a word, 1 a
+    value, whose number is that of its mark, 2 the first word of a sentence. What a run hashes
+    to, and how many values it has, then follows from the numbers of its words.
     """
-    texts = rows.select(key, marked_text(F.col("text")).alias("_text"))
-
-    def template(text: Column) -> Column:
-        return F.split(F.regexp_replace(text, f"([{_MARKS}])[^ ]+", "$1"), " ")
-
-    words = texts.select(
-        key,
-        F.split("_text", " ").alias("_words"),
-        F.split(F.translate("_text", _MARKS, ""), " ").alias("_plain"),
-        template(F.translate("_text", _FIRST, "")).alias("_template"),
-        template(F.translate("_text", _FIRST, _NAME)).alias("_named"),
-        F.col("_text").rlike(f"[{_MARKS}]").alias("_open"),
-    )
 
-    def one(at: Column) -> Column:
-        marked = F.filter(F.slice("_words", at, window), lambda w: w < _AFTER_MARKS)
-        return F.struct(
-            at.alias("at"),
-            F.xxhash64(F.slice("_template", at, window)).alias("template"),
-            F.when(F.col("_open"), marked).alias("marked"),
-            F.when(F.col("_open"), F.xxhash64(F.slice("_named", at, window))).alias("named"),
-            F.when(F.col("_open"), F.xxhash64(F.slice("_plain", at, window))).alias("plain"),
-        )
-
-    # All arrays have one length. Naming each twice keeps the optimizer from moving its
-    # split into the lambda, where it would run once per window instead of once per text.
-    last = F.least(*map(F.size, ("_words", "_plain", "_template", "_named"))) - window + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), last))
-    # The outer form keeps the optimizer from testing the whole list for emptiness first.
-    runs = words.select(key, F.explode_outer(F.transform(starts, one)).alias("_w")).where("_w is not null").select(key, "_w.*")
-    marked = F.coalesce("marked", F.array().cast("array<string>"))
-    inside = F.filter(marked, lambda w: w < _FIRST)
-    names = F.transform(marked, lambda w: F.translate(w, _FIRST, _NAME))
-    few = lambda slots: window - F.size(slots) < min_literal
-    nothing = F.lit(None).cast("array<string>")
-    literal = F.struct(
-        F.when(few(inside), F.coalesce("plain", "template")).otherwise(F.col("template")).alias("template"),
-        F.when(~few(inside), inside).alias("slots"),
+    def number(w: Column) -> Column:
+        value, first = w < _FIRST, w < _AFTER_MARKS
+        shown = F.when(value, F.substring(w, 1, 1)).when(first, F.substring(w, 2, 1 << 20)).otherwise(w)
+        return F.xxhash64(shown).bitwiseAND(F.lit(-4)).bitwiseOR(F.when(value, 1).when(first, 2).otherwise(0).cast("long"))
+
+    name = F.xxhash64(F.lit(_NAME)).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(1).cast("long"))
+    words = rows.select(key, F.split(marked_text(F.col("text")), " ").alias("_words")).select("*", F.transform("_words", number).alias("_numbers"))
+    # side by side: the numbers from each place on, so that a row holds a run
+    beside = F.arrays_zip(*[F.slice("_numbers", k + 1, F.greatest(F.size("_numbers"), F.lit(1))).alias(f"w{k}") for k in range(max(sizes))])
+    places = words.select(key, "_words", F.posexplode(beside).alias("at", "_run")).select(
+        key, "_words", "at", *[F.col("_run")[f"w{k}"].alias(f"_w{k}") for k in range(max(sizes))]
     )
-    named = F.struct(F.col("named").alias("template"), names.alias("slots"))
-    both = (F.size(marked) > F.size(inside)) & ~few(marked)
-    plain = F.array(F.struct(F.col("template"), nothing.alias("slots")))
-    forms = F.when(F.size(marked) == 0, plain).when(both, F.array(literal, named)).otherwise(F.array(literal))
-    return runs.select(key, "at", F.inline(forms))
+
+    def forms(size: int) -> list[Column]:
+        run = [F.col(f"_w{k}") for k in range(size)]
+        values, firsts = (sum(F.shiftright(n.bitwiseAND(F.lit(1 << bit)), bit) for n in run) for bit in (0, 1))
+        own = F.xxhash64(F.translate(F.array_join(F.slice("_words", F.col("at") + 1, size), " "), _MARKS, ""))
+        named = [F.when(n.bitwiseAND(F.lit(2)) == 2, name).otherwise(n) for n in run]
+        whole = run[-1].isNotNull()
+        return [
+            F.struct(F.lit(size).alias("size"), F.lit(form).alias("form"), template.alias("template"))
+            for form, template in (
+                ("own", F.when(whole & (size - values < min_literal), own)),
+                ("values", F.when(whole & (size - values >= min_literal), F.xxhash64(F.lit(size), *run))),
+                ("names", F.when(whole & (firsts > 0) & (size - values - firsts >= min_literal), F.xxhash64(F.lit(size), *named))),
+            )
+        ]
+
+    runs = places.select(key, "_words", "at", F.inline(F.array(*[form for size in sizes for form in forms(size)]))).where("template is not null")
+    shown = F.concat(F.lit(" "), F.array_join(F.slice("_words", F.col("at") + 1, F.col("size")), " "))
+    shown = F.when(F.col("form") == "names", F.translate(shown, _FIRST, _NAME)).otherwise(shown)
+    slots = F.regexp_extract_all(shown, F.lit(f" ([{_NUMBER}{_UNIT}{_NAME}][^ ]+)"), F.lit(1))
+    return runs.select(key, "at", "template", F.when(F.col("form") != "own", slots).alias("slots"))
 
 
 def consistent(a: Column, b: Column) -> Column:
@@ -98,7 +95,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_liter
     Texts become templates in which those values are typed placeholders. All ``window``-word
     templates of the benchmark are joined by hash with all of the documents. An item of fewer
     words is one template of its own length. Where a template has placeholders, the values must
-    correspond one to one: a value that the item repeats must repeat in the document. With fewer
+    correspond one to one over all matching runs of a copy: a value that the item repeats must repeat
+    in the document. Runs with the item's own values count in any case. With fewer
     than ``min_literal`` words besides placeholders, the values must be the same.
 
     Returns one row per document and item: doc_id, item_id, windows (how many match) and
@@ -108,16 +106,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_liter
     """
     text = marked_text(F.col("text"))
     sized = benchmark.select("item_id", "text", F.when(text != "", F.least(F.size(F.split(text, " ")), F.lit(window))).alias("_size"))
-    hits = None
-    for size in sorted({window} | {r["_size"] for r in sized.where("_size is not null").select("_size").distinct().collect()}):
-        items = template_windows(sized.where(F.col("_size") == size), "item_id", size, min_literal).select(
-            "template", "item_id", F.col("slots").alias("item_slots")
-        ).distinct()
-        found = template_windows(docs, "doc_id", size, min_literal).join(broadcast_within(items, max_broadcast), "template")
-        hits = found if hits is None else hits.unionByName(found)
-    fits = consistent(F.coalesce("item_slots", F.array()), F.coalesce("slots", F.array()))
-    return hits.where(fits).groupBy("doc_id", "item_id").agg(
-        F.count_distinct("at").alias("windows"), F.min("at").alias("first_word")
+    sizes = sorted(r["_size"] for r in sized.where("_size is not null").select("_size").distinct().collect())
+    items = [template_windows(sized.where(F.col("_size") == size), "item_id", [size], min_literal) for size in sizes or [window]]
+    items = reduce(DataFrame.unionByName, items).select("template", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct()
+    found = template_windows(docs, "doc_id", sizes or [window], min_literal).join(broadcast_within(items, max_broadcast), "template")
+    # a copy keeps its distance to the item, so its runs are judged together
+    none = F.array().cast("array<string>")
+    runs = F.collect_set(F.struct("at", F.coalesce("item_slots", none).alias("item"), F.coalesce("slots", none).alias("doc")))
+    copies = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("_shift")).agg(runs.alias("_runs"))
+    item, doc = (F.flatten(F.transform("_runs", lambda r: r[side])) for side in ("item", "doc"))
+    right = F.when(consistent(item, doc), F.col("_runs")).otherwise(F.filter("_runs", lambda r: r["item"] == r["doc"]))
+    return copies.select("doc_id", "item_id", F.explode(right["at"]).alias("at")).groupBy("doc_id", "item_id").agg(
+        F.count_distinct("at").alias("windows"), (F.min("at") + 1).alias("first_word")
     )
 
 

@@ -104,9 +104,8 @@ def test_mix_meets_its_targets(docs, rows, empty):
 def test_token_files_give_back_every_text(spark, docs, rows, empty):
     from tokenizers import Tokenizer
 
-    odd = rows + [(300, "a   b \n\n c\t \td  ", None, None, 0, "", ""), (301, " lead <|endoftext|> it's ÜBER 12,5", None, None, 0, "", "")]
+    odd = rows + [(300, "a   b \n\n c\t \td  ", None, None, 0, "", ""), (301, " lead <|endoftext|> it's ÜBER 12,5", None, None, 0, "", ""), (302, "a<|endoftext|>b c", None, None, 0, "", "")]
     tokenizer = Tokenizer.from_file(token_files.byte_level_vocabulary())
-    tokenizer.encode_special_tokens = True
     want, at = [], 0
     for doc_id, text in sorted(((r[0], r[1] or "") for r in odd)):
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [0], "<u4")
@@ -244,6 +243,17 @@ def test_leaks_with_other_numbers_and_names(spark, docs, empty):
     assert decontamination.clean_documents(docs, bench).count() == docs.count()
 
 
+def test_values_of_a_copy_correspond_over_all_its_runs(spark):
+    # made-up questions; in the second text Tom becomes both Ann and Eva, in runs far apart
+    filler = "walked along the river until the old mill came into sight and then"
+    item = f"then Tom {filler} sat down with Tom {filler} slept"
+    texts = [(1, f"then Ann {filler} sat down with Ann {filler} slept"), (2, f"then Ann {filler} sat down with Eva {filler} slept".replace("river", "lake"))]
+    texts += [(3, "so " + item.replace("mill", "barn"))]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.windows for r in decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()}
+    assert found[1] == len(item.split()) - 7 and 3 in found and found.get(2, 0) < found[1]
+
+
 def test_leaks_of_short_runs_and_items(spark):
     # made-up questions
     bench = spark.createDataFrame([(1, "which of these seven green rivers is longest"), (2, "Name the tallest mountain"), (3, "What is 12 times 3")], "item_id long, text string")
@@ -296,6 +306,7 @@ def test_language_of_held_out_documents(spark, sf001, docs):
     odd = {r[0]: r[1] for r in docs.where("doc_id >= 200").select("doc_id", language.language_column(docs.text, prototypes)["lang_pred"]).collect()}
     assert odd == {200: "und", 201: "und", 202: "und", 203: "en"}
     assert language.learn_languages(docs.limit(0)) == {}
+    assert language.LetterProfiles(64, 1).vectors(["a", "\u4e2d", "I 2025", "2025", "", None])[1].tolist() == [True] * 3 + [False] * 3
 
 
 def test_neighbours_reach_the_exact_ones(spark):
