@@ -46,9 +46,10 @@ class LetterProfiles:
 
     def vectors(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """A unit vector for each text, and whether it has any letter."""
-        grams, counts = [], []
+        grams, counts, letters = [], [], []
         for text in texts:
             s = self.symbols(text or "")
+            letters.append(bool((s > 0).any()))
             s = np.concatenate([[0], s[(s > 0) | (np.roll(s, 1) > 0)], [0]])
             grams.append((s[:-2] * _SYMBOLS + s[1:-1]) * _SYMBOLS + s[2:])
             counts.append(len(grams[-1]))
@@ -62,8 +63,7 @@ class LetterProfiles:
         bound = a[seen // _SYMBOLS**2] * b[seen // _SYMBOLS % _SYMBOLS] * c[seen % _SYMBOLS]
         bundle = table.astype(np.float32) @ bound.astype(np.float32)
         length = np.linalg.norm(bundle, axis=1, keepdims=True)
-        letters = np.array([bool((g % _SYMBOLS > 0).any()) for g in grams])
-        return bundle / np.maximum(length, 1e-9), letters
+        return bundle / np.maximum(length, 1e-9), np.array(letters)
 
 
 def _slices(texts: pd.Series, most: int = 200) -> Iterator[list]:

@@ -30,7 +30,7 @@ FILE_FORMAT = {
 }
 
 # White space after a space: there the tokenizer's words don't simply start at the space.
-_UNEVEN = re.compile(r" \s| $")
+_UNEVEN = r" \s| $"
 # How byte-level vocabularies write a space at the start of a token.
 _SPACE = "\u0120"
 
@@ -48,7 +48,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(vocabulary), most, {}
-        self.tokenizer.encode_special_tokens = True
+        # a text that spells out a special token is encoded whole
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uneven = re.compile("|".join([_UNEVEN, *special]))
         self.spaced = np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
 
@@ -64,7 +66,7 @@ class _Encoder:
             self.known.update(zip(part, map(held.__getitem__, map(slice, starts, [*starts[1:], len(held)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        uneven = [bool(_UNEVEN.search(text)) for text in texts]
+        uneven = [bool(self.uneven.search(text)) for text in texts]
         pieces = [[text] if whole else text.split(" ") for text, whole in zip(texts, uneven)]
         rest = [p[1:] for p in pieces]
         wanted = set().union(*rest)
@@ -126,7 +128,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "n_tokens", "ids_crc32"]
             )
 
-    read = spark.read.parquet(path).select("doc_id", "ids").mapInArrow(digest, "doc_id long, n_tokens long, ids_crc32 long")
+    read = spark.read.parquet(path).select("doc_id", "ids").mapInArrow(digest, "doc_id long, n_tokens long, ids_crc32 long").checkpoint()  # the sort below reads it twice
     total = running_total(read, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "_end")
     return total.selectExpr("doc_id", "_end - n_tokens AS start", "n_tokens", "ids_crc32")
 
