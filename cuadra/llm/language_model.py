@@ -81,9 +81,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _WordKeys()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             two, one, word = _keyed([tokens(t) for t in batch.column("text").to_pylist()], keys)
             for size, context, follows in ((2, one, word), (3, two[two != 0], word[two != 0])):
                 order = np.lexsort((follows, context))

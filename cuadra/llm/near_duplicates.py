@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -108,13 +108,18 @@ class _Joined(dict):
             self[x] = x = self.get(up, up)
         return x
 
-    def join(self, a: int, b: int) -> bool:
-        """Whether ``a`` and ``b`` were apart until now."""
+    def links(self, a: int, others: Iterable[int], sure: bool) -> list[tuple[int, int, bool]]:
+        """The links that join ``a`` with all ``others``; each names the smallest ids of two groups
+        that were apart, so that chains stay short."""
+        found = []
         if len(self) > 1_000_000:
             self.clear()
-        a, b = self.root(a), self.root(b)
-        self[a] = b
-        return a != b
+        for b in others:
+            low, high = sorted((self.root(a), self.root(b)))
+            if low != high:
+                self[high] = low
+                found.append((high, low, sure))
+        return found
 
 
 def _bucket_links(threshold: float, window: int, unsure: float):
@@ -133,7 +138,7 @@ def _bucket_links(threshold: float, window: int, unsure: float):
                 if ids:
                     alike = (signs == table[i]).sum(axis=1)
                     for (least, sure), groups in zip(levels, joined):
-                        found.extend((doc, ids[j], sure) for j in np.flatnonzero(alike >= least) if groups.join(doc, ids[j]))
+                        found += groups.links(doc, [ids[j] for j in np.flatnonzero(alike >= least)], sure)
                 ids = (ids + [doc])[-window:]
                 signs = np.vstack([signs, table[i:i + 1]])[-window:]
             yield _links(found)
@@ -175,7 +180,7 @@ def _class_links(threshold: float, unsure: float):
             for mine, signature in zip(few["class_id"], few["signature"]):
                 alike = (table == np.frombuffer(signature, np.uint8)).sum(axis=1)
                 for (least, sure), groups in zip(levels, joined):
-                    found.extend((mine, c, sure) for c in np.unique(classes[alike >= least]).tolist() if groups.join(mine, c))
+                    found += groups.links(mine, np.unique(classes[alike >= least]).tolist(), sure)
         return _links(found)
 
     return compare
@@ -203,7 +208,7 @@ def _exact_class_links(threshold: float, width: int):
                 at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
                 both = np.bincount(owner[at], np.minimum(times[at], np.repeat(n, many)), len(texts))
                 alike = both / (sizes + n.sum() - both) >= threshold
-                found.extend((mine, c, True) for c in np.unique(classes[alike]).tolist() if joined.join(mine, c))
+                found += joined.links(mine, np.unique(classes[alike]).tolist(), True)
         return _links(found)
 
     return compare
@@ -278,10 +283,7 @@ def linked_classes(signed: DataFrame, threshold: float = 0.8, window: int = 64,
     near = met.mapInPandas(_bucket_links(threshold, window, unsure), "a long, b long, sure boolean").distinct().checkpoint()
     classes = connected_components(near.where("sure"), "a", "b", "id", "class_id").checkpoint()
     links = near.unionByName(straggler_links(met, signed, classes, threshold, window, unsure)).checkpoint()
-    classes = connected_components(links.where("sure"), "a", "b", "id", "class_id")
-    if texts is None:
-        return classes
-    exact = exact_links(links, classes.checkpoint(), texts, threshold, width)
+    exact = links.limit(0) if texts is None else exact_links(links, classes, texts, threshold, width)
     return connected_components(links.where("sure").unionByName(exact), "a", "b", "id", "class_id")
 
 

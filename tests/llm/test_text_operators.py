@@ -364,3 +364,25 @@ def test_url_parts_rules_and_verdicts(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
     assert {r.verdict for r in url_filter.judge_urls(pages.where("page_id >= 4")).collect()} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_pipeline_over_a_small_folder(spark, rows, tmp_path):
+    """Every stage takes copies, nulls, an empty and a long text; made-up labels and questions."""
+    import corpus_pipeline
+
+    kept = {r[0]: r for r in rows}
+    spark.createDataFrame(list(kept.values()), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    leaked = kept[203][1].split()[500:520]
+    spark.createDataFrame([(1, " ".join(leaked))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    left = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")], name
+        left.append({r.doc_id for r in docs.select("doc_id").collect()})
+    toxic, near, leaks, mixed = left
+    assert toxic == set(kept) and len(near & {i for i in range(160) if i % 20 in (3, 7)}) == 1
+    assert near - leaks == {203} and mixed <= leaks
+    index = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert index.count() == docs.count()
