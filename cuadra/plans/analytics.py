@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import month_start, ntz, ntz_literal
+from cuadra.functions.dates import date_literal, month_start, ntz, ntz_literal
+from cuadra.operators.merge import append_batch, read_merged
 from cuadra.operators.ordered import number_rows
 from cuadra.operators.rows import latest_rows
 from cuadra.plans.clinic import current_vouchers
+from cuadra.session import fresh_path
 from cuadra.sources import read_table
 
 
@@ -27,6 +31,39 @@ def distinct_patients_per_doctor_approx(spark: SparkSession, folder: str, lg_con
     return g.select("doctor_id", "year", F.hll_sketch_estimate("_sketch").cast("bigint").alias("patients_approx"))
 
 
+def _merged_sketches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("unit_id", "month").agg(F.hll_union_agg("patients").alias("patients"))
+
+
+def add_unit_patients(spark: SparkSession, folder: str, table: str, since: dt.date | str | None = None, lg_config_k: int = 14) -> None:
+    """Add a sketch of the patients per clinic unit and month to the stored ``table``.
+
+    Only vouchers dated ``since`` or later are read, so a new month costs what it holds. A month
+    that is added again changes nothing but for vouchers that came late. Vouchers are summed up
+    per doctor before they meet the doctors, so a busy doctor is one row a month.
+    """
+    vouchers = read_table(spark, folder, "voucher")
+    if since is not None:
+        vouchers = vouchers.where(F.col("voucher_date") >= date_literal(since))
+    each = vouchers.groupBy("doctor_id", month_start(F.col("voucher_date")).alias("month")).agg(F.hll_sketch_agg("patient_id", lg_config_k).alias("patients"))
+    units = read_table(spark, folder, "doctor").where("unit_id is not null").select("doctor_id", "unit_id")
+    append_batch(_merged_sketches(each.join(units, "doctor_id")), table, _merged_sketches)
+
+
+def unit_patients_rolling_year(spark: SparkSession, folder: str, table: str | None = None, since: dt.date | str | None = None) -> DataFrame:
+    """Approximate number of different patients of each clinic unit in the twelve months up to each month.
+
+    The stored monthly sketches are merged over the window, so a patient of several months counts
+    once. With the ``table`` of an earlier run, only vouchers from ``since`` on are read; without, all are.
+    """
+    table = table or fresh_path(spark, "tables", "unit_patients")
+    add_unit_patients(spark, folder, table, since)
+    months = read_merged(spark, table, _merged_sketches)
+    ends = F.explode(F.sequence(F.col("month"), F.least(F.add_months("month", 11), F.col("last")), F.expr("interval 1 month")))
+    spread = months.crossJoin(F.broadcast(months.agg(F.max("month").alias("last")))).select("unit_id", "patients", ends.alias("month"))
+    return _merged_sketches(spread).select("unit_id", "month", F.hll_sketch_estimate("patients").cast("bigint").alias("patients_approx"))
+
+
 def cost_quantiles_by_specialty_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 95th percentile of current voucher cost per specialty of
     the voucher's doctor (rank error at most n / accuracy), with the exact count."""

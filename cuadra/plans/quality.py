@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.ids import expected_check
 from cuadra.functions.text import joined_name, match_key
 from cuadra.operators.graph import connected_components
+from cuadra.session import ensure_checkpoint_dir
 from cuadra.sources import read_table
 
 PERSON_TABLES = (("doctor", "doctor_id"), ("patient", "patient_id"), ("debtor", "debtor_id"))
@@ -58,3 +59,29 @@ def patient_master_index(spark: SparkSession, folder: str) -> DataFrame:
     joined = connected_components(links, "patient_id", "first_id", "patient_id", "master_id")
     masters = people.select("patient_id").join(joined, "patient_id", "left").select("patient_id", F.coalesce("master_id", "patient_id").alias("master_id"))
     return masters.join(masters.groupBy("master_id").agg(F.count(F.lit(1)).alias("records")), "master_id").select("patient_id", "master_id", "records")
+
+
+def patient_typo_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, how many others have the same name and how many one that is a typing error away.
+
+    An error adds, drops or replaces a character or swaps two neighbours. Two such names become equal
+    when each loses at most one character, so every different name is looked up by what is
+    left of it without each of its characters. The names that meet there differ in one place only,
+    which keeps their number small however many patients there are.
+    """
+    ensure_checkpoint_dir(spark)
+    patients = read_table(spark, folder, "patient")
+    named = patients.select("patient_id", match_key(joined_name(F.col("first_name"), F.col("surname1"), F.col("surname2"))).alias("name"))
+    names = named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+    def without(at):  # place 0 leaves the name whole
+        rest = F.concat(F.substring("name", 1, at - 1), F.substring("name", at + 1, F.length("name")))
+        return F.struct(at.alias("at"), F.substring("name", at, F.lit(1)).alias("lost"), F.when(at == 0, F.col("name")).otherwise(rest).alias("rest"))
+
+    shorter = names.select("name", "n", F.inline(F.transform(F.sequence(F.lit(0), F.length("name")), without)))
+    other = shorter.select("rest", F.col("name").alias("other"), F.col("n").alias("others"), F.col("at").alias("other_at"), F.col("lost").alias("other_lost"))
+    swapped = (F.abs(F.col("at") - F.col("other_at")) == 1) & (F.col("lost") == F.col("other_lost"))
+    one_error = (F.col("at") == 0) | (F.col("other_at") == 0) | (F.col("at") == F.col("other_at")) | swapped
+    near = shorter.join(other, "rest").where((F.col("name") != F.col("other")) & one_error).select("name", "other", "others").distinct()
+    counts = names.join(near.groupBy("name").agg(F.sum("others").alias("near")), "name", "left")
+    return named.join(counts, "name").select("patient_id", (F.col("n") - 1).alias("same_name"), F.coalesce("near", F.lit(0)).cast("bigint").alias("near_name"))

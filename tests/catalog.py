@@ -77,6 +77,8 @@ QUERIES = {
 }
 
 UNCHECKED_BY_SQL = {
+    "unit_patients_rolling_year": analytics.unit_patients_rolling_year,
+    "patient_typo_index": quality.patient_typo_index,
     "orphan_payment_match": payments.orphan_payment_match,
     "card_spend_patterns": cards.card_spend_patterns,
     "unit_demand_forecast": analytics.unit_demand_forecast,
