@@ -1,4 +1,4 @@
-"""Connected components of a link table, without gathering links on the driver."""
+"""Connected components and walk shares of a link table, without gathering links on the driver."""
 
 from __future__ import annotations
 
@@ -46,3 +46,30 @@ def connected_components(links: DataFrame, a: str, b: str, node: str = "node", c
         before, now = now, _fingerprint(edges)
     roots = edges.select(F.col("v").alias(node), F.col("v").alias(component)).distinct()
     return edges.select(F.col("u").alias(node), F.col("v").alias(component)).union(roots)
+
+
+def walk_shares(nodes: DataFrame, links: DataFrame, a: str, b: str, weight: str, follow: float = 0.85, error: float = 1e-9, name: str = "score") -> DataFrame:
+    """``nodes`` with each node's share of the steps of an endless random walk over them.
+
+    ``nodes`` has the one column ``a``, without nulls or repeats; ``links`` has one row per pair of
+    nodes. With probability ``follow`` a step takes one of the node's links from ``a`` to ``b``,
+    chosen by ``weight``. Otherwise, and always from a node without links, it goes to any node.
+
+    Each pass sends every node's share along its links. A pass shrinks what is still wrong
+    by ``follow`` at least, so passes stop once all shares together are off by at most
+    ``error``, after a number of passes that the size of the graph doesn't raise. Only two sums reach the driver.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    sums = links.groupBy(a).agg(F.sum(weight).alias("_sum"))
+    links = links.join(sums, a).select(a, b, (F.col(weight) / F.col("_sum")).alias("_part")).checkpoint()
+    many = nodes.count()
+    shares = nodes.join(sums, a, "left").select(a, F.col("_sum").isNull().alias("_ends"), F.lit(1.0 / max(many, 1)).alias(name)).checkpoint()
+    change = float(many > 0)
+    while change * follow > error * (1 - follow):
+        stuck = shares.where("_ends").agg(F.coalesce(F.sum(name), F.lit(0.0))).first()[0]
+        sent = links.join(shares, a).groupBy(F.col(b).alias(a)).agg(F.sum(F.col("_part") * F.col(name)).alias("_sent"))
+        anywhere = (1 - follow + follow * stuck) / many
+        moved = shares.join(sent, a, "left").withColumn("_new", anywhere + follow * F.coalesce("_sent", F.lit(0.0))).checkpoint()
+        change = moved.agg(F.sum(F.abs(F.col("_new") - F.col(name)))).first()[0]
+        shares = moved.select(a, "_ends", F.col("_new").alias(name))
+    return shares.select(a, name)

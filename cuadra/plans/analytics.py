@@ -108,13 +108,13 @@ def voucher_number_sequence(spark: SparkSession, folder: str, start: int = 1, st
     return n.select("seq", "voucher_id", "doctor_id", "patient_id", "voucher_date", "visit_time", "cost", "recorded_at")
 
 
-def unit_demand_forecast(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
+def unit_demand_forecast(spark: SparkSession, folder: str, year: int = 2026, seed: int = 0) -> DataFrame:
     """Each clinic unit's expected vouchers and revenue in every month of ``year``.
 
     Only rows recorded before the year count. A unit's yearly level is the mean of its past
     years, each weighing four fifths of the next; the months share it as they do over all
     units together, which is steadier than the past months of one small unit. Nothing is
-    drawn at random, so a rerun gives the same forecast.
+    drawn at random, so a rerun gives the same forecast with any ``seed``.
     """
     start = ntz_literal(f"{year}-01-01")
     known = latest_rows(read_table(spark, folder, "voucher").where(ntz(F.col("recorded_at")) < start), "voucher_id", "recorded_at")

@@ -289,6 +289,13 @@ def patient_year_over_year(spark: SparkSession, folder: str, year: int = 2025) -
     return g.select("patient_id", F.col("count_now").cast("bigint"), F.col("count_prev").cast("bigint"), "spend_now", "spend_prev", (F.col("count_now") - F.col("count_prev")).cast("bigint").alias("change"))
 
 
+def visit_minute(c) -> F.Column:
+    """The minute of the day of a text visit time, h:mm or hh:mm from 0:00 to 23:59, after trimming spaces."""
+    t = F.trim(c)
+    clock = F.when(t.rlike(r"\A([01]?[0-9]|2[0-3]):[0-5][0-9]\z"), F.split(t, ":"))
+    return clock[0].cast("int") * 60 + clock[1].cast("int")
+
+
 def visit_hour(c) -> F.Column:
     """The hour of a text visit time, h:mm or hh:mm with hour 0-23, after trimming spaces."""
     t = F.trim(c)
@@ -313,15 +320,17 @@ def unpaid_aging(spark: SparkSession, folder: str, as_of: dt.date | str = "2026-
     cur = current_vouchers(spark, folder).where(F.col("voucher_date") <= day)
     pay = read_table(spark, folder, "payment").where(F.col("paid_at") <= F.lit(as_date(as_of).isoformat() + " 00:00:00").cast("timestamp_ntz"))
     unpaid = without_match(cur, pay, "voucher_id")
-    d = read_table(spark, folder, "doctor").select("doctor_id", "unit_id")
-    j = unpaid.join(d, "doctor_id").join(F.broadcast(_units(spark, folder).select("unit_id")), "unit_id")
     age = F.datediff(day, F.col("voucher_date"))
     bucket = None
     for lo, hi, name in AGING_BUCKETS:
         cond = age.between(lo, hi)
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     bucket = bucket.otherwise(F.lit(">365"))
-    return j.groupBy("unit_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("vouchers"), F.coalesce(F.sum("cost"), F.lit(0)).cast("bigint").alias("amount"))
+    # a busy doctor is one row a bucket before the join
+    each = unpaid.groupBy("doctor_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("_n"), F.sum("cost").alias("_cost"))
+    d = read_table(spark, folder, "doctor").select("doctor_id", "unit_id")
+    j = each.join(d, "doctor_id").join(F.broadcast(_units(spark, folder).select("unit_id")), "unit_id")
+    return j.groupBy("unit_id", "bucket").agg(F.sum("_n").alias("vouchers"), F.coalesce(F.sum("_cost"), F.lit(0)).cast("bigint").alias("amount"))
 
 
 def specialty_revenue_allocated(spark: SparkSession, folder: str) -> DataFrame:

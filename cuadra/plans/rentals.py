@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import (
@@ -259,3 +259,30 @@ def property_lease_orphans(spark: SparkSession, folder: str) -> DataFrame:
     )
     unknown = lease.join(props, "property_id", "left_anti").select(F.lit("UNKNOWN_PROPERTY").alias("kind"), "property_id", "lease_id")
     return never.unionByName(unknown)
+
+
+def lease_survival(spark: SparkSession, folder: str, as_of: dt.date | str = "2026-06-30") -> DataFrame:
+    """Per property type, the share of leases expected to last each number of 365-day years.
+
+    The product-limit estimate: a lease still running on ``as_of`` counts among those that could
+    end up to its present length, and not beyond. Leases are counted per type and length
+    first, so what is ordered has at most one row per type and day.
+    """
+    day = date_literal(as_of)
+    lease = read_table(spark, folder, "lease").dropDuplicates(["lease_id"]).where(
+        (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    )
+    ended = F.coalesce(F.col("end_date") <= day, F.lit(False))
+    length = F.datediff(F.when(ended, F.col("end_date")).otherwise(day), "start_date")
+    each = lease.groupBy("property_id", length.alias("length")).agg(F.count(F.lit(1)).alias("leases"), F.count_if(ended).alias("ended"))
+    types = read_table(spark, folder, "property").select("property_id", "type_code")
+    lengths = each.join(types, "property_id", "left").groupBy("type_code", "length").agg(F.sum("leases").alias("leases"), F.sum("ended").alias("ended"))
+    # a row without leases at the end of each year reads the curve there
+    last = lengths.groupBy("type_code").agg(F.floor(F.max("length") / 365).cast("int").alias("years")).where("years > 0")
+    marks = last.select("type_code", F.explode(F.sequence(F.lit(1), "years")).alias("year")).select(
+        "type_code", (F.col("year") * 365).alias("length"), F.lit(0).alias("leases"), F.lit(0).alias("ended"), "year"
+    )
+    by_type = Window.partitionBy("type_code")
+    curve = lengths.unionByName(marks, allowMissingColumns=True).withColumn("at_risk", F.sum("leases").over(by_type.orderBy(F.col("length").desc())))
+    stays = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_type.orderBy("length"))
+    return curve.withColumn("survival", stays).where("year is not null").select("type_code", "year", "at_risk", "survival")

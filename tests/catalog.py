@@ -1,6 +1,6 @@
 """The queries under test, by name, with the parameters they run with."""
 
-from cuadra.plans import analytics, cards, clinic, ingest, layouts, models, payments, products, quality, rentals
+from cuadra.plans import analytics, cards, clinic, ingest, layouts, models, payments, products, quality, receivables, referrals, rentals
 from cuadra.streaming import jobs as streams
 
 QUERIES = {
@@ -14,6 +14,7 @@ QUERIES = {
     "tenant_lease_history": rentals.tenant_lease_history,
     "property_lease_orphans": rentals.property_lease_orphans,
     "lease_vacancy_gaps": rentals.lease_vacancy_gaps,
+    "lease_survival": rentals.lease_survival,
     "lease_ingest": ingest.lease_ingest,
     "lease_rejects": ingest.lease_rejects,
     "doctor_revenue": products.doctor_revenue,
@@ -66,6 +67,7 @@ QUERIES = {
     "txn_instalment_ingest": ingest.txn_instalment_ingest,
     "revenue_restatement": clinic.revenue_restatement,
     "patient_master_index": quality.patient_master_index,
+    "clinic_receivables": receivables.clinic_receivables,
     "payment_voucher_version": payments.payment_voucher_version,
     "card_nightly_refresh": products.card_nightly_refresh,
     "voucher_revenue_stream": streams.voucher_revenue_stream,
@@ -77,6 +79,7 @@ QUERIES = {
 }
 
 UNCHECKED_BY_SQL = {
+    "doctor_referral_rank": referrals.doctor_referral_rank,
     "unit_patients_rolling_year": analytics.unit_patients_rolling_year,
     "patient_typo_index": quality.patient_typo_index,
     "orphan_payment_match": payments.orphan_payment_match,
