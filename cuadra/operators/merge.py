@@ -3,10 +3,12 @@
 Every batch is written to a new folder and becomes visible by a commit marker written after
 its data. Nothing stored is ever changed or removed, so a run that stops at any point leaves
 the table as it was before or after the batch, and a batch costs what it holds. Reading
-merges the deltas by a rule of the table (``latest``, or a sum). After ``compact_after``
-deltas the merged rows are written once as a new base, committed the same way; readers then
-start from the newest base. Folders that a base covers can be deleted by the operator's
-retention policy. One writer at a time per table.
+merges the deltas by a rule of the table (``latest``, or a sum), which must give the same rows
+when some deltas are merged first. More than ``compact_after`` deltas in a row are merged into one
+folder of the next tier, as many of those into one of the tier above, and so on. So a row is
+rewritten once per tier, and the number of tiers grows with the logarithm of the number of
+batches. Merged folders are committed the same way, and the folders they cover can be deleted by
+the operator's retention policy. One writer at a time per table.
 
 Batches carry a number. A batch that is written again under its number, as a stream does
 after a stop, takes the place of its first attempt and is not counted twice.
@@ -28,11 +30,12 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class Part(NamedTuple):
-    """A committed folder: a base (all batches up to ``batch``) or the delta of one batch."""
+    """A committed folder with the batches ``first`` to ``last``: one batch's delta (tier 0), or merged ones."""
 
-    batch: int
+    first: int
+    last: int
+    tier: int
     written: int
-    kind: str
     path: str
 
 
@@ -43,22 +46,23 @@ def _committed(spark: SparkSession, table: str) -> list[Part]:
     parts = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(("base-", "delta-")) and fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
-            kind, batch, written, _ = name.split("-")
-            parts.append(Part(int(batch), int(written), kind, f"{table.rstrip('/')}/{name}"))
-    return sorted(parts)
+        if name.startswith("batches-") and fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
+            parts.append(Part(*map(int, name.split("-")[1:5]), f"{table.rstrip('/')}/{name}"))
+    return parts
 
 
 def live_parts(spark: SparkSession, table: str) -> list[Part]:
-    """The folders that make up the table now: the newest base and the last attempt of each later batch."""
-    parts = _committed(spark, table)
-    bases = [p for p in parts if p.kind == "base"]
-    deltas = {p.batch: p for p in parts if p.kind == "delta" and not (bases and p.batch <= bases[-1].batch)}
-    return bases[-1:] + list(deltas.values())
+    """The folders that make up the table now, oldest batches first: of each batch the highest
+    tier that holds it, and there the last attempt."""
+    live: list[Part] = []
+    for part in sorted(_committed(spark, table), key=lambda p: (-p.tier, -p.written)):
+        if not any(p.first <= part.first and part.last <= p.last for p in live):
+            live.append(part)
+    return sorted(live)
 
 
-def _write(rows: DataFrame, table: str, kind: str, batch: int) -> None:
-    path = f"{table.rstrip('/')}/{kind}-{batch:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _write(rows: DataFrame, table: str, first: int, last: int, tier: int) -> None:
+    path = f"{table.rstrip('/')}/batches-{first:012d}-{last:012d}-{tier:02d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     rows.write.mode("errorifexists").parquet(path)
     fs, marker = _fs(rows.sparkSession, path + "/" + COMMIT_MARKER)
     fs.create(marker, False).close()
@@ -74,14 +78,14 @@ def append_batch(rows: DataFrame, table: str, merge: Merge, batch: int | None =
     """Commit ``rows`` as batch number ``batch`` (default: the next one)."""
     spark = rows.sparkSession
     parts = live_parts(spark, table)
-    last = max((p.batch for p in parts), default=-1)
-    number = last + 1 if batch is None else batch
-    if parts and parts[0].kind == "base" and number <= parts[0].batch:
-        return  # written before, and part of the base by now
-    _write(rows, table, "delta", number)
-    parts = live_parts(spark, table)
-    if len(parts) > compact_after:
-        _write(read_merged(spark, table, merge), table, "base", max(p.batch for p in parts))
+    number = max((p.last for p in parts), default=-1) + 1 if batch is None else batch
+    if any(p.tier and number <= p.last for p in parts):
+        return  # written before, and merged with others by now
+    _write(rows, table, number, number, 0)
+    tier = 0
+    while len(run := [p for p in live_parts(spark, table) if p.tier == tier]) > compact_after:
+        tier += 1
+        _write(merge(spark.read.parquet(*[p.path for p in run])), table, run[0].first, run[-1].last, tier)
 
 
 def latest(key: str | list[str], order: str) -> Merge:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import completed_years, date_literal
 from cuadra.plans.clinic import current_vouchers, insurers_with_system, visit_hour
-from cuadra.session import work_path
-from cuadra.sources import read_table
+from cuadra.session import ensure_checkpoint_dir, work_path
+from cuadra.sources import codes, read_table
 
 
 def _save_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
@@ -48,12 +48,18 @@ def voucher_features(spark: SparkSession, folder: str) -> DataFrame:
         F.month("voucher_date").cast("double").alias("month"),
         F.coalesce(completed_years(F.col("birth_date"), F.col("voucher_date")), F.lit(-1)).cast("double").alias("age"),
         F.col("birth_date").isNull().cast("double").alias("patient_unknown"),
-        F.coalesce(F.col("insurer_id").cast("string"), F.lit("none")).alias("insurer"),
+        F.when(F.col("system_code").isNotNull(), F.col("insurer_id").cast("string")).otherwise("none").alias("insurer"),
         F.coalesce(F.col("system_code"), F.lit("none")).alias("system"),
-        F.coalesce(F.col("doctor_id").cast("string"), F.lit("none")).alias("doctor"),
     )
 
 
+def _fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` stored in partitions and an order that depend on ``key`` alone, so that a model fitted to them comes out the same again."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, key).sortWithinPartitions(key).checkpoint()
+
+
 def voucher_payment_risk(
     spark: SparkSession, folder: str, train_before: str = "2025-07-01", score_from: str = "2025-07-01", score_to: str = "2026-06-30",
     model_path: str | None = None, seed: int = 42,
@@ -61,21 +67,22 @@ def voucher_payment_risk(
     """Probability that a voucher stays unpaid, for the vouchers dated in the scoring
     window, learned from the vouchers before ``train_before``.
 
-    Gradient-boosted trees over visit-time attributes only (never payment data). The
+    Gradient-boosted trees over visit-time attributes only (never payment data). Categories
+    come from the code book, so their number doesn't grow with the clinic. The
     fitted pipeline and the area under the ROC curve on the scored rows are stored under
     ``model_path``.
     """
-    feats = voucher_features(spark, folder)
+    feats = _fixed_order(voucher_features(spark, folder).where(F.col("voucher_date") <= date_literal(max(train_before, score_to))), "voucher_id")
     train = feats.where(F.col("voucher_date") < date_literal(train_before))
     score = feats.where((F.col("voucher_date") >= date_literal(score_from)) & (F.col("voucher_date") <= date_literal(score_to)))
-    cats = ["insurer", "system", "doctor"]
+    cats = ["insurer", "system"]
     stages = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep", stringOrderType="alphabetAsc") for c in cats]
     stages.append(OneHotEncoder(inputCols=[c + "_ix" for c in cats], outputCols=[c + "_oh" for c in cats], handleInvalid="keep"))
     numeric = ["cost", "cost_missing", "hour", "weekday", "month", "age", "patient_unknown"]
     stages.append(VectorAssembler(inputCols=numeric + [c + "_oh" for c in cats], outputCol="features"))
     stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed))
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(score).withColumn("risk", vector_to_array("probability")[1])
+    scored = model.transform(score).select("voucher_id", "label", "rawPrediction", vector_to_array("probability")[1].alias("risk")).checkpoint()
     path = model_path or work_path(spark, "models", "voucher_payment_risk")
     model.write().overwrite().save(path + "/model")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
@@ -158,9 +165,12 @@ def _default_features(spark: SparkSession, folder: str, cutoff: dt.date, horizon
         F.sum("_open").alias("open"), F.sum("_owed").alias("owed"), F.sum("_upcoming").alias("upcoming"), F.sum("_will_miss").alias("will_miss"),
         F.sum("_txns").alias("txns"), F.sum("_spend").alias("spend"),
     )
-    g = g.where(F.col("upcoming") > 0)
+    work = codes(spark, folder, "occupation", ("code_id", "code"))
+    debtors = read_table(spark, folder, "debtor").join(F.broadcast(work), F.col("occupation_id") == F.col("code_id"), "left")
+    g = g.where(F.col("upcoming") > 0).join(debtors.select("debtor_id", F.coalesce("code", F.lit("none")).alias("occupation")), "debtor_id")
     return g.select(
         "debtor_id",
+        "occupation",
         (F.col("will_miss") > 0).cast("double").alias("label"),
         F.col("cards").cast("double"),
         F.log1p(F.col("limit").cast("double")).alias("log_limit"),
@@ -181,10 +191,17 @@ def instalment_default_forecast(
     ``as_of``. The model learns from the same features one year earlier, whose outcomes are
     known; the held-out AUC at ``as_of`` is stored with the model."""
     cutoff = dt.date.fromisoformat(as_of)
-    train = _default_features(spark, folder, cutoff - dt.timedelta(days=365), horizon_days)
-    test = _default_features(spark, folder, cutoff, horizon_days)
+    train = _fixed_order(_default_features(spark, folder, cutoff - dt.timedelta(days=365), horizon_days), "debtor_id")
+    test = _fixed_order(_default_features(spark, folder, cutoff, horizon_days), "debtor_id")
     cols = ["cards", "log_limit", "missed_share", "open", "log_owed", "utilization", "txns", "log_spend", "upcoming"]
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), GBTClassifier(labelCol="label", maxIter=30, maxDepth=3, seed=seed)])
+    pipe = Pipeline(
+        stages=[
+            StringIndexer(inputCol="occupation", outputCol="occupation_ix", handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCol="occupation_ix", outputCol="occupation_oh"),
+            VectorAssembler(inputCols=[*cols, "occupation_oh"], outputCol="features"),
+            GBTClassifier(labelCol="label", maxIter=30, maxDepth=3, seed=seed),
+        ]
+    )
     model = pipe.fit(train)
     scored = model.transform(test).withColumn("probability_miss", vector_to_array("probability")[1])
     path = model_path or work_path(spark, "models", "instalment_default_forecast")

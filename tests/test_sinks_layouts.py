@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadra.operators import merge
-from cuadra.operators.merge import append_batch, live_parts, upsert_latest
+from cuadra.operators.merge import append_batch, live_parts, read_merged, upsert_latest
 from cuadra.operators.layout import file_audit
 from cuadra.operators.sinks import read_stored, replace_table, truncate_reload
 from cuadra.plans import layouts
@@ -126,7 +126,7 @@ def test_a_merge_stopped_at_any_step_leaves_the_old_or_the_new_table(spark, tmp_
         monkeypatch.setattr(merge, "_fs", find)
         assert read() in ((old, new) if stopped else (new,))
         old = read()
-    assert not stopped and live_parts(spark, table)[0].kind == "base"
+    assert not stopped and live_parts(spark, table)[0].tier == 1
 
 
 def test_a_batch_written_again_counts_once(spark, tmp_path):
@@ -145,3 +145,15 @@ def test_commit_metadata_travels_with_the_version(spark, tmp_path):
     replace_table(spark.range(1), table, meta={"batch": 7})
     replace_table(spark.range(2), table, meta={"batch": 8})
     assert version_meta(spark, table) == {"batch": 8}
+
+
+def test_many_small_batches_are_rewritten_once_per_tier(spark, tmp_path):
+    table, total = str(tmp_path / "sums"), lambda rows: rows.groupBy("k").agg(F.sum("t").alias("t"))
+    for number in range(30):
+        append_batch(spark.createDataFrame([(number, 1), (-1, 1)], "k long, t long").coalesce(1), table, total, number, compact_after=2)
+    append_batch(spark.createDataFrame([(0, 99)], "k long, t long"), table, total, 5, compact_after=2)  # written before
+    assert {r.k: r.t for r in read_merged(spark, table, total).collect()} == {-1: 30} | {k: 1 for k in range(30)}
+    parts = live_parts(spark, table)
+    assert [(p.first, p.last, p.tier) for p in parts] == [(0, 26, 3), (27, 29, 1)]
+    written = spark.read.parquet(*[str(p) for p in tmp_path.glob("sums/batches-*")]).where("k >= 0").count()
+    assert written == 30 + 30 + 27 + 27  # each row once by itself and once per tier
