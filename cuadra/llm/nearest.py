@@ -47,19 +47,17 @@ def link_centres(centres: np.ndarray, links: int = 16, seed: int = 3) -> np.ndar
 
 
 def search_centres(centres: np.ndarray, links: np.ndarray, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's ``beam`` nearest centres found by walking along links, nearest first, and their distances.
-
-    A beam so wide that the walk would see about all centres compares them all instead.
-    """
+    """Each vector's ``beam`` nearest centres found by walking along links, nearest first, and their distances."""
     n, beam = len(vectors), min(beam, len(centres))
-    if 3 * beam * links.shape[1] >= len(centres):
-        near = vectors @ centres.T
-        top = np.argsort(-near, axis=1, kind="stable")[:, :beam]
-        return top, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, top, axis=1), 0))
+    step = max(1, 20_000 // beam)  # vectors at a time, to bound the memory of a wide beam
+    if n > step:
+        parts = [search_centres(centres, links, vectors[at:at + step], beam) for at in range(0, n, step)]
+        return np.vstack([p[0] for p in parts]), np.vstack([p[1] for p in parts])
     best = np.tile(np.linspace(0, len(centres) - 1, beam).astype(np.int64), (n, 1))
     while True:
         around = np.sort(np.hstack([best, links[best].reshape(n, -1)]), axis=1)
-        near = np.einsum("nd,nkd->nk", vectors, centres[around])
+        # a few columns at a time, as each names a whole centre per vector
+        near = np.hstack([np.einsum("nd,nkd->nk", vectors, centres[around[:, at:at + beam]]) for at in range(0, around.shape[1], beam)])
         near[:, 1:][around[:, 1:] == around[:, :-1]] = -2  # named twice
         top = np.argsort(-near, axis=1, kind="stable")[:, :beam]
         found = np.take_along_axis(around, top, axis=1)
@@ -68,16 +66,20 @@ def search_centres(centres: np.ndarray, links: np.ndarray, vectors: np.ndarray,
         best = found
 
 
-def _listed(rows: DataFrame, graph, most: int, ratio: float | None = None) -> DataFrame:
-    """``id, v, list``: each vector in its ``most`` nearest lists, or those of them that are at
-    most ``ratio`` times as far as the first."""
+def _listed(rows: DataFrame, graph, most: int, ratio: float, held: np.ndarray | None = None, enough: int = 0) -> DataFrame:
+    """``id, v, list``: each vector in those of its ``most`` nearest lists that are at most
+    ``ratio`` times as far as the first; and in further ones until they hold ``enough`` rows, by
+    the lists' sizes ``held``."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 found, far = search_centres(*graph.value, _directions(part["v"]), max(most, 8))
-                keep = np.ones_like(far[:, :most], bool) if ratio is None else far[:, :most] <= ratio * far[:, :1] + 1e-9
+                keep = far[:, :most] <= ratio * far[:, :1] + 1e-9
+                if held is not None:
+                    before = held[found[:, :most]]
+                    keep |= before.cumsum(axis=1) - before < enough
                 row, col = np.nonzero(keep)
                 yield pd.DataFrame({"id": part["id"].to_numpy()[row], "v": part["v"].to_numpy()[row], "list": found[row, col]})
 
@@ -111,28 +113,34 @@ def lists_of_nearest(vectors: DataFrame, posted: DataFrame, asked: np.ndarray, k
     return [(r["asked"], set(r["lists"])) for r in rows]
 
 
-def enough_probes(centres: np.ndarray, links: np.ndarray, asked: np.ndarray, nearest: list[tuple[int, set[int]]], recall: float, probes: int) -> int:
-    """How many lists to read, from ``probes`` on, so that the share ``recall`` of ``nearest`` is in them."""
-    while probes < len(centres):
-        read = [set(row) for row in search_centres(centres, links, asked, probes)[0].tolist()]
-        if sum(not lists.isdisjoint(read[row]) for row, lists in nearest) >= recall * len(nearest):
-            break
-        probes += (probes + 1) // 2
-    return min(probes, len(centres))
+def enough_ratio(centres: np.ndarray, links: np.ndarray, asked: np.ndarray, nearest: list[tuple[int, set[int]]], recall: float, most: int) -> tuple[float, int]:
+    """How many times as far as its nearest list a query has to read for the share ``recall`` of
+    ``nearest`` to be in what it reads, and how many lists it may find, from ``most`` on."""
+    while True:
+        found, far = search_centres(centres, links, asked, most)
+        ratios = (far + 1e-9) / (far[:, :1] + 1e-9)
+        # the list that holds a neighbour and is read first
+        needed = np.sort([np.where(np.isin(found[row], list(lists)), ratios[row], np.inf).min() for row, lists in nearest])
+        ratio = needed[int(np.ceil(recall * len(needed))) - 1] if len(needed) else 1.0
+        if ratio < np.inf or most >= len(centres):
+            return float(ratio), min(most, len(centres))
+        most += (most + 1) // 2
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, list_size: int = 500, copies: int = 4, copy_ratio: float = 1.1,
-    probes: int = 24, recall: float = 0.95, tests: int = 200, max_sample: int = 20_000, max_lists: int = 4_096, seed: int = 3,
+    probes: int = 24, recall: float = 0.97, tests: int = 200, max_sample: int = 20_000, max_lists: int = 4_096, seed: int = 3,
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine (both: vec_id, embedding).
 
     Cluster centres are fitted on a sample of at most about ``max_sample`` vectors and linked
     to a graph that every task holds. All vectors go to posting lists: those near a border
     to several, up to ``copies``, whose centres are at most ``copy_ratio`` times as far as the
-    nearest. A query reads its nearest lists: ``probes``, or as many more as it takes to find the
-    share ``recall`` of the true neighbours of ``tests`` of the queries, which are compared with
-    all vectors. A list of more than four times ``list_size`` is split by id and all its
+    nearest. A query finds its nearest lists along the graph and reads those within a ratio
+    of the nearest one's distance. The ratio is the smallest that finds the share ``recall`` of the
+    true neighbours of ``tests`` of the queries, which are compared with all vectors; if
+    ``probes`` lists are too few for it, more are looked for. Small lists are read until they
+    hold ``k`` other vectors. A list of more than four times ``list_size`` is split by id and all its
     parts are read, so no task holds a crowded region. Equal vectors are stored once, with
     their ``k`` + 1 smallest ids, as no other of them can be among the nearest; equal queries
     are asked once.
@@ -164,15 +172,18 @@ def nearest_neighbours(
     different = different.withColumn("id", F.col("ids")[0]).checkpoint()
     questions = asked.groupBy("v").agg(F.min("id").alias("id"))
     posted = _listed(different.select("id", "v"), graph, copies, copy_ratio).checkpoint()
-    if probes < len(centres):
-        tried = questions.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(tests).select("v").toPandas()["v"]
-        if len(tried):
-            tried = _directions(tried)
-            probes = enough_probes(centres, links, tried, lists_of_nearest(different, posted, tried, k), recall, probes)
+    tried = questions.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(tests).select("v").toPandas()["v"]
+    ratio = 1.0
+    if len(tried):
+        tried = _directions(tried)
+        ratio, probes = enough_ratio(centres, links, tried, lists_of_nearest(different, posted, tried, k), recall, probes)
+    held = np.zeros(len(centres), np.int64)
+    for r in posted.groupBy("list").count().collect():  # at most max_lists rows
+        held[r["list"]] = r["count"]
     parts = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (4 * list_size)).cast("long").alias("parts"))
     parts = F.broadcast(parts)  # one row per list, at most max_lists
     stored = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
-    read = _listed(questions, graph, probes).join(parts, "list").withColumn(
+    read = _listed(questions, graph, probes, ratio, held, copies * (k + 1)).join(parts, "list").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     ).drop("parts")
 

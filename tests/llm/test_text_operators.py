@@ -347,6 +347,21 @@ def test_neighbours_are_found_among_many_lists(spark):
     assert len(got) == 600 and len(exact & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(exact)
 
 
+def test_centres_are_found_along_links_and_chosen_by_distance():
+    rng = np.random.default_rng(9)
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    centres, asked = unit(rng.normal(size=(3000, 16))), unit(rng.normal(size=(100, 16)))
+    links = nearest.link_centres(centres)
+    found, far = nearest.search_centres(centres, links, asked, 24)
+    exact = np.argsort(-(asked @ centres.T), axis=1)[:, :24]
+    assert np.mean([len(set(a) & set(b)) / 24 for a, b in zip(found.tolist(), exact.tolist())]) > 0.9
+    assert far == pytest.approx(np.linalg.norm(asked[:, None] - centres[found], axis=2), abs=1e-6)
+    held = [(row, {int(lists[2])}) for row, lists in enumerate(found)]  # a neighbour in each third list
+    assert nearest.enough_ratio(centres, links, asked, held, 1.0, 24) == (pytest.approx(max(far[:, 2] / far[:, 0])), 24)
+    held[0] = (0, {int(np.argmin(asked[0] @ centres.T))})  # in the farthest list
+    assert nearest.enough_ratio(centres, links, asked, held, 0.99, 24)[1] == 24 < nearest.enough_ratio(centres, links, asked, held, 1.0, 24)[1]
+
+
 def test_url_parts_rules_and_verdicts(spark):
     urls = [
         ("http://WWW.Example.com/en/a?x=1", "www.example.com", "/en/a", "www.example.com/en/"),
