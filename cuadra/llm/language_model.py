@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
-from itertools import chain, repeat
+import zlib
+from itertools import chain
+from math import nan
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.common import id_remainder
@@ -27,263 +27,218 @@ def tokens(text: str | None) -> list[str]:
     return b"\n".join([*words, b""]).decode("utf-8", "surrogatepass").split("\n")[:-1] + [END]
 
 
-def count_tokens(docs: DataFrame, most_held: int = 300_000) -> DataFrame:
-    """``(token, n)`` over all of ``docs``; each task adds up its own before the shuffle."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def out() -> pa.RecordBatch:
-            rows = pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["token", "n"])
-            held.clear()
-            return rows
-
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                held.update(tokens(text))
-                if len(held) > most_held:
-                    yield out()
-        yield out()
-
-    return docs.select("text").mapInArrow(counted, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
 class _WordKeys(dict):
-    """Spark's ``xxhash64`` of words."""
+    """64-bit hashes of words."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
+        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
         return found
 
 
-def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """64-bit keys of two words in a row, from the words' keys."""
-    h = (a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ b.view(np.uint64)
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """64-bit keys of longer n-grams, from those of their start and their last word."""
+    h = (a * np.uint64(0x9E3779B97F4A7C15)) ^ b
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    return (h ^ (h >> np.uint64(33))).view(np.int64)
+    return h ^ (h >> np.uint64(33))
 
 
-def _keyed(lines: list[list[str]], keys: _WordKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of the texts, one after another: the key of the two tokens before it (0
-    for a text's first token, which has only an end before it), of the one before, and its own."""
-    flat = [END, *chain.from_iterable(lines)]
-    key = np.fromiter(map(keys.__getitem__, flat), np.uint64, len(flat)).view(np.int64)
-    two = np.r_[0, _pair_keys(key[:-2], key[1:-1])]
-    two[np.cumsum([0, *map(len, lines[:-1])])] = 0
-    return two, key[:-1], key[1:]
+def text_blocks(docs: DataFrame, learns: Column, size: int) -> DataFrame:
+    """``docs`` in blocks of about ``size`` bytes of text, one compressed row each, stored so
+    that a block holds the same texts whenever it is read."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            total = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16)
+            starts = np.unique(total // size, return_index=True)[1].tolist()
+            for start, end in zip(starts, [*starts[1:], len(total)]):
+                block, sink = batch.slice(start, end - start), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(block)
+                yield pa.RecordBatch.from_arrays([pa.array([block.nbytes]), pa.array([sink.getvalue().to_pybytes()])], ["size", "texts"])
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(learns, F.lit(False)).alias("learns"))
+    return rows.mapInArrow(packed, "size long, texts binary").withColumn("block", F.monotonically_increasing_id()).checkpoint()
+
+
+class Block:
+    """The n-grams of a block's texts.
+
+    ``ngrams[k]`` holds the sorted keys of its different n-grams of k + 1 tokens, ``which[k]``
+    for each token the place there of the n-gram that it ends. A text's first token follows an
+    end and ends no n-gram of three: its place is -1.
+    """
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(size, context, word, n)``: how often each word follows each one (size 2) and each two
-    (size 3) before it; words and contexts are 64-bit keys. None is left out."""
+    def __init__(self, packed: bytes, keys: _WordKeys) -> None:
+        self.ids, learns, lengths, words = [], [], [], []
+        whole = pa.ipc.open_stream(packed).read_next_batch()
+        for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
+            lines = [tokens(text) for text in batch.column("text").to_pylist()]
+            lengths += map(len, lines)
+            words.append(np.fromiter(map(keys.__getitem__, chain.from_iterable(lines)), np.uint64))
+            self.ids += batch.column("doc_id").to_pylist()
+            learns += batch.column("learns").to_pylist()
+        self.starts = np.r_[0, np.cumsum(lengths)]
+        self.learned = np.repeat(learns, lengths)
+        word = np.concatenate(words)
+        first = self.starts[:-1]
+        before = np.r_[word[:1], word[:-1]]
+        before[first] = keys[END]
+        pair = _joined(before, word)
+        self.inner = np.ones(len(word), bool)
+        self.inner[first] = False
+        three = _joined(np.r_[pair[:1], pair[:-1]], word)[self.inner]
+        self.ngrams, self.which = [], []
+        for key in (word, pair, three):
+            different, place = np.unique(key, return_inverse=True)
+            self.ngrams.append(different)
+            self.which.append(place)
+        places = np.full(len(word), -1)
+        places[self.inner] = self.which[2]
+        self.which[2] = places
+
+    def counts(self, k: int) -> np.ndarray:
+        """How often the texts to learn from hold each of ``ngrams[k]``."""
+        learned = self.which[k][self.learned]
+        return np.bincount(learned[learned >= 0], minlength=len(self.ngrams[k]))
+
+
+def count_ngrams(blocks: DataFrame, bits: int) -> DataFrame:
+    """``(block, size, range, n, tokens, distinct)``: for each block and size of n-gram, how
+    often all texts to learn from hold each of the block's n-grams, in the order of their keys.
+
+    Keys are dealt into ``2 ** bits`` ranges. Each block sends an n-gram once, with its own
+    count, so that a very common one makes no more rows than there are blocks. ``n`` is
+    compressed. ``tokens`` and ``distinct`` add up to all tokens learned and the different ones.
+    """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _WordKeys()
-        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
-            two, one, word = _keyed([tokens(t) for t in batch.column("text").to_pylist()], keys)
-            for size, context, follows in ((2, one, word), (3, two[two != 0], word[two != 0])):
-                order = np.lexsort((follows, context))
-                context, follows = context[order], follows[order]
-                first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (follows[1:] != follows[:-1])][:len(context)])
-                n = np.diff(np.r_[first, len(context)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), size, np.int32)), pa.array(context[first]), pa.array(follows[first]), pa.array(n.astype(np.int64))],
-                    ["size", "context", "word", "n"],
-                )
-
-    rows = docs.select("text").mapInArrow(counted, "size int, context long, word long, n long")
-    return rows.groupBy("size", "context", "word").agg(F.sum("n").alias("n"))
-
-
-def _discounts(sizes: dict[int, int]) -> list[float]:
-    """What to take off counts of 1, 2 and more, from how many n-grams occur 1 to 4 times."""
-    n = [max(1, sizes.get(k, 0)) for k in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    return [float(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.9 * k)) for k in (1, 2, 3)]
-
-
-def discounted(ngrams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``ngrams`` with ``kept``, the count less its discount; and ``(context, seen, left)``: how
-    often each context occurs and which share of it the discounts leave to the shorter one."""
-    sizes: dict[int, dict[int, int]] = {2: {}, 3: {}}
-    for r in ngrams.where("n <= 4").groupBy("size", "n").agg(F.count(F.lit(1)).alias("many")).collect():
-        sizes[r["size"]][r["n"]] = r["many"]
-    off = {size: F.element_at(F.array(*map(F.lit, _discounts(found))), F.least("n", F.lit(3)).cast("int")) for size, found in sizes.items()}
-    kept = ngrams.withColumn("kept", F.col("n") - F.when(F.col("size") == 2, off[2]).otherwise(off[3]))
-    contexts = kept.groupBy("context").agg(F.sum("n").alias("seen"), (1 - F.sum("kept") / F.sum("n")).alias("left"))
-    return kept, contexts
+        for batch in batches:
+            for name, packed in zip(batch.column("block").to_pylist(), batch.column("texts")):
+                block = Block(packed.as_py(), keys)
+                for k, ngrams in enumerate(block.ngrams):
+                    ranges, starts = np.unique(ngrams >> np.uint64(64 - bits), return_index=True)
+                    ends = pa.array(np.r_[starts, len(ngrams)].astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(ranges), name)), pa.array(np.full(len(ranges), k, np.int32)), pa.array(ranges.astype(np.int64)),
+                         pa.ListArray.from_arrays(ends, pa.array(ngrams.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(block.counts(k).astype(np.int32)))],
+                        ["block", "size", "range", "ngrams", "n"],
+                    )
+
+    def summed(rows: pa.Table) -> pa.Table:
+        ngrams, n = (rows[name].combine_chunks() for name in ("ngrams", "n"))
+        different, place = np.unique(ngrams.flatten().to_numpy(), return_inverse=True)
+        total = np.bincount(place, n.flatten().to_numpy(), len(different)).astype(np.int64)
+        ends = np.cumsum(ngrams.value_lengths().to_numpy())[:-1]
+        replies = [zlib.compress(part.tobytes(), 1) for part in np.split(total[place], ends)]
+        words = rows["size"][0].as_py() == 0
+        once = np.arange(rows.num_rows) == 0  # the sums stand in one row
+        return rows.select(["block", "size", "range"]).append_column("n", pa.array(replies, pa.binary())).append_column(
+            "tokens", pa.array(once * (int(total.sum()) if words else 0))
+        ).append_column("distinct", pa.array(once * (int((total > 0).sum()) if words else 0)))
+
+    rows = blocks.select("block", "texts").mapInArrow(sent, "block long, size int, range long, ngrams array<long>, n array<int>")
+    return rows.groupBy("size", "range").applyInArrow(summed, "block long, size int, range long, n binary, tokens long, distinct long")
 
 
-@dataclass
 class Automaton:
-    """States are contexts; an arc reads a token, adds its log10 probability and moves on.
+    """The part of the model that a block's texts can reach.
 
-    State 0 has no context, state 1 + t has the single token t, later states have two tokens.
-    ``arcs`` maps state * width + token to an arc. A state without an arc for a token falls
-    back to the shorter context ``fail[state]`` and adds ``weight[state]``, if the automaton
-    holds all n-grams.
-    """
+    A state is the one or two tokens last read. Reading a token follows the arc of the n-gram
+    that it completes. If no text to learn from holds that n-gram, the failure arc leads to the
+    state with one token less, at a price, and the token is tried again there. Without any
+    context every token has an arc.
 
-    words: dict[str, int]
-    arcs: dict[int, int]
-    score: list[float]
-    to: list[int]
-    fail: list[int]
-    weight: list[float]
-
-    @property
-    def width(self) -> int:
-        return len(self.words)
-
-    def walk(self, line: list[int]) -> tuple[float, list[int]]:
-        """The log10 probability of the tokens whose n-gram is an arc, and the places of the
-        others. ``line`` holds the tokens' numbers, with -1 for words without one."""
-        arc, score, to, width = self.arcs.get, self.score, self.to, self.width
-        last = self.words[END]
-        total, state, missed = 0.0, 1 + last, []
-        for at, t in enumerate(line):
-            a = arc(state * width + t) if t >= 0 and state else None
-            if a is None:
-                missed.append(at)
-                a = arc((1 + last) * width + t) if t >= 0 and last >= 0 else None
-                state = 0 if a is None else to[a]
-            else:
-                total += score[a]
-                state = to[a]
-            last = t
-        return total, missed
-
-
-def _fields(model: Automaton) -> tuple:
-    return model.words, model.arcs, model.score, model.to, model.fail, model.weight
-
-
-def learn_automaton(kept: DataFrame, contexts: DataFrame, counts: DataFrame, total: int, distinct: int, frequent: float) -> Automaton:
-    """The automaton of the n-grams that make up at least the share ``frequent`` of all tokens:
-    at most ``3 / frequent`` arcs. Their probabilities are those of the whole model.
-
-    Probabilities are interpolated: a count, less a discount that follows from how many n-grams
-    are rare, over the count of its context; what is left over goes to the shorter context.
-    Without context they are (n + 0.5) / (total + (distinct + 1) / 2).
+    An n-gram's probability mixes its share of its context with that after the shorter context.
+    The shorter one weighs (1 + n / a) ** -b, where n counts the context: all for an unseen
+    context, ever less for a common one. So the probabilities after each context add up to one.
     """
-    least = max(1, int(np.ceil(frequent * total)))
-    known = counts.where((F.col("n") >= least) | (F.col("token") == END)).withColumn("key", F.xxhash64("token")).orderBy("token").toPandas()
-    width = len(known)
-    chance = (known["n"].to_numpy(float) + 0.5) / (total + 0.5 * (distinct + 1))
-    model = Automaton(
-        dict(zip(known["token"], range(width))), {t: t for t in range(width)}, np.log10(chance).tolist(),
-        list(range(1, width + 1)), [0] * (width + 1), [0.0] * (width + 1),
-    )
-    word = known["key"].to_numpy(np.int64)
-    number = pd.Series(np.arange(width), word)
-    state_of, tail = pd.Series(np.arange(1, width + 1), word), np.r_[-1, np.arange(width)]  # by context; each state's last token
-    often = kept.where(F.col("n") >= least).join(contexts, "context").orderBy("size", "context", "word").toPandas()
-    for size in (2, 3):
-        arcs = often[often["size"] == size]
-        if arcs.empty:
-            break
-        state, token = state_of.loc[arcs["context"]].to_numpy(), number.loc[arcs["word"]].to_numpy()
-        left = np.maximum(arcs["left"].to_numpy(float), 1e-9)
-        # the same token after the shorter context; its arc exists, as it is at least as frequent
-        shorter = token if size == 2 else np.array([model.arcs[k] for k in ((1 + tail[state]) * width + token).tolist()])
-        chance = np.r_[chance, arcs["kept"].to_numpy(float) / arcs["seen"].to_numpy(float) + left * chance[shorter]]
-        for s, share in zip(state.tolist(), np.log10(left).tolist()):
-            model.weight[s] = share
-        at, states = len(model.score), len(model.fail)
-        model.arcs.update(zip((state * width + token).tolist(), range(at, at + len(arcs))))
-        model.score.extend(np.log10(chance[at:]).tolist())
-        if size == 3:
-            model.to.extend(np.array(model.to)[shorter].tolist())
-        else:
-            model.to.extend(range(states, states + len(arcs)))
-            model.fail.extend((1 + token).tolist())
-            model.weight.extend([0.0] * len(arcs))
-            state_of = pd.Series(np.arange(states, states + len(arcs)), _pair_keys(word[state - 1], word[token]))
-            tail = np.r_[tail, token]
-    return model
-
-
-def _interpolated(asked: DataFrame, context: str, size: int, kept: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``asked`` with the probability of its ``word`` after ``context`` for that after the shorter one."""
-    found = kept.where(F.col("size") == size).select(F.col("context").alias(context), "word", "kept")
-    known = contexts.withColumnRenamed("context", context)
-    chance = F.coalesce(F.col("kept") / F.col("seen"), F.lit(0.0)) + F.greatest(F.coalesce("left", F.lit(1.0)), F.lit(1e-9)) * F.col("chance")
-    return asked.join(found, [context, "word"], "left").join(known, context, "left").withColumn("chance", chance).drop("kept", "seen", "left")
-
-
-def score_texts(docs: DataFrame, training: DataFrame, frequent: float = 5e-7) -> DataFrame:
-    """Log10 probabilities of whole texts under a model learned from ``training``.
-
-    The model has all n-grams of up to three tokens, in tables that grow with the corpus.
-    Those that make up at least the share ``frequent`` of it also form an automaton that every
-    task holds and walks once per text. All other n-grams leave the walk as rows, and each
-    different one is joined with the tables once. ``frequent`` doesn't change the result.
-
-    Returns doc_id, n_tokens (words and one end), n_known (of them seen in training),
+
+    def __init__(self, block: Block, counts: list[np.ndarray], total: int, distinct: int, mix: tuple[tuple[float, float], ...]) -> None:
+        chance = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        self.arcs, self.fails = [np.log10(chance)], []
+        end = np.searchsorted(block.ngrams[0], np.uint64(_WordKeys()[END]))
+        for k, (a, b) in enumerate(mix, 1):
+            ends_at = np.zeros(len(block.ngrams[k]), np.int64)  # a place in the texts where each n-gram ends
+            places = np.flatnonzero(block.which[k] >= 0)
+            ends_at[block.which[k][places]] = places
+            context = block.which[k - 1][ends_at - 1]
+            if k == 1:
+                context = np.where(block.inner[ends_at], context, end)
+            shorter = (1 + counts[k - 1] / a) ** -b
+            share = counts[k] / np.maximum(counts[k - 1][context], 1)
+            chance = (1 - shorter[context]) * share + shorter[context] * chance[block.which[k - 1][ends_at]]
+            self.arcs.append(np.where(counts[k] > 0, np.log10(chance), np.nan))  # not a number: no arc
+            self.fails.append(np.log10(shorter))
+        self.end = int(end)
+
+    def read(self, block: Block) -> Iterator[float]:
+        """The log10 probability of each text of ``block``, read from left to right."""
+        (one, two, three), (leave_word, leave_pair) = (map(np.ndarray.tolist, side) for side in (self.arcs, self.fails))
+        for start, end in zip(block.starts[:-1], block.starts[1:]):
+            total, last, last_pair = 0.0, self.end, None  # a text starts in the state of an end
+            for word, pair, triple in zip(*(places[start:end].tolist() for places in block.which)):
+                score = nan if last_pair is None else three[triple]
+                if score != score:
+                    if last_pair is not None:
+                        total += leave_pair[last_pair]
+                    score = two[pair]
+                    if score != score:
+                        total += leave_word[last] + one[word]
+                        score = 0.0
+                total += score
+                last, last_pair = word, pair
+            yield total
+
+
+def score_texts(
+    docs: DataFrame, learns: Column, mix: tuple[tuple[float, float], ...] = ((1.0, 0.1), (0.5, 0.2)), block_bytes: int = 8 << 20
+) -> DataFrame:
+    """Log10 probabilities of whole texts under a model learned from the rows where ``learns`` holds.
+
+    The model has all n-grams of up to three tokens, however rare, so it grows with the corpus.
+    No task holds it whole: texts are taken in blocks of ``block_bytes``, and each block fetches
+    the counts of its own n-grams, from which it builds the automaton that reads its texts.
+    ``mix`` holds the a and b of `Automaton` for contexts of one and of two tokens.
+
+    Returns doc_id, n_tokens (words and one end), n_known (of them seen in learning),
     train_tokens, base_score (each token by itself, counts raised by one half) and score
-    (the model's). A null text is an empty one: just an end. Equal texts score alike,
-    repeated rows stay, other columns are ignored; no training text means no known token.
+    (the model's). A null text is an empty one: just an end. A row with a null ``learns`` is not
+    learned from. Equal texts score alike, repeated rows stay, an empty table gives an empty
+    result, other columns are ignored. A very long text makes a block of its own. Without texts
+    to learn from no token is known.
     """
-    counts = count_tokens(training).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    if not total:
-        counts = docs.sparkSession.createDataFrame([(END, 0)], "token string, n long")
-    kept, contexts = discounted(count_ngrams(training).checkpoint())
-    contexts = contexts.checkpoint()
-    model = learn_automaton(kept, contexts, counts, total, distinct, frequent)
-    shared = docs.sparkSession.sparkContext.broadcast(_fields(model))
-    norm = total + 0.5 * (distinct + 1)
+    blocks = text_blocks(docs, learns, block_bytes)
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    counts = count_ngrams(blocks, max(3, (size // block_bytes).bit_length())).checkpoint()
+    total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys = Automaton(*shared.value), _WordKeys()
-        alone = np.r_[model.score[:model.width], 0.0]  # the last is for words without a number
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                lines = [tokens(text) for text in batch.column("text").to_pylist()]
-                starts = np.cumsum([0, *map(len, lines)])
-                bases, scores, rares, missed, ends = [], [], [], [], [0]
-                for line, start in zip(lines, starts.tolist()):
-                    numbers = list(map(model.words.get, line, repeat(-1)))
-                    score, places = model.walk(numbers)
-                    bases.append(float(alone[numbers].sum()))
-                    scores.append(score)
-                    rares.append([w for w, t in zip(line, numbers) if t < 0])
-                    missed.extend([start + p for p in places])
-                    ends.append(len(missed))
-                places = np.array(missed, np.int64)
-                ngrams = pa.StructArray.from_arrays([pa.array(k[places]) for k in _keyed(lines, keys)], ["two", "one", "word"])
+        keys = _WordKeys()
+        for batch in batches:
+            for packed, replies in zip(batch.column("texts"), batch.column("replies")):
+                block = Block(packed.as_py(), keys)
+                parts: list[list[bytes]] = [[], [], []]
+                for reply in replies.as_py():
+                    parts[reply["size"]].append(zlib.decompress(reply["n"]))
+                known = [np.frombuffer(b"".join(part), np.int64) for part in parts]
+                model = Automaton(block, known, total, distinct, mix)
+                starts, words = block.starts, block.which[0]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()),
-                     pa.array(rares, pa.list_(pa.string())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ngrams)],
-                    ["doc_id", "n_tokens", "base", "score", "rare", "ngrams"],
+                    [pa.array(block.ids, pa.int64()), pa.array(np.diff(starts)), pa.array(np.add.reduceat((known[0] > 0)[words].astype(np.int64), starts[:-1])),
+                     pa.array(np.add.reduceat(model.arcs[0][words], starts[:-1])), pa.array(model.read(block), pa.float64())],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        walked, "doc_id long, n_tokens long, base double, score double, rare array<string>, ngrams array<struct<two: long, one: long, word: long>>"
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    tail = counts.where(F.col("n") < max(1, int(np.ceil(frequent * total))))
-    rare = rows.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("times"))
-    sums = rare.join(tail, "token", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("rest"),
-        F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("new"),
-    )
-    asked = rows.select("row", F.inline("ngrams"))
-    three = asked.select("two", "one", "word").distinct()
-    two = three.select("one", "word").distinct()
-    alone = counts.select(F.xxhash64("token").alias("word"), ((F.col("n") + 0.5) / norm).alias("chance"))
-    two = two.join(alone, "word", "left").withColumn("chance", F.coalesce("chance", F.lit(0.5 / norm)))
-    three = three.join(_interpolated(two, "one", 2, kept, contexts), ["one", "word"])
-    chances = _interpolated(three, "two", 3, kept, contexts)
-    longer = asked.join(chances, ["two", "one", "word"]).groupBy("row").agg(F.sum(F.log10("chance")).alias("more"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    unseen = F.coalesce("new", F.lit(0)) + (0 if total else 1)
-    return rows.drop("rare", "ngrams").join(sums, "row", "left").join(longer, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - unseen).cast("bigint").alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+    replies = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("size", "range", "n"))).alias("replies"))
+    scored = blocks.join(replies, "block").select("texts", "replies").mapInArrow(
+        walked, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(total)).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +246,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose id's CRC-32 leaves 1 when divided by 5 are held out from learning.
     """
-    docs = read_table(spark, folder, "documents")
-    scored = score_texts(docs, docs.where(id_remainder("doc_id", 5) != 1))
-    return scored.select("doc_id", (id_remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    held_out = id_remainder("doc_id", 5) == 1
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

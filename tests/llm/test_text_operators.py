@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cuadra.llm import (
     decontamination, language, language_model, mixing, near_duplicates, nearest, sharding, token_files, toxicity, url_filter,
@@ -117,7 +118,7 @@ def test_token_files_give_back_every_text(spark, docs, rows, empty):
 
 def test_language_model_counts_and_probabilities(docs, rows, empty):
     train = [r for r in rows if r[0] % 3]
-    got = language_model.score_texts(docs, docs.where("doc_id % 3 != 0")).collect()
+    got = language_model.score_texts(docs, F.expr("doc_id % 3 != 0")).collect()
     seen = Counter(t for r in train for t in language_model.tokens(r[1]))
     n, v = sum(seen.values()), len(seen)
     texts = {r[0]: language_model.tokens(r[1]) for r in rows}
@@ -129,42 +130,49 @@ def test_language_model_counts_and_probabilities(docs, rows, empty):
         assert r.score < 0
     copies = [r for r in got if r.doc_id % 20 == 3 and r.doc_id < 160]
     assert all(r.score > 0.5 * r.base_score for r in copies)
-    assert language_model.score_texts(empty, docs).count() == 0
-    assert {r.n_known for r in language_model.score_texts(docs.limit(5), empty).collect()} == {0}
-
-
-def test_rare_ngrams_count_whatever_the_automaton_holds(docs):
-    train = docs.where("doc_id % 3 != 0")
-    whole, part, none = (
-        sorted((r.doc_id, r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, train, frequent).collect())
-        for frequent in (1e-9, 1e-3, 1.0)
-    )
-    for few in (part, none):
-        assert [r[:2] for r in few] == [r[:2] for r in whole]
-        assert [x for r in few for x in r[2:]] == pytest.approx([x for r in whole for x in r[2:]])
-
-
-def test_automaton_probabilities_add_up_to_one(spark, docs):
-    counts = language_model.count_tokens(docs).cache()
-    total, distinct = counts.selectExpr("sum(n)", "count(1)").first()
-    kept, contexts = language_model.discounted(language_model.count_ngrams(docs))
-    model = language_model.learn_automaton(kept, contexts, counts, total, distinct, 1e-9)
-    rest = 0.5 / (total + 0.5 * (distinct + 1))  # the share of all unseen tokens together
-    rng = random.Random(1)
-    for state in [0, *rng.sample(range(1, len(model.weight)), 20)]:
-        chance = 0.0
-        for t in range(model.width):
-            s, score = state, 0.0
-            while (a := model.arcs.get(s * model.width + t)) is None:
-                score += model.weight[s]
-                s = model.fail[s]
-            chance += 10 ** (score + model.score[a])
-        s = state
-        unseen = rest
-        while s:
-            unseen *= 10 ** model.weight[s]
-            s = model.fail[s]
-        assert chance + unseen == pytest.approx(1, abs=1e-6)
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
+    assert {r.n_known for r in language_model.score_texts(docs.limit(5), F.lit(False)).collect()} == {0}
+
+
+def plain_chances(lines, mix):
+    """A plain backoff model: the probability of a token after the one or two tokens before it."""
+    n = Counter()
+    for line in lines:
+        padded = [language_model.END, *line]
+        n.update((t,) for t in line)
+        n.update(zip(padded, line))
+        n.update(zip(padded, line, line[1:]))
+    total, distinct = sum(c for k, c in n.items() if len(k) == 1), sum(len(k) == 1 for k in n)
+
+    def chance(context, token):
+        if not context:
+            return (n[token,] + 0.5) / (total + 0.5 * (distinct + 1))
+        a, b = mix[len(context) - 1]
+        shorter = (1 + n[context] / a) ** -b
+        return (1 - shorter) * n[*context, token] / max(1, n[context]) + shorter * chance(context[1:], token)
+
+    return n, chance
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 10, 8 << 20])
+def test_language_model_scores_equal_a_plain_backoff_model(docs, rows, block_bytes):
+    mix = ((2.0, 0.3), (0.5, 0.4))
+    _, chance = plain_chances([language_model.tokens(r[1]) for r in rows if r[0] % 3], mix)
+    want = []
+    for r in rows:
+        line = [language_model.END, *language_model.tokens(r[1])]
+        want.append((r[0], sum(math.log10(chance(tuple(line[max(0, at - 2):at]), line[at])) for at in range(1, len(line)))))
+    got = sorted((r.doc_id, r.score) for r in language_model.score_texts(docs, F.expr("doc_id % 3 != 0"), mix, block_bytes).collect())
+    assert [i for i, _ in got] == [i for i, _ in sorted(want)]
+    assert [s for _, s in got] == pytest.approx([s for _, s in sorted(want)])
+
+
+def test_language_model_probabilities_add_up_to_one(rows):
+    n, chance = plain_chances([language_model.tokens(r[1]) for r in rows], ((1.0, 0.1), (0.5, 0.2)))
+    known = [k[0] for k in n if len(k) == 1]
+    for context in [(), *random.Random(1).sample([k for k in n if len(k) < 3 and k[-1] != language_model.END], 20)]:
+        unseen = chance(context, "not a word")
+        assert sum(chance(context, t) for t in known) + unseen == pytest.approx(1)
 
 
 def similarity(a, b):
