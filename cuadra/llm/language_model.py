@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from itertools import chain
 from math import nan
 from typing import Iterator
@@ -11,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +44,15 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all their lowest bytes first, then all the next ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _numbers(squeezed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def text_blocks(docs: DataFrame, learns: Column, size: int) -> DataFrame:
     """``docs`` in blocks of about ``size`` bytes of text, one compressed row each, stored so
     that a block holds the same texts whenever it is read."""
@@ -69,10 +78,11 @@ class Block:
 
     ``ngrams[k]`` holds the sorted keys of its different n-grams of k + 1 tokens, ``which[k]``
     for each token the place there of the n-gram that it ends. A text's first token follows an
-    end and ends no n-gram of three: its place is -1.
+    end and ends no n-gram of three: its place is -1. Of the keys of n-grams of two and three
+    tokens only the first ``key_bits`` bits are kept.
     """
 
-    def __init__(self, packed: bytes, keys: _WordKeys) -> None:
+    def __init__(self, packed: bytes, keys: _WordKeys, key_bits: int) -> None:
         self.ids, learns, lengths, words = [], [], [], []
         whole = pa.ipc.open_stream(packed).read_next_batch()
         for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
@@ -92,7 +102,8 @@ class Block:
         self.inner[first] = False
         three = _joined(np.r_[pair[:1], pair[:-1]], word)[self.inner]
         self.ngrams, self.which = [], []
-        for key in (word, pair, three):
+        kept = np.uint64((1 << 64) - (1 << (64 - key_bits)))
+        for key in (word, pair & kept, three & kept):
             different, place = np.unique(key, return_inverse=True)
             self.ngrams.append(different)
             self.which.append(place)
@@ -106,12 +117,12 @@ class Block:
         return np.bincount(learned[learned >= 0], minlength=len(self.ngrams[k]))
 
 
-def count_ngrams(blocks: DataFrame, bits: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, bits: int, key_bits: int) -> DataFrame:
     """``(block, size, range, n, tokens, distinct)``: for each block and size of n-gram, how
     often all texts to learn from hold each of the block's n-grams, in the order of their keys.
 
     Keys are dealt into ``2 ** bits`` ranges. Each block sends an n-gram once, with its own
-    count, so that a very common one makes no more rows than there are blocks. ``n`` is
+    count, so that a very common one is sent no more often than there are blocks. ``n`` is
     compressed. ``tokens`` and ``distinct`` add up to all tokens learned and the different ones.
     """
 
@@ -119,29 +130,29 @@ def count_ngrams(blocks: DataFrame, bits: int) -> DataFrame:
         keys = _WordKeys()
         for batch in batches:
             for name, packed in zip(batch.column("block").to_pylist(), batch.column("texts")):
-                block = Block(packed.as_py(), keys)
+                block = Block(packed.as_py(), keys, key_bits)
                 for k, ngrams in enumerate(block.ngrams):
                     ranges, starts = np.unique(ngrams >> np.uint64(64 - bits), return_index=True)
-                    ends = pa.array(np.r_[starts, len(ngrams)].astype(np.int32))
+                    parts = zip(np.split(ngrams, starts[1:]), np.split(block.counts(k), starts[1:])) if len(ranges) else ()
+                    sides = [(_squeezed(np.diff(part, prepend=np.uint64(0))), _squeezed(n)) for part, n in parts]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(ranges), name)), pa.array(np.full(len(ranges), k, np.int32)), pa.array(ranges.astype(np.int64)),
-                         pa.ListArray.from_arrays(ends, pa.array(ngrams.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(block.counts(k).astype(np.int32)))],
-                        ["block", "size", "range", "ngrams", "n"],
+                         pa.array([steps for steps, _ in sides], pa.binary()), pa.array([n for _, n in sides], pa.binary())],
+                        ["block", "size", "range", "steps", "n"],
                     )
 
     def summed(rows: pa.Table) -> pa.Table:
-        ngrams, n = (rows[name].combine_chunks() for name in ("ngrams", "n"))
-        different, place = np.unique(ngrams.flatten().to_numpy(), return_inverse=True)
-        total = np.bincount(place, n.flatten().to_numpy(), len(different)).astype(np.int64)
-        ends = np.cumsum(ngrams.value_lengths().to_numpy())[:-1]
-        replies = [zlib.compress(part.tobytes(), 1) for part in np.split(total[place], ends)]
+        ngrams = [np.cumsum(_numbers(steps.as_py())) for steps in rows["steps"]]
+        different, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+        total = np.bincount(place, np.concatenate([_numbers(n.as_py()) for n in rows["n"]]), len(different)).astype(np.int64)
+        replies = [_squeezed(part) for part in np.split(total[place], np.cumsum([*map(len, ngrams)])[:-1])]
         words = rows["size"][0].as_py() == 0
         once = np.arange(rows.num_rows) == 0  # the sums stand in one row
         return rows.select(["block", "size", "range"]).append_column("n", pa.array(replies, pa.binary())).append_column(
             "tokens", pa.array(once * (int(total.sum()) if words else 0))
         ).append_column("distinct", pa.array(once * (int((total > 0).sum()) if words else 0)))
 
-    rows = blocks.select("block", "texts").mapInArrow(sent, "block long, size int, range long, ngrams array<long>, n array<int>")
+    rows = blocks.select("block", "texts").mapInArrow(sent, "block long, size int, range long, steps binary, n binary")
     return rows.groupBy("size", "range").applyInArrow(summed, "block long, size int, range long, n binary, tokens long, distinct long")
 
 
@@ -161,20 +172,19 @@ class Automaton:
     def __init__(self, block: Block, counts: list[np.ndarray], total: int, distinct: int, mix: tuple[tuple[float, float], ...]) -> None:
         chance = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
         self.arcs, self.fails = [np.log10(chance)], []
-        end = np.searchsorted(block.ngrams[0], np.uint64(_WordKeys()[END]))
+        self.end = int(block.which[0][-1])  # the last text's last token
         for k, (a, b) in enumerate(mix, 1):
             ends_at = np.zeros(len(block.ngrams[k]), np.int64)  # a place in the texts where each n-gram ends
             places = np.flatnonzero(block.which[k] >= 0)
             ends_at[block.which[k][places]] = places
             context = block.which[k - 1][ends_at - 1]
             if k == 1:
-                context = np.where(block.inner[ends_at], context, end)
+                context = np.where(block.inner[ends_at], context, self.end)
             shorter = (1 + counts[k - 1] / a) ** -b
             share = counts[k] / np.maximum(counts[k - 1][context], 1)
             chance = (1 - shorter[context]) * share + shorter[context] * chance[block.which[k - 1][ends_at]]
             self.arcs.append(np.where(counts[k] > 0, np.log10(chance), np.nan))  # not a number: no arc
             self.fails.append(np.log10(shorter))
-        self.end = int(end)
 
     def read(self, block: Block) -> Iterator[float]:
         """The log10 probability of each text of ``block``, read from left to right."""
@@ -203,6 +213,8 @@ def score_texts(
     The model has all n-grams of up to three tokens, however rare, so it grows with the corpus.
     No task holds it whole: texts are taken in blocks of ``block_bytes``, and each block fetches
     the counts of its own n-grams, from which it builds the automaton that reads its texts.
+    N-grams of two and three tokens travel as hashes, longer for larger corpora, so that fewer
+    than one in a million is taken for another.
     ``mix`` holds the a and b of `Automaton` for contexts of one and of two tokens.
 
     Returns doc_id, n_tokens (words and one end), n_known (of them seen in learning),
@@ -214,18 +226,19 @@ def score_texts(
     """
     blocks = text_blocks(docs, learns, block_bytes)
     size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    counts = count_ngrams(blocks, max(3, (size // block_bytes).bit_length())).checkpoint()
+    key_bits = min(64, size.bit_length() + 20)
+    counts = count_ngrams(blocks, max(3, (size // block_bytes).bit_length()), key_bits).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _WordKeys()
         for batch in batches:
             for packed, replies in zip(batch.column("texts"), batch.column("replies")):
-                block = Block(packed.as_py(), keys)
+                block = Block(packed.as_py(), keys, key_bits)
                 parts: list[list[bytes]] = [[], [], []]
                 for reply in replies.as_py():
-                    parts[reply["size"]].append(zlib.decompress(reply["n"]))
-                known = [np.frombuffer(b"".join(part), np.int64) for part in parts]
+                    parts[reply["size"]].append(_numbers(reply["n"]))
+                known = [np.concatenate([np.zeros(0, np.int64), *part]) for part in parts]
                 model = Automaton(block, known, total, distinct, mix)
                 starts, words = block.starts, block.which[0]
                 yield pa.RecordBatch.from_arrays(
