@@ -65,7 +65,7 @@ def text_blocks(docs: DataFrame, learns: Column, size: int) -> DataFrame:
             starts = np.unique(total // size, return_index=True)[1].tolist()
             for start, end in zip(starts, [*starts[1:], len(total)]):
                 block, sink = batch.slice(start, end - start), pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as out:
                     out.write_batch(block)
                 yield pa.RecordBatch.from_arrays([pa.array([block.nbytes]), pa.array([sink.getvalue().to_pybytes()])], ["size", "texts"])
 
@@ -119,11 +119,11 @@ class Block:
 
 def count_ngrams(blocks: DataFrame, bits: int, key_bits: int) -> DataFrame:
     """``(block, size, range, n, tokens, distinct)``: for each block and size of n-gram, how
-    often all texts to learn from hold each of the block's n-grams, in the order of their keys.
+    often the other blocks' texts to learn from hold each of its n-grams, in the order of their
+    keys. Most are in no other block, so that ``n`` compresses well.
 
     Keys are dealt into ``2 ** bits`` ranges. Each block sends an n-gram once, with its own
-    count, so that a very common one is sent no more often than there are blocks. ``n`` is
-    compressed. ``tokens`` and ``distinct`` add up to all tokens learned and the different ones.
+    count, so that a very common one is sent no more often than there are blocks. ``tokens`` and ``distinct`` add up to all tokens learned and the different ones.
     """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +144,9 @@ def count_ngrams(blocks: DataFrame, bits: int, key_bits: int) -> DataFrame:
     def summed(rows: pa.Table) -> pa.Table:
         ngrams = [np.cumsum(_numbers(steps.as_py())) for steps in rows["steps"]]
         different, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-        total = np.bincount(place, np.concatenate([_numbers(n.as_py()) for n in rows["n"]]), len(different)).astype(np.int64)
-        replies = [_squeezed(part) for part in np.split(total[place], np.cumsum([*map(len, ngrams)])[:-1])]
+        own = np.concatenate([_numbers(n.as_py()) for n in rows["n"]])
+        total = np.bincount(place, own, len(different)).astype(np.int64)
+        replies = [_squeezed(part) for part in np.split(total[place] - own, np.cumsum([*map(len, ngrams)])[:-1])]
         words = rows["size"][0].as_py() == 0
         once = np.arange(rows.num_rows) == 0  # the sums stand in one row
         return rows.select(["block", "size", "range"]).append_column("n", pa.array(replies, pa.binary())).append_column(
@@ -226,7 +227,7 @@ def score_texts(
     """
     blocks = text_blocks(docs, learns, block_bytes)
     size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    key_bits = min(64, size.bit_length() + 20)
+    key_bits = min(64, size.bit_length() + 18)
     counts = count_ngrams(blocks, max(3, (size // block_bytes).bit_length()), key_bits).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
@@ -238,7 +239,7 @@ def score_texts(
                 parts: list[list[bytes]] = [[], [], []]
                 for reply in replies.as_py():
                     parts[reply["size"]].append(_numbers(reply["n"]))
-                known = [np.concatenate([np.zeros(0, np.int64), *part]) for part in parts]
+                known = [block.counts(k) + np.concatenate([np.zeros(0, np.int64), *part]) for k, part in enumerate(parts)]
                 model = Automaton(block, known, total, distinct, mix)
                 starts, words = block.starts, block.which[0]
                 yield pa.RecordBatch.from_arrays(
