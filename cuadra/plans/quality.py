@@ -68,6 +68,9 @@ def patient_typo_index(spark: SparkSession, folder: str) -> DataFrame:
     when each loses at most one character, so every different name is looked up by what is
     left of it without each of its characters. The names that meet there differ in one place only,
     which keeps their number small however many patients there are.
+
+    A name has as many rests as characters, which the planner's size estimates don't know. The
+    joins therefore ask for a merge of sorted rows: no process ever holds a whole side.
     """
     ensure_checkpoint_dir(spark)
     patients = read_table(spark, folder, "patient")
@@ -76,12 +79,16 @@ def patient_typo_index(spark: SparkSession, folder: str) -> DataFrame:
 
     def without(at):  # place 0 leaves the name whole
         rest = F.concat(F.substring("name", 1, at - 1), F.substring("name", at + 1, F.length("name")))
-        return F.struct(at.alias("at"), F.substring("name", at, F.lit(1)).alias("lost"), F.when(at == 0, F.col("name")).otherwise(rest).alias("rest"))
+        return F.struct(F.when(at == 0, F.col("name")).otherwise(rest).alias("rest"), at.alias("at"), F.substring("name", at, F.lit(1)).alias("lost"))
+
+    def whole(at: str, lost: str):  # the name again, so that it need not travel beside its rests
+        return F.when(F.col(at) == 0, F.col("rest")).otherwise(F.concat(F.substring("rest", 1, F.col(at) - 1), F.col(lost), F.substring("rest", F.col(at), F.length("rest"))))
 
-    shorter = names.select("name", "n", F.inline(F.transform(F.sequence(F.lit(0), F.length("name")), without)))
-    other = shorter.select("rest", F.col("name").alias("other"), F.col("n").alias("others"), F.col("at").alias("other_at"), F.col("lost").alias("other_lost"))
+    shorter = names.select("n", F.inline(F.transform(F.sequence(F.lit(0), F.length("name")), without)))
+    other = shorter.select(F.col("n").alias("others"), "rest", F.col("at").alias("other_at"), F.col("lost").alias("other_lost"))
     swapped = (F.abs(F.col("at") - F.col("other_at")) == 1) & (F.col("lost") == F.col("other_lost"))
     one_error = (F.col("at") == 0) | (F.col("other_at") == 0) | (F.col("at") == F.col("other_at")) | swapped
-    near = shorter.join(other, "rest").where((F.col("name") != F.col("other")) & one_error).select("name", "other", "others").distinct()
-    counts = names.join(near.groupBy("name").agg(F.sum("others").alias("near")), "name", "left")
+    met = shorter.join(other.hint("merge"), "rest").where(one_error)
+    near = met.select(whole("at", "lost").alias("name"), whole("other_at", "other_lost").alias("other"), "others").where("name != other").distinct()
+    counts = names.join(near.groupBy("name").agg(F.sum("others").alias("near")).hint("merge"), "name", "left").hint("merge")
     return named.join(counts, "name").select("patient_id", (F.col("n") - 1).alias("same_name"), F.coalesce("near", F.lit(0)).cast("bigint").alias("near_name"))

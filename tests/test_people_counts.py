@@ -31,6 +31,12 @@ def test_typing_errors_equal_a_comparison_of_all_names(spark):
     assert quality.patient_typo_index(spark, write_tables(spark)).count() == 0
 
 
+def test_typing_errors_are_found_without_gathering_names_in_one_process(spark):
+    rows = [(i, "1", f"Ana{i}", "So", None, None, None) for i in range(50)]
+    plan = quality.patient_typo_index(spark, write_tables(spark, patient=rows))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rolling_year_is_close_to_exact_and_extends_by_a_month(spark, tmp_path):
     rng = random.Random(3)
     doctors = [(d, "1", "A", "B", None, None if d == 9 else d % 2, 100, 1) for d in range(10)]
