@@ -245,3 +245,24 @@ def test_stored_reports_come_back_in_order(spark, sf001, tmp_path):
     assert [tuple(r) for r in products.doctor_revenue(spark, sf001, "2026-06-30", table=str(tmp_path / "d")).collect()] == want
     got = products.patient_budget(spark, sf001, "2026-06-30", table=str(tmp_path / "p")).collect()
     assert [r.patient_id for r in got] == [r.patient_id for r in clinic.patient_budget_rows(spark, sf001, "2026-06-30").collect()]
+
+
+def test_restatement_sorts_vouchers_once_and_holds_no_tables_of_them(spark):
+    folder = write_tables(
+        spark,
+        voucher=[
+            (1, 1, 9, D(2025, 3, 1), "10:00", 1000, T(2025, 3, 1, 12)),
+            (1, 1, 9, D(2025, 3, 1), "10:00", 1000, T(2025, 3, 1, 12)),  # a copy
+            (1, 1, 9, D(2025, 3, 1), "10:00", 1500, T(2025, 5, 1, 12)),  # corrected after the close
+            (2, 1, 9, D(2025, 3, 2), "10:00", 700, T(2025, 4, 6)),  # came as the books closed: late
+            (3, 1, 9, D(2025, 3, 3), "10:00", 40, T(2025, 3, 3)),
+            (3, 1, 9, D(2025, 4, 3), "10:00", 50, T(2025, 6, 3)),  # moved to a closed month, so late there
+        ],
+    )
+    report = clinic.revenue_restatement(spark, folder)
+    assert sorted(map(tuple, report.collect())) == [
+        (D(2025, 3, 1), 2, 1040, 700, 460, 2, 2200),
+        (D(2025, 4, 1), 0, 0, 50, 0, 1, 50),
+    ]
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate(keys=[voucher_id" not in plan
