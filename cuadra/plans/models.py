@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -80,8 +80,11 @@ def voucher_payment_risk(
     stages.append(OneHotEncoder(inputCols=[c + "_ix" for c in cats], outputCols=[c + "_oh" for c in cats], handleInvalid="keep"))
     numeric = ["cost", "cost_missing", "hour", "weekday", "month", "age", "patient_unknown"]
     stages.append(VectorAssembler(inputCols=numeric + [c + "_oh" for c in cats], outputCol="features"))
-    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed))
-    model = Pipeline(stages=stages).fit(train)
+    encoder = Pipeline(stages=stages).fit(train)
+    # the trees read their input several times, so it is encoded once
+    encoded = encoder.transform(train).select("label", "features").checkpoint()
+    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed).fit(encoded)
+    model = PipelineModel(stages=[*encoder.stages, trees])
     scored = model.transform(score).select("voucher_id", "label", "rawPrediction", vector_to_array("probability")[1].alias("risk")).checkpoint()
     path = model_path or work_path(spark, "models", "voucher_payment_risk")
     model.write().overwrite().save(path + "/model")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.functions.dates import completed_years, day_first_date, day_mon_year
+from cuadra.functions.dates import completed_years, day_first_date, day_mon_year, months_between
 from cuadra.functions.ids import expected_check, rut
 from cuadra.functions.numbers import band_rate, grouped, money, money_prefixed, rounded_mean, uprated
 from cuadra.functions.text import initcap_words, match_key, spaced_name
@@ -192,3 +192,12 @@ def test_months_and_check_characters_match_plain_implementations(spark):
     for r in got:
         assert abs(r["m"] - py_months(r["e"], r["s"])) < 1e-9, (r["e"], r["s"])
         assert r["dv"] == py_check(r["n"]), r["n"]
+
+
+def test_completed_years_are_the_whole_part_of_months_between(spark):
+    days = spark.range(20_000).select(
+        F.expr("date_add(date'1999-12-01', int(rand(1) * 4000))").alias("a"), F.expr("timestamp_seconds(int(rand(2) * 1.7e9))").alias("b"),
+    )
+    ends = days.unionByName(days.select(F.last_day("a").alias("a"), F.last_day("b").cast("timestamp").alias("b")))
+    off = [~completed_years(F.col(x), F.col(y)).eqNullSafe((months_between(F.col(y), F.col(x)) / 12).cast("bigint")) for x, y in ("ab", "ba")]
+    assert ends.where(off[0] | off[1]).count() == 0
