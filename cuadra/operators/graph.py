@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cuadra.session import ensure_checkpoint_dir
 
 
+LINKS_PER_TASK = 100_000
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
@@ -34,6 +37,8 @@ def connected_components(links: DataFrame, a: str, b: str, node: str = "node", c
     passes grows with the logarithm of the longest chain, and each pass is checkpointed to
     the shared folder, so a lost executor costs one pass at most. A node with very many
     links only makes the join of one pass uneven, which adaptive execution splits.
+    A pass over few links runs in few tasks, or each of its shuffles would leave a file for every one
+    of the session's shuffle partitions.
     Links with a null end and links of a node to itself are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
@@ -42,7 +47,8 @@ def connected_components(links: DataFrame, a: str, b: str, node: str = "node", c
     ).distinct().checkpoint()
     before, now = None, _fingerprint(edges)
     while now != before:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        tasks = now[0] // LINKS_PER_TASK + 1
+        edges = _small_star(_large_star(edges.coalesce(tasks)).coalesce(tasks)).coalesce(tasks).checkpoint()
         before, now = now, _fingerprint(edges)
     roots = edges.select(F.col("v").alias(node), F.col("v").alias(component)).distinct()
     return edges.select(F.col("u").alias(node), F.col("v").alias(component)).union(roots)

@@ -30,5 +30,16 @@ def test_components_match_union_find(spark):
     assert got == plain_components(links)
 
 
+def test_few_links_take_few_tasks(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.range(500).selectExpr("id AS a", "id + 1 AS b")
+        found = connected_components(links, "a", "b").where("node != component")
+        assert found.count() == 500 and found.rdd.getNumPartitions() <= 10  # one for the links, the rest for their roots
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
 def test_no_links_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
