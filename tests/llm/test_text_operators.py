@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,22 @@ def test_token_files_give_back_every_text(spark, docs, rows, empty):
     assert token_files.store_tokens(spark, empty).count() == 0
 
 
+def test_token_encoder_keeps_common_pieces_when_its_memory_fills():
+    from tokenizers import Tokenizer
+
+    path = token_files.byte_level_vocabulary()
+    tokenizer, encoded = Tokenizer.from_file(path), []
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files._Encoder(f.read(), most=8)
+    plain = encoder._after_space
+    encoder._after_space = lambda pieces: encoded.extend(pieces) or plain(pieces)
+    for batch in range(20):
+        texts = [f"see the rare{batch} and the odd{batch}", None, f" the  {batch}\n and", "the"]
+        want = [tokenizer.encode(text or "", add_special_tokens=False).ids + [7] for text in texts]
+        assert encoder.encode(pa.array(texts), 7).to_pylist() == want
+    assert encoded.count("the") == 1 and encoded.count("and") == 1 and encoded.count("rare3") == 1
+
+
 def test_language_model_counts_and_probabilities(docs, rows, empty):
     train = [r for r in rows if r[0] % 3]
     got = language_model.score_texts(docs, F.expr("doc_id % 3 != 0")).collect()
